@@ -70,3 +70,15 @@ def current_policies(policy_versions: DataFrame, cols=None) -> DataFrame:
 def null_safe_in(col: Column, values: Sequence[str]) -> Column:
     """``col IN values`` that yields false, not NULL, for a NULL ``col``."""
     return F.coalesce(col.isin(list(values)), F.lit(False))
+
+
+def scalar(df: DataFrame, column: str):
+    """The single value of a one-row aggregate, fetched to the driver.
+
+    Used for cut-offs and high-water marks: one value, however large the
+    table, which then enters later plans as a literal.
+    """
+    rows = df.select(column).limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected one row for {column}, got {len(rows)}")
+    return rows[0][0]
