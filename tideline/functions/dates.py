@@ -39,7 +39,7 @@ def parse_yyyymmdd(text: Column) -> Column:
     exactly eight ASCII digits.
     """
     return F.when(text.rlike("^[0-9]{8}$"),
-                  F.try_to_date(text, F.lit("yyyyMMdd")))
+                  F.try_to_date(text, "yyyyMMdd"))
 
 
 def yyyymmdd(date_col: Column) -> Column:
