@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tideline.functions.checkdigit import last_chars, weighted_check_digit
 from tideline.functions.dates import earlier_strict, in_year_end_window, yyyymmdd
-from tideline.functions.money import grouped_text, implied_cents
+from tideline.functions.money import MONEY, grouped_text, implied_cents
+from tideline.operators.asof import asof_join
 from tideline.operators.latest import current_policies, earliest_row, latest_row, latest_with_ties
+from tideline.session import scratch_path
+from tideline.sources.snapshots import publish_snapshot, read_snapshot
 from tideline.sources.tables import Tables
 
 BILLING_COLUMNS = [
@@ -287,3 +290,66 @@ def policies_without_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     billed = t.billing_txn.select(F.rtrim("policy_number").alias("policy_number")).distinct()
     return (t.policy_versions.select("policy_number").distinct()
             .join(billed, "policy_number", "left_anti"))
+
+
+COMMISSION_KEY = ["policy_number", "process_date", "term_start"]
+
+
+def refresh_commission_snapshot(spark: SparkSession, tables_dir: str, base: str) -> int:
+    """Recompute commission totals, check their key and publish them as a new version."""
+    return publish_snapshot(spark, commission_totals(spark, tables_dir), base, COMMISSION_KEY)
+
+
+def commission_snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the commission snapshot in a fresh folder and read back what readers see."""
+    base = scratch_path(spark, "commission-snapshot")
+    refresh_commission_snapshot(spark, tables_dir, base)
+    return read_snapshot(spark, base)
+
+
+# Transactions whose prior version's premium is reversed.
+REVERSED_TYPES = ("ENDORSEMENT", "CANCELLATION")
+CANCELLATION = "CANCELLATION"
+# Auto lines whose reversal rounding depends on the unit's rate class.
+RATE_CLASS_LINES = ("06", "07")
+CENTS_RATE_CLASS = "15"
+CENTS_FROM_CODE = "990"
+
+
+def prior_reversals(accepted: DataFrame, policy_versions: DataFrame, risk_units: DataFrame,
+                    coverages: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+    """Negative pro-rata premium per coverage of the version before each change.
+
+    The prior version is found by an as-of join (newest run before the process
+    date), so no billing row is paired with every version of its policy.
+    """
+    txns = accepted.where(F.col("trans_type").isin(*REVERSED_TYPES) & F.col("term_start").isNotNull()) \
+        .select("source_seq", "policy_number", "process_date", "term_start", "trans_type")
+    hist = policy_versions.select("policy_number", "run_date", "version_id", "line")
+    prior = asof_join(txns, hist, "policy_number", "process_date", "run_date",
+                      carry=["run_date", "line"], tie_order=["version_id"], strict=True) \
+        .where(F.col("run_date").isNotNull())
+    cov = coverages.select("policy_number", "run_date", "item_seq", "cov_code", "cov_prem", "factor")
+    rate15 = risk_units.groupBy("policy_number", "run_date", "item_seq").agg(
+        F.max(F.coalesce(F.col("rate_class") == CENTS_RATE_CLASS, F.lit(False))).alias("rate15"))
+    rows = prior.join(cov, ["policy_number", "run_date"]).join(
+        rate15, ["policy_number", "run_date", "item_seq"], "left")
+    x = -(F.col("cov_prem") * F.col("factor").cast("decimal(12,6)"))
+    cents = F.round(x, 2)
+    dollars = F.round(cents, 0)
+    listed_code = F.col("cov_code").isin(*listed) if listed else F.lit(False)
+    reversal = (F.when(F.col("line").isin(*RATE_CLASS_LINES) & ~listed_code,
+                       F.when(F.coalesce(F.col("rate15"), F.lit(False)), cents).otherwise(dollars))
+                .when((F.col("cov_code") >= CENTS_FROM_CODE)
+                      | ((F.col("trans_type") == CANCELLATION) & (F.col("process_date") == F.col("term_start"))),
+                      cents)
+                .otherwise(dollars))
+    return rows.select("source_seq", "policy_number", "process_date", "run_date", "item_seq", "cov_code",
+                       reversal.cast(MONEY).alias("reversal"))
+
+
+def prior_premium_reversal(spark: SparkSession, tables_dir: str, listed: Sequence[str] = ()) -> DataFrame:
+    """Reverse the previous version's premium per coverage for each endorsement or cancellation."""
+    t = Tables(spark, tables_dir)
+    return prior_reversals(accepted_billing(t.billing_txn, t.batch_headers), t.policy_versions,
+                           t.risk_units, t.coverages, listed)
