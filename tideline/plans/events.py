@@ -75,15 +75,17 @@ def rewrite_retained(spark: SparkSession, tables_dir: str, out_path: str,
 REASON_DELIMITER = r"; |\. "
 
 
-def reasons(referrals: DataFrame) -> DataFrame:
-    """One row per non-empty trimmed reason of each referral, numbered from 1."""
+def reasons(referrals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per non-empty trimmed reason of each referral, numbered from 1.
+
+    ``extra`` columns of the referral are carried onto each of its reasons.
+    """
     pieces = F.filter(F.transform(F.split(F.col("description"), REASON_DELIMITER), lambda x: F.trim(x)),
                       lambda x: x != "")
+    keep = ["policy_number", "created", "underwriter", *extra]
     return referrals.where(F.col("description").isNotNull()).select(
-        "policy_number", "created", "underwriter",
-        F.posexplode(pieces).alias("pos", "reason")) \
-        .select("policy_number", "created", "underwriter",
-                (F.col("pos") + 1).cast("int").alias("piece_no"), "reason")
+        *keep, F.posexplode(pieces).alias("pos", "reason")) \
+        .select(*keep, (F.col("pos") + 1).cast("int").alias("piece_no"), "reason")
 
 
 def referral_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
