@@ -260,7 +260,7 @@ def conversion_tables(accepted: DataFrame, policy_versions: DataFrame, parties:
     """Split flat billing data into the six tables of a billing-system conversion.
 
     Policies without an account get a new one (``C`` and nine digits, numbered
-    in policy order).  Parties are numbered per policy; an unlinked policy
+    in policy order, without a single-task window).  Parties are numbered per policy; an unlinked policy
     (no account before numbering) takes its insured as the account party.
     """
     cur = current_policies(policy_versions, ["account_number", "pay_option", "bill_to"])
@@ -271,6 +271,10 @@ def conversion_tables(accepted: DataFrame, policy_versions: DataFrame, parties:
         .select("policy_number", F.concat(F.lit("C"), F.lpad(F.col("_n").cast("string"), 9, "0")).alias("_new"))
     pol = pol.join(missing, "policy_number", "left").withColumn("unlinked", F.col("_new").isNotNull()) \
         .withColumn("account_number", F.coalesce("account_number", "_new")).drop("_new")
+    # All six tables derive from these rows: write them once to the shared
+    # checkpoint folder, so the plan below does not rebuild them per table and
+    # the new account numbers stay fixed if a task is retried.
+    pol = pol.checkpoint(eager=True)
     to = addressees(policy_versions, parties)
     account = pol.groupBy("account_number").agg(F.min("policy_number").alias("lead_policy"),
                                                 F.count(F.lit(1)).alias("policies"))

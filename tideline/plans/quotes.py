@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideline.operators.asof import asof_join
 from tideline.operators.latest import current_policies, earliest_row, scalar
 from tideline.operators.changes import append_new
+from tideline.operators.relational import match_waterfall
 from tideline.plans.events import categorize, milestones, reasons
 from tideline.sources.tables import Tables
 
@@ -76,16 +77,28 @@ def quote_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_keys(risk_units: DataFrame, parties: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct (policy, agency, vehicle) and (policy, agency, licence) of the given versions."""
-    v = versions.select("policy_number", "run_date", "agency_number")
+    """Distinct (policy, agency, vehicle) and (policy, agency, licence) of the given versions.
+
+    ``versions`` holds (policy_number, run_date, agency_number) and any tag
+    columns, which are carried onto the keys.
+    """
+    tags = [c for c in versions.columns if c not in ("policy_number", "run_date", "agency_number")]
     vins = risk_units.where(F.col("vin").isNotNull()).select("policy_number", "run_date", "vin") \
-        .join(v, ["policy_number", "run_date"]).select("policy_number", "agency_number", "vin").distinct()
+        .join(versions, ["policy_number", "run_date"]) \
+        .select(*tags, "policy_number", "agency_number", "vin").distinct()
     lics = parties.where((F.col("name_type") == "DR") & F.col("licence").isNotNull()) \
         .select("policy_number", "run_date", "licence") \
-        .join(v, ["policy_number", "run_date"]).select("policy_number", "agency_number", "licence").distinct()
+        .join(versions, ["policy_number", "run_date"]) \
+        .select(*tags, "policy_number", "agency_number", "licence").distinct()
     return vins, lics
 
 
+# The passes of the quote link, in order: same number issued, then a current
+# active policy, then a current cancelled policy sharing a vehicle and a licence.
+LINK_PASSES = ("NUMBER", "ACTIVE", "CANCELLED")
+TARGET_STATUSES = {"A": 1, "C": 2}
+
+
 def link_quotes(status_events: DataFrame, policy_versions: DataFrame, risk_units: DataFrame,
                 parties: DataFrame) -> DataFrame:
     """Link each quoted policy number to an issued policy in three passes.
@@ -95,35 +108,36 @@ def link_quotes(status_events: DataFrame, policy_versions: DataFrame, risk_units
     cancelled, of the same agency shares a vehicle and a licence with the
     quote's first version.  Vehicles and licences are matched separately and
     the candidate pairs intersected, so no vehicle is paired with every
-    driver.  Each pass sees only quotes still unmatched; ties go to the
-    lowest policy number.
+    driver.  Each pass counts only for quotes no earlier pass linked; ties go
+    to the lowest policy number (:func:`match_waterfall`).
+
+    The quotes' first versions and the current target versions are tagged
+    and read together, so ``risk_units`` and ``parties`` are each scanned
+    once for all passes.
     """
     quotes = status_events.where(F.col("status") == QUOTE).select("policy_number").distinct()
     issued = policy_versions.where(F.col("status").isin(*WRITTEN_STATUSES)).select("policy_number").distinct()
     by_number = quotes.join(issued, "policy_number", "left_semi") \
-        .select("policy_number", F.col("policy_number").alias("linked_policy"), F.lit("NUMBER").alias("link_pass"))
-    first = earliest_row(policy_versions, "policy_number", ["run_date", "version_id"], ["agency_number"])
-    q_vins, q_lics = version_keys(risk_units, parties, first.join(quotes, "policy_number", "left_semi"))
-    cur = current_policies(policy_versions, ["agency_number", "status"])
-    out = by_number
-    unmatched = quotes.join(by_number, "policy_number", "left_anti")
-    for status, label in (("A", "ACTIVE"), ("C", "CANCELLED")):
-        t_vins, t_lics = version_keys(risk_units, parties, cur.where(F.col("status") == status))
-        t_vins = t_vins.withColumnRenamed("policy_number", "linked_policy")
-        t_lics = t_lics.withColumnRenamed("policy_number", "linked_policy")
-        by_vin = q_vins.join(unmatched, "policy_number", "left_semi").join(t_vins, ["agency_number", "vin"]) \
-            .select("policy_number", "linked_policy").distinct()
-        by_lic = q_lics.join(unmatched, "policy_number", "left_semi").join(t_lics, ["agency_number", "licence"]) \
-            .select("policy_number", "linked_policy").distinct()
-        hits = by_vin.join(by_lic, ["policy_number", "linked_policy"], "left_semi") \
-            .where(F.col("linked_policy") != F.col("policy_number")) \
-            .groupBy("policy_number").agg(F.min("linked_policy").alias("linked_policy")) \
-            .withColumn("link_pass", F.lit(label))
-        out = out.unionByName(hits)
-        unmatched = unmatched.join(hits.select("policy_number"), "policy_number", "left_anti")
-    none = unmatched.select("policy_number", F.lit(None).cast("string").alias("linked_policy"),
-                            F.lit(None).cast("string").alias("link_pass"))
-    return out.unionByName(none)
+        .select("policy_number", F.col("policy_number").alias("linked_policy"))
+    first = earliest_row(policy_versions, "policy_number", ["run_date", "version_id"], ["agency_number"]) \
+        .join(quotes, "policy_number", "left_semi") \
+        .select("policy_number", "run_date", "agency_number", F.lit(0).alias("_pass"))
+    ranks = F.create_map(*[F.lit(x) for kv in TARGET_STATUSES.items() for x in kv])
+    targets = current_policies(policy_versions, ["agency_number", "status"]) \
+        .where(F.col("status").isin(*TARGET_STATUSES)) \
+        .select("policy_number", "run_date", "agency_number", ranks[F.col("status")].alias("_pass"))
+    vins, lics = version_keys(risk_units, parties, first.unionByName(targets))
+
+    def pairs(keys: DataFrame, value: str) -> DataFrame:
+        q = keys.where(F.col("_pass") == 0).drop("_pass")
+        t = keys.where(F.col("_pass") > 0).withColumnRenamed("policy_number", "linked_policy")
+        return q.join(t, ["agency_number", value]).select("policy_number", "linked_policy", "_pass").distinct()
+
+    shared = pairs(vins, "vin").join(pairs(lics, "licence"), ["policy_number", "linked_policy", "_pass"],
+                                     "left_semi").where(F.col("linked_policy") != F.col("policy_number"))
+    candidates = [by_number] + [shared.where(F.col("_pass") == rank).drop("_pass")
+                                for rank in sorted(TARGET_STATUSES.values())]
+    return match_waterfall(quotes, candidates, "policy_number", "linked_policy", LINK_PASSES)
 
 
 def quote_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,8 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.changes import update_from
-from tideline.operators.latest import current_policies, latest_row, scalar
+from tideline.operators.latest import current_policies, latest_row, null_safe_in, scalar
 from tideline.plans.billing import accepted_billing
 from tideline.sources.tables import Tables
 
@@ -87,11 +86,15 @@ def refund_reason() -> Column:
             .when(_t("CANCELLATION") & (F.col("amount_due") < 0), "CANCELLATION_REFUND"))
 
 
-def recap_details(accepted: DataFrame) -> DataFrame:
-    """Detail rows of the ledger: accepted rows with a term start, other than releases."""
+def recap_details(accepted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Detail rows of the ledger: accepted rows with a term start, other than releases.
+
+    ``carry`` names further input columns to pass through unchanged (the
+    nightly load carries the batch date this way instead of joining it back).
+    """
     codes = F.create_map(*[F.lit(x) for kv in TRANS_CODES.items() for x in kv])
     d = accepted.where((F.col("trans_type") != "RELEASE") & F.col("term_start").isNotNull())
-    return d.select(
+    return d.select(*carry,
         "source_seq", "batch_no", "policy_number", "process_date", "term_start", "addl_key", "trans_type",
         codes[F.col("trans_type")].alias("trans_code"),
         codes[F.col("trans_type")].isNull().alias("code_missing"),
@@ -247,7 +250,7 @@ def nightly_ledger(billing: DataFrame, headers: DataFrame, night: dt.date | None
     acc = rows_by_batch_date(accepted_billing(billing, headers), headers)
     if night is None:
         night = scalar(headers.where(F.col("success_failure") == "S").agg(F.max("batch_date").alias("d")), "d")
-    details = recap_details(acc.drop("batch_date")).join(acc.select("source_seq", "batch_date"), "source_seq")
+    details = recap_details(acc, carry=("batch_date",))
     earlier = fold_policy_days(details.where(F.col("batch_date") < F.lit(night)))
     tonight = fold_policy_days(details.where(F.col("batch_date") >= F.lit(night)))
     return merge_ledger(earlier, tonight)
@@ -259,6 +262,8 @@ def recap_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nightly_ledger(t.billing_txn, t.batch_headers)
 
 
+# Pending-activity codes on the policy that the propagated next activity never replaces.
+PENDING_ACTIVITIES = ("60", "61", "62", "90", "91")
 # Months between instalments by pay option: ten-pay monthly, four-pay quarterly.
 INSTALMENT_MONTHS = {"T": 1, "4": 3, "E": 1}
 
@@ -270,32 +275,32 @@ def propagate(ledger: DataFrame, policy_versions: DataFrame) -> DataFrame:
     kept), 3. bill form, 4. amount due, 5. the next instalment date, advanced
     by the plan's interval when the newest form is an invoice, 6. the notice
     flag, which an invoice clears.
+
+    Every update reads the same source, the newest ledger row of the policy
+    (one row per policy, a partial aggregate), so the chain is one left join
+    followed by the six updates as column expressions in order; a later
+    update sees the values the earlier ones set.
     """
     cur = current_policies(policy_versions, ["pay_option", "act_code_02"]).select(
-        "policy_number", "run_date", "pay_option", "act_code_02",
-        F.lit(None).cast("date").alias("last_billed"), F.lit(None).cast("string").alias("next_act"),
-        F.lit(None).cast("string").alias("bill_form"), F.lit(None).cast("decimal(18,2)").alias("amount_due"),
-        F.lit(None).cast("date").alias("next_due"), F.lit(False).alias("under_notice"))
+        "policy_number", "run_date", "pay_option", "act_code_02")
     newest = latest_row(ledger, "policy_number", ["process_date", "term_start"],
                         ["next_act", "bill_form1", "bill_form2", "amount_due", "due_date"])
-    src = newest.select("policy_number", F.col("process_date").alias("last_billed"), "next_act",
-                        F.coalesce("bill_form2", "bill_form1").alias("bill_form"), "amount_due", "due_date")
-    out = update_from(cur, src, ["policy_number"], ["last_billed"], "keep")
-    pending = F.col("act_code_02").isin("60", "61", "62", "90", "91")
-    out = update_from(out, src.withColumn("next_act", F.col("next_act")), ["policy_number"], ["next_act"], "coalesce")
-    out = out.withColumn("next_act", F.when(F.coalesce(pending, F.lit(False)), F.col("act_code_02"))
-                         .otherwise(F.col("next_act")))
-    out = update_from(out, src, ["policy_number"], ["bill_form"], "keep")
-    out = update_from(out, src, ["policy_number"], ["amount_due"], "coalesce")
+    src = newest.select("policy_number", F.col("process_date").alias("_src_billed"),
+                        F.col("next_act").alias("_src_next_act"),
+                        F.coalesce("bill_form2", "bill_form1").alias("_src_form"),
+                        F.col("amount_due").alias("_src_due"), F.col("due_date").alias("_src_due_date"))
+    out = cur.join(src, "policy_number", "left")
+    pending = null_safe_in(F.col("act_code_02"), PENDING_ACTIVITIES)
     months = F.create_map(*[F.lit(x) for kv in INSTALMENT_MONTHS.items() for x in kv])
-    due = src.select("policy_number", F.col("due_date").alias("next_due"), "bill_form")
-    out = update_from(out, due.select("policy_number", "next_due"), ["policy_number"], ["next_due"], "keep")
-    invoice = F.col("bill_form") == "A10"
     step = months[F.col("pay_option")]
-    out = out.withColumn("next_due", F.when(F.coalesce(invoice, F.lit(False)) & step.isNotNull(),
-                                            F.add_months("next_due", step)).otherwise(F.col("next_due")))
-    out = out.withColumn("under_notice", F.coalesce(F.col("bill_form") == "A3", F.lit(False)) & ~F.coalesce(
-        invoice, F.lit(False)))
+    invoice = F.coalesce(F.col("bill_form") == "A10", F.lit(False))
+    out = (out.withColumn("last_billed", F.col("_src_billed"))
+           .withColumn("next_act", F.when(pending, F.col("act_code_02")).otherwise(F.col("_src_next_act")))
+           .withColumn("bill_form", F.col("_src_form"))
+           .withColumn("amount_due", F.col("_src_due"))
+           .withColumn("next_due", F.when(invoice & step.isNotNull(), F.add_months("_src_due_date", step))
+                       .otherwise(F.col("_src_due_date")))
+           .withColumn("under_notice", F.coalesce(F.col("bill_form") == "A3", F.lit(False)) & ~invoice))
     return out.select("policy_number", "run_date", "last_billed", "next_act", "bill_form", "amount_due",
                       "next_due", "under_notice")
 
