@@ -8,18 +8,16 @@ hold at most one row per run date, so their size is bounded by the calendar.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.operators.history import (detect_snapshot_changes, scd2_build, scd2_close_retired,
+                                        scd2_insert)
 from tideline.operators.latest import latest_row, scalar
-from tideline.operators.sequence import assign_sequence
 from tideline.sources.tables import Tables
 
 TRACKED = ["name", "street", "city", "state", "zip", "phone", "status"]
 UNTRACKED = ["notes", "license_date", "coastal_allotment"]
-OPEN_END = dt.date(2100, 12, 31)
 ACTIVE = "A"
 
 DIMENSION_COLUMNS = ["version_id", "agency_number", *TRACKED, *UNTRACKED,
@@ -35,25 +33,9 @@ def daily_snapshots(agency_feed: DataFrame) -> DataFrame:
     return latest_row(agency_feed, ["agency_number", "run_date"], TRACKED + UNTRACKED)
 
 
-def _changed(prev_prefix: str) -> Column:
-    """True when any tracked field differs, null-safe, from the ``prev_prefix`` copy."""
-    diff = F.lit(False)
-    for c in TRACKED:
-        diff = diff | ~F.col(c).eqNullSafe(F.col(f"{prev_prefix}{c}"))
-    return diff
-
-
 def with_actions(agency_feed: DataFrame) -> DataFrame:
     """Daily snapshots with ``action``: I (new or changed) or U (unchanged)."""
-    snaps = daily_snapshots(agency_feed)
-    w = Window.partitionBy("agency_number").orderBy("run_date")
-    prev = snaps
-    for c in TRACKED:
-        prev = prev.withColumn(f"_prev_{c}", F.lag(c).over(w))
-    first = F.lag("run_date").over(w).isNull()
-    prev = prev.withColumn("_first", first)
-    return prev.withColumn("action", F.when(F.col("_first") | _changed("_prev_"), "I").otherwise("U")) \
-        .drop(*[f"_prev_{c}" for c in TRACKED], "_first")
+    return detect_snapshot_changes(daily_snapshots(agency_feed), ["agency_number"], "run_date", TRACKED)
 
 
 def agency_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,16 +50,8 @@ def build_dimension(agency_feed: DataFrame) -> DataFrame:
     version's opening run date closes it; the open version ends 2100-12-31
     and is current.  ``version_id`` numbers versions by (agency, valid_from).
     """
-    opens = with_actions(agency_feed).where(F.col("action") == "I")
-    w = Window.partitionBy("agency_number").orderBy("run_date")
-    nxt = F.lead("run_date").over(w)
-    versions = opens.select(
-        "agency_number", *TRACKED, *UNTRACKED,
-        F.date_add("run_date", 1).alias("valid_from"),
-        F.coalesce(nxt, F.lit(OPEN_END)).alias("valid_to"),
-        nxt.isNull().alias("is_current"))
-    numbered = assign_sequence(versions, ["agency_number", "valid_from"], start=1, name="version_id")
-    return numbered.select(*DIMENSION_COLUMNS)
+    return scd2_build(daily_snapshots(agency_feed), ["agency_number"], "run_date", TRACKED, UNTRACKED) \
+        .select(*DIMENSION_COLUMNS)
 
 
 def agency_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,20 +87,8 @@ def insert_snapshot(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
     current version loses its flag but keeps its open end until
     :func:`close_retired` runs.  ``snapshot`` holds one run date.
     """
-    snap = daily_snapshots(snapshot)
-    cur = dimension.where(F.col("is_current")).select(
-        "agency_number", *[F.col(c).alias(f"_prev_{c}") for c in TRACKED], F.lit(True).alias("_known"))
-    j = snap.join(cur, "agency_number", "left")
-    new = j.where(F.col("_known").isNull() | _changed("_prev_")).select(
-        "agency_number", *TRACKED, *UNTRACKED,
-        F.date_add("run_date", 1).alias("valid_from"), F.lit(OPEN_END).alias("valid_to"),
-        F.lit(True).alias("is_current"))
-    top = scalar(dimension.agg(F.max("version_id").alias("top")), "top") or 0
-    new = assign_sequence(new, ["agency_number"], start=top + 1, name="version_id")
-    changed = new.select("agency_number", F.lit(True).alias("_replaced"))
-    old = dimension.join(changed, "agency_number", "left").withColumn(
-        "is_current", F.col("is_current") & F.col("_replaced").isNull()).drop("_replaced")
-    return old.select(*DIMENSION_COLUMNS).unionByName(new.select(*DIMENSION_COLUMNS))
+    return scd2_insert(dimension.select(*DIMENSION_COLUMNS), daily_snapshots(snapshot), ["agency_number"],
+                       "run_date", TRACKED, UNTRACKED)
 
 
 def close_retired(dimension: DataFrame) -> DataFrame:
@@ -135,17 +97,7 @@ def close_retired(dimension: DataFrame) -> DataFrame:
     ``load_key`` is rebuilt for current rows from the agency number, the
     tracked fields and the start date.
     """
-    w = Window.partitionBy("agency_number")
-    cur_start = F.max(F.when(F.col("is_current"), F.col("valid_from"))).over(w)
-    d = dimension.withColumn("_cur_start", cur_start)
-    retire = ~F.col("is_current") & (F.col("valid_to") == F.lit(OPEN_END)) & F.col("_cur_start").isNotNull()
-    key = F.concat_ws("|", "agency_number", *[F.coalesce(F.col(c), F.lit("")) for c in TRACKED],
-                      F.date_format("valid_from", "yyyyMMdd"))
-    return (d.withColumn("retired", F.coalesce(retire, F.lit(False)))
-            .withColumn("valid_to", F.when(F.col("retired"), F.date_sub("_cur_start", 1))
-                        .otherwise(F.col("valid_to")))
-            .withColumn("load_key", F.when(F.col("is_current"), key))
-            .drop("_cur_start"))
+    return scd2_close_retired(dimension, ["agency_number"], TRACKED)
 
 
 def nightly_dimension(agency_feed: DataFrame) -> DataFrame:
@@ -154,7 +106,11 @@ def nightly_dimension(agency_feed: DataFrame) -> DataFrame:
     last = scalar(agency_feed.agg(F.max("run_date").alias("last")), "last")
     before = agency_feed.where(F.col("run_date") < F.lit(last))
     tonight = agency_feed.where(F.col("run_date") == F.lit(last))
-    return close_retired(insert_snapshot(build_dimension(before), tonight))
+    # Yesterday's dimension is a stored table in a nightly run; materialize it
+    # once in the shared checkpoint folder rather than rebuilding it for the
+    # key high-water mark, the current rows and the union below.
+    yesterday = build_dimension(before).checkpoint(eager=True)
+    return close_retired(insert_snapshot(yesterday, tonight))
 
 
 def agency_retired_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

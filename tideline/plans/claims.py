@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.asof import asof_join
-from tideline.operators.latest import current_policies, latest_row, scalar
-from tideline.operators.sequence import assign_sequence
+from tideline.operators.history import register_keys as register_new_keys
+from tideline.operators.latest import current_policies, latest_row
 from tideline.plans.policy import DEFAULT_AS_OF
 from tideline.session import checkpoint_root
 from tideline.sources.tables import Tables
@@ -130,12 +130,7 @@ def claim_triples(claims: DataFrame, policy_versions: DataFrame) -> DataFrame:
 
 def register_keys(triples: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """New registry rows: unseen triples keyed after the registry's maximum, in triple order."""
-    if registry is None:
-        unseen, top = triples, 0
-    else:
-        unseen = triples.join(registry.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-        top = scalar(registry.agg(F.max("key_id").alias("top")), "top") or 0
-    return assign_sequence(unseen, KEY_COLUMNS, start=top + 1, name="key_id").select(*KEY_COLUMNS, "key_id")
+    return register_new_keys(triples, registry, KEY_COLUMNS, "key_id")
 
 
 def vehicle_driver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

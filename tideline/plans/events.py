@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.latest import scalar
+from tideline.operators.history import apply_retention
 from tideline.sources.tables import Tables
 
 ACTIVE = "A"
@@ -52,11 +51,7 @@ def retained(status_events: DataFrame, days: int = DEFAULT_RETENTION_DAYS) -> Da
 
     The newest event time is one value; it enters the filter as a literal.
     """
-    newest = scalar(status_events.agg(F.max("date_entered").alias("m")), "m")
-    if newest is None:
-        return status_events.limit(0)
-    cutoff = newest.date() - dt.timedelta(days=days)
-    return status_events.where(F.col("date_entered") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return apply_retention(status_events, "date_entered", days)
 
 
 def history_retention(spark: SparkSession, tables_dir: str, days: int = DEFAULT_RETENTION_DAYS) -> DataFrame:
