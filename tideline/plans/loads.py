@@ -8,10 +8,11 @@ is refused as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.latest import current_policies, earliest_row
+from tideline.operators.quality import check_integrity, detect_stale_load, orphans
 from tideline.sources.fixed_width import (NUMBER_PATTERN, POLICY_LAYOUT, Layout, encode_records,
                                           is_blank, parse_records, raw_field)
 from tideline.sources.tables import Tables
@@ -193,11 +194,7 @@ def daily_counts(tables: dict[str, DataFrame]) -> DataFrame:
         out = c if out is None else out.join(c, "load_date", "full")
     names = [s for s, _, _ in FEEDS]
     out = out.select("load_date", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
-    w = Window.orderBy("load_date")
-    same = F.lit(True)
-    for n in names:
-        same = same & (F.col(n) == F.lag(n).over(w))
-    return out.withColumn("alert", F.coalesce(same, F.lit(False)))
+    return detect_stale_load(out, "load_date", names)
 
 
 def stale_load_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,19 +221,15 @@ def orphan_counts(t: Tables) -> DataFrame:
     ru_keys = t.risk_units.select("policy_number", "run_date", "item_seq").distinct()
     agencies = t.agency_feed.select("agency_number").distinct()
     bill = t.billing_txn.select(F.rtrim("policy_number").alias("policy_number"))
-    checks = [
-        ("unit_without_version", t.risk_units.join(pv_keys, ["policy_number", "run_date"], "left_anti")),
-        ("coverage_without_unit", t.coverages.join(ru_keys, ["policy_number", "run_date", "item_seq"], "left_anti")),
-        ("party_without_version", t.parties.join(pv_keys, ["policy_number", "run_date"], "left_anti")),
-        ("claim_without_policy", t.claims.join(pv_pol, "policy_number", "left_anti")),
-        ("billing_without_policy", bill.join(pv_pol, "policy_number", "left_anti")),
-        ("version_without_agency", t.policy_versions.join(agencies, "agency_number", "left_anti")),
-    ]
-    out = None
-    for name, df in checks:
-        c = df.agg(F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("violations"))
-        out = c if out is None else out.unionByName(c)
-    return out
+    checks = {
+        "unit_without_version": orphans(t.risk_units, pv_keys, ["policy_number", "run_date"]),
+        "coverage_without_unit": orphans(t.coverages, ru_keys, ["policy_number", "run_date", "item_seq"]),
+        "party_without_version": orphans(t.parties, pv_keys, ["policy_number", "run_date"]),
+        "claim_without_policy": orphans(t.claims, pv_pol, ["policy_number"]),
+        "billing_without_policy": orphans(bill, pv_pol, ["policy_number"]),
+        "version_without_agency": orphans(t.policy_versions, agencies, ["agency_number"]),
+    }
+    return check_integrity(checks).drop("passed")
 
 
 def load_integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,15 +56,16 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
-def publish_snapshot(spark: SparkSession, df: DataFrame, base: str, key: Sequence[str]) -> int:
+def publish_snapshot(spark: SparkSession, df: DataFrame, base: str, key: Sequence[str] | None) -> int:
     """Check ``key`` is unique, write ``df`` as the next version and switch readers to it.
 
-    Raises before writing anything when the key repeats.  Returns the new
-    version number.
+    Raises before writing anything when the key repeats (``key=None`` skips
+    the check).  Returns the new version number.
     """
-    dup = duplicate_keys(df, key).limit(1).collect()
-    if dup:
-        raise ValueError(f"snapshot key {list(key)} is not unique: {dup[0].asDict()}")
+    if key:
+        dup = duplicate_keys(df, key).limit(1).collect()
+        if dup:
+            raise ValueError(f"snapshot key {list(key)} is not unique: {dup[0].asDict()}")
     version = (current_version(spark, base) or 0) + 1
     df.write.mode("errorifexists").parquet(f"{base.rstrip('/')}/v={version}")
     _switch(spark, base, version)
