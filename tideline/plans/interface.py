@@ -3,7 +3,7 @@ billing accounts and parties, the conversion split and withdrawal notices."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import month_start
@@ -11,6 +11,7 @@ from tideline.functions.money import grouped_text
 from tideline.functions.text import has_ascii_digit
 from tideline.operators.asof import asof_join
 from tideline.operators.latest import current_policies, earliest_row, latest_row
+from tideline.operators.relational import decision_table, recode_values
 from tideline.operators.sequence import assign_sequence
 from tideline.plans.billing import INVOICE_FORM, accepted_billing, newest_invoice
 from tideline.plans.parties import addressees
@@ -183,36 +184,71 @@ def premium_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Account types by the first character of the account number.
-ACCOUNT_SYSTEMS = {"M": "MULTI_POLICY", "S": "SINGLE_POLICY"}
+ACCOUNT_TYPES = {"M": "MULTI_POLICY", "S": "SINGLE_POLICY"}
 # Two-letter codes of Canadian provinces; any other state is in the United States.
 PROVINCES = ("AB", "BC", "MB", "NB", "NL", "NS", "NT", "NU", "ON", "PE", "QC", "SK", "YT")
-
-
-def account_rows(accepted: DataFrame, policy_versions: DataFrame, parties: DataFrame) -> DataFrame:
+# Agency status of test agencies, which never reach the billing system.
+TEST_AGENCY = "X"
+# Billing systems by line and state, first match wins: major accounts (95),
+# dwelling fire (22), and home, umbrella and business owners in New Hampshire,
+# which the dwelling system also bills; everything else goes to the main system.
+SOURCE_SYSTEM_RULES = (
+    (("95",), None, "MAJOR_ACCOUNTS"),
+    (("22",), None, "DWELLING"),
+    (("24", "46", "75"), ("NH",), "DWELLING"),
+)
+DEFAULT_SOURCE_SYSTEM = "MAIN"
+# Bill-to codes as the billing system knows them: account holder (H) bills the insured.
+BILL_TO_RECODE = {"H": "I"}
+
+
+def source_system(line: Column, state: Column) -> Column:
+    """The billing system of a policy by line and state (first matching rule)."""
+    rules = []
+    for lines, states, system in SOURCE_SYSTEM_RULES:
+        cond = line.isin(*lines)
+        if states:
+            cond = cond & state.isin(*states)
+        rules.append((cond, system))
+    return decision_table(rules, DEFAULT_SOURCE_SYSTEM)
+
+
+def account_rows(accepted: DataFrame, policy_versions: DataFrame, parties: DataFrame,
+                 agency_feed: DataFrame) -> DataFrame:
     """One billing account row per policy, process date and term start.
 
-    The policy version in force on the process date gives account, plan and
-    agency; the addressee follows the bill-to code with insured fallback.
+    The policy version in force on the process date gives account, plan,
+    agency, line and state (an as-of join); the agency must be known and
+    not a test agency (its newest snapshot); the addressee follows the
+    bill-to code with field-by-field fallback to the insured.
     """
     keys = accepted.select("policy_number", "process_date", "term_start").distinct()
     hist = policy_versions.select("policy_number", "run_date", "version_id", "account_number", "pay_option",
-                                  "agency_number", "bill_to")
+                                  "agency_number", "bill_to", "line", F.col("state").alias("policy_state"))
     k = asof_join(keys, hist, "policy_number", "process_date", "run_date",
-                  carry=["account_number", "pay_option", "agency_number"], tie_order=["version_id"], strict=False)
+                  carry=["account_number", "pay_option", "agency_number", "bill_to", "line", "policy_state"],
+                  tie_order=["version_id"], strict=False)
+    agencies = latest_row(agency_feed, "agency_number", ["run_date"], ["name", "status"]) \
+        .where(F.col("status") != TEST_AGENCY) \
+        .select("agency_number", F.col("name").alias("agency_name"))
     to = addressees(policy_versions, parties)
-    systems = F.create_map(*[F.lit(x) for kv in ACCOUNT_SYSTEMS.items() for x in kv])
-    return k.join(to, "policy_number", "left").select(
-        "policy_number", "process_date", "term_start", "account_number", "agency_number",
-        "role", "name", "street", "city", "state", "zip1",
-        F.when(F.col("pay_option") == "E", F.lit("EFT")).alias("bank_instrument"),
+    types = F.create_map(*[F.lit(x) for kv in ACCOUNT_TYPES.items() for x in kv])
+    return k.join(agencies, "agency_number").join(to, "policy_number", "left").select(
+        "policy_number", "process_date", "term_start", "account_number",
+        types[F.substring("account_number", 1, 1)].alias("account_type"),
+        "agency_number", F.trim("agency_name").alias("agency_name"), "pay_option",
+        recode_values("bill_to", BILL_TO_RECODE, F.col("bill_to")).alias("bill_to"),
+        "role", "name", "street", "city", "state", F.substring("zip1", 1, 5).alias("zip"),
         F.when(F.col("state").isin(*PROVINCES), "CAN").when(F.col("state").isNotNull(), "USA").alias("country"),
-        systems[F.substring("account_number", 1, 1)].alias("source_system"))
+        F.when(F.col("pay_option") == "E", F.lit("EFT")).alias("bank_instrument"),
+        source_system(F.col("line"), F.col("policy_state")).alias("source_system"))
 
 
 def billing_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billing account rows per policy, process date and term."""
     t = Tables(spark, tables_dir)
-    return account_rows(accepted_billing(t.billing_txn, t.batch_headers), t.policy_versions, t.parties)
+    return account_rows(accepted_billing(t.billing_txn, t.batch_headers), t.policy_versions, t.parties,
+                        t.agency_feed)
 
 
 LENDER_CLAUSE = "ISAOA"
