@@ -63,3 +63,80 @@ def test_ledger_has_one_row_per_policy_day_and_term(spark, odd_dir):
 def test_propagate_gives_one_row_per_current_policy(spark, sf_dir):
     out = recap.recap_propagate(spark, sf_dir)
     assert out.count() == out.select("policy_number").distinct().count()
+
+
+def _sequential_fold(rows):
+    """The ledger rules applied row by row, each reading the state left by the previous row."""
+    rows = sorted(rows, key=lambda r: (r["term_start"], r["source_seq"], r["addl_key"]))
+    first = rows[0]
+    st = {"term_start": first["term_start"], "trans_code": first["trans_code"],
+          "written_prem": first["written_prem"], "cash_amt": first["cash_amt"],
+          "amount_due": first["amount_due"], "prev_amt_due": first["prev_amt_due"]}
+    prev = first["trans_type"]
+    for r in rows[1:]:
+        typ = r["trans_type"]
+        if typ == "RENEWAL":
+            st["term_start"] = r["term_start"]
+        code = st["trans_code"]
+        if code in ("R", "6"):
+            pass
+        elif code == "4":
+            st["trans_code"] = "6" if r["trans_code"] == "6" else "4"
+        elif code == "2":
+            st["trans_code"] = r["trans_code"] if r["trans_code"] in ("4", "R", "6") else "2"
+        else:
+            st["trans_code"] = r["trans_code"]
+        summed = ((typ == "NEW" and prev == "ENDORSEMENT") or (typ == "ENDORSEMENT" and prev == "ENDORSEMENT")
+                  or (typ == "CANCELLATION" and prev == "NEW"))
+        if summed:
+            st["written_prem"] += r["written_prem"]
+        elif typ in ("CANCELLATION", "REINSTATE", "ENDORSEMENT", "RENEWAL") or (typ == "NEW" and prev == "PAYMENT"):
+            st["written_prem"] = r["written_prem"]
+        if typ == "TRANSFER":
+            st["cash_amt"] = r["cash_amt"]
+        elif typ in ("PAYMENT", "WRITE_OFF"):
+            st["cash_amt"] += r["cash_amt"]
+        if not (prev in ("BILL", "BILL_DUE") or (typ == "NEW" and prev == "PAYMENT")):
+            st["amount_due"] = r["amount_due"]
+        if typ in ("PAYMENT", "REINSTATE", "TRANSFER") or prev == "BILL_DUE":
+            st["prev_amt_due"] = r["prev_amt_due"]
+        prev = typ
+    forms = [r["bill_form"] for r in rows if r["bill_form"] is not None]
+    cancelled = any(r["trans_type"] == "CANCELLATION" for r in rows)
+    form1 = forms[0] if forms else None
+    form2 = forms[-1] if forms and forms[-1] != forms[0] else None
+    st["bill_form1"] = None if cancelled and form1 == "A6" else form1
+    st["bill_form2"] = None if cancelled and form2 == "A6" else form2
+    notices = [r for r in rows if r["bill_form"] == "A3"]
+    dues = [r["due_date"] for r in rows if r["due_date"] is not None]
+    st["due_date"] = notices[-1]["due_date"] if notices and notices[-1]["due_date"] is not None else (
+        dues[0] if dues else None)
+    st["next_act"] = rows[-1]["next_act"]
+    st["transactions"] = len(rows)
+    return st
+
+
+def test_fold_equals_row_by_row_fold(spark, odd_dir, sf_dir):
+    cols = ["term_start", "trans_code", "written_prem", "cash_amt", "amount_due", "prev_amt_due",
+            "bill_form1", "bill_form2", "due_date", "next_act", "transactions"]
+    for tables in (odd_dir, sf_dir):
+        t = Tables(spark, tables)
+        details = recap.recap_details(recap.accepted_billing(t.billing_txn, t.batch_headers)).cache()
+        groups = {}
+        for r in details.collect():
+            groups.setdefault((r["policy_number"], r["process_date"]), []).append(r)
+        got = {(r["policy_number"], r["process_date"]): r for r in recap.fold_policy_days(details).collect()}
+        assert set(got) == set(groups)
+        for k, rows in groups.items():
+            want = _sequential_fold(rows)
+            assert {c: got[k][c] for c in cols} == {c: want[c] for c in cols}, k
+        details.unpersist()
+
+
+def test_new_business_outranks_a_later_renewal_but_not_a_cancellation(spark):
+    assert _fold(spark, [(1, "NEW", "1000", "0"), (2, "RENEWAL", "900", "0")])["trans_code"] == "4"
+    assert _fold(spark, [(1, "NEW", "1000", "0"), (2, "RENEWAL", "900", "0"),
+                         (3, "CANCELLATION", "-5", "0")])["trans_code"] == "6"
+    assert _fold(spark, [(1, "PAYMENT", "0", "5"), (2, "ENDORSEMENT", "10", "0"),
+                         (3, "BILL", "0", "0")])["trans_code"] == "2"
+    assert _fold(spark, [(1, "ENDORSEMENT", "10", "0"), (2, "RENEWAL", "900", "0")])["trans_code"] == "R"

@@ -115,6 +115,9 @@ def recap_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAY_KEY = ["policy_number", "process_date"]
 ORDER = ["term_start", "source_seq", "addl_key"]
 
+# Ledger codes that, once a policy-day reaches them, outrank later transactions.
+STRONG_CODES = ("R", "6", "4")
+
 LEDGER_COLUMNS = ["policy_number", "process_date", "term_start", "trans_code", "written_prem", "cash_amt",
                   "amount_due", "prev_amt_due", "bill_form1", "bill_form2", "due_date", "returned_payment",
                   "next_act", "commission_amt", "transactions"]
@@ -158,8 +161,8 @@ def fold_policy_days(details: DataFrame) -> DataFrame:
     agg = d.groupBy(*DAY_KEY).agg(
         F.min_by("term_start", o).alias("_seed_term"),
         F.max_by(F.when(_t("RENEWAL"), F.col("term_start")), F.when(_t("RENEWAL"), o)).alias("_renew_term"),
-        F.min_by(F.col("trans_code"), F.when(F.col("trans_code").isin("R", "6"), o)).alias("_sticky"),
-        F.max(F.col("trans_code") == "4").alias("_has_new"),
+        F.min_by(F.col("trans_code"), F.when(F.col("trans_code").isin(*STRONG_CODES), o)).alias("_first_strong"),
+        F.max(F.col("trans_code") == "6").alias("_has_cancel"),
         F.max(F.col("trans_code") == "2").alias("_has_change"),
         F.max_by("trans_code", o).alias("_last_code"),
         F.sum(F.when(F.col("_p_seg") == F.col("_p_last"), F.col("_p_add"))).alias("written_prem"),
@@ -175,8 +178,17 @@ def fold_policy_days(details: DataFrame) -> DataFrame:
         F.max_by("next_act", o).alias("next_act"),
         F.sum("commission_amt").alias("commission_amt"),
         F.count(F.lit(1)).alias("transactions"))
-    code = F.coalesce(F.col("_sticky"), F.when(F.col("_has_new"), F.lit("4")),
-                      F.when(F.col("_has_change"), F.lit("2")), F.col("_last_code"))
+    # Transaction code precedence, read row by row: renewal (R) and
+    # cancellation (6) stick once reached, new business (4) yields only to a
+    # cancellation, a change (2) yields only to those three, and bills and
+    # payments give way to whatever follows.  So the first of R, 6 and 4
+    # decides (4 turning into 6 if a cancellation follows); without one, a
+    # change wins over the last code.
+    strong = F.col("_first_strong")
+    code = (F.when(strong == "4", F.when(F.col("_has_cancel"), F.lit("6")).otherwise(F.lit("4")))
+            .when(strong.isNotNull(), strong)
+            .when(F.col("_has_change"), F.lit("2"))
+            .otherwise(F.col("_last_code")))
 
     def clear_a6(form: Column) -> Column:
         return F.when(F.col("_cancelled") & (form == "A6"), F.lit(None)).otherwise(form)
