@@ -25,7 +25,7 @@ def quote_days(status_events: DataFrame) -> DataFrame:
     """Quote events before first activation, one row per policy and quote day.
 
     Channel is WEB when any quote that day was uploaded; the underwriter is
-    the last non-upload user of the day.  Line 06 quotes count only for
+    the last non-upload user of the day (the greater name on a tie).  Line 06 quotes count only for
     policies with an uploaded quote.
     """
     first = milestones(status_events).select("policy_number", "first_active")
@@ -38,7 +38,8 @@ def quote_days(status_events: DataFrame) -> DataFrame:
     staff = F.when(F.col("user_entered") != WEB_UPLOAD, F.col("user_entered"))
     return q.groupBy("policy_number", "line", F.to_date("date_entered").alias("quote_day")).agg(
         F.max(F.col("user_entered") == WEB_UPLOAD).alias("_web"),
-        F.max_by(staff, F.when(staff.isNotNull(), F.col("date_entered"))).alias("underwriter"),
+        F.max(F.when(staff.isNotNull(), F.struct(F.col("date_entered"), staff.alias("u"))))["u"]
+        .alias("underwriter"),
         F.min("effective").alias("effective")) \
         .withColumn("channel", F.when(F.col("_web"), "WEB").otherwise("AGENT")).drop("_web")
 
