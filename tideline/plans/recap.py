@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideline.operators.history import merge_upsert
 from tideline.operators.latest import current_policies, latest_row, null_safe_in, scalar
 from tideline.plans.billing import accepted_billing
 from tideline.sources.tables import Tables
@@ -215,36 +216,28 @@ def merge_ledger(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     keeps its first bill forms and due date.  ``origin`` says I (inserted),
     U (updated) or K (kept as it was).
     """
-    key = ["policy_number", "process_date", "term_start"]
-    old = ledger.select(*[F.col(c).alias(f"o_{c}") for c in LEDGER_COLUMNS])
-    new = incoming.select(*[F.col(c).alias(f"n_{c}") for c in LEDGER_COLUMNS])
-    cond = [F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}")) for k in key]
-    j = old.join(new, cond[0] & cond[1] & cond[2], "full")
-    both = F.col("o_transactions").isNotNull() & F.col("n_transactions").isNotNull()
-
-    def pick(c, rule):
-        return F.when(both, rule).otherwise(F.coalesce(F.col(f"o_{c}"), F.col(f"n_{c}")))
-
-    def add(c):
-        return pick(c, F.coalesce(F.col(f"o_{c}"), F.lit(0)) + F.coalesce(F.col(f"n_{c}"), F.lit(0)))
-
-    keys = [F.coalesce(F.col(f"o_{k}"), F.col(f"n_{k}")).alias(k) for k in key]
-    return j.select(
-        *keys,
-        pick("trans_code", F.coalesce(F.col("o_trans_code"), F.col("n_trans_code"))).alias("trans_code"),
-        add("written_prem").alias("written_prem"), add("cash_amt").alias("cash_amt"),
-        F.when(both, F.col("n_amount_due")).otherwise(F.coalesce("o_amount_due", "n_amount_due")).alias("amount_due"),
-        F.when(both, F.col("n_prev_amt_due")).otherwise(F.coalesce("o_prev_amt_due", "n_prev_amt_due"))
-        .alias("prev_amt_due"),
-        pick("bill_form1", F.coalesce("o_bill_form1", "n_bill_form1")).alias("bill_form1"),
-        pick("bill_form2", F.coalesce("o_bill_form2", "n_bill_form2")).alias("bill_form2"),
-        pick("due_date", F.coalesce("o_due_date", "n_due_date")).alias("due_date"),
-        pick("returned_payment", F.greatest("o_returned_payment", "n_returned_payment")).alias("returned_payment"),
-        pick("next_act", F.when(F.col("o_next_act").isin(*KEPT_ACTIVITIES), F.col("o_next_act"))
-             .otherwise(F.col("n_next_act"))).alias("next_act"),
-        add("commission_amt").alias("commission_amt"),
-        add("transactions").cast("long").alias("transactions"),
-        F.when(both, "U").when(F.col("n_transactions").isNotNull(), "I").otherwise("K").alias("origin"))
+    def t(c: str) -> Column:
+        return F.col(f"t_{c}")
+
+    def s(c: str) -> Column:
+        return F.col(f"s_{c}")
+
+    def add(c: str) -> Column:
+        return F.coalesce(t(c), F.lit(0)) + F.coalesce(s(c), F.lit(0))
+
+    update = {
+        "trans_code": F.coalesce(t("trans_code"), s("trans_code")),
+        "written_prem": add("written_prem"), "cash_amt": add("cash_amt"),
+        "amount_due": s("amount_due"), "prev_amt_due": s("prev_amt_due"),
+        "bill_form1": F.coalesce(t("bill_form1"), s("bill_form1")),
+        "bill_form2": F.coalesce(t("bill_form2"), s("bill_form2")),
+        "due_date": F.coalesce(t("due_date"), s("due_date")),
+        "returned_payment": F.greatest(t("returned_payment"), s("returned_payment")),
+        "next_act": F.when(t("next_act").isin(*KEPT_ACTIVITIES), t("next_act")).otherwise(s("next_act")),
+        "commission_amt": add("commission_amt"), "transactions": add("transactions"),
+    }
+    return merge_upsert(ledger.select(*LEDGER_COLUMNS), incoming.select(*LEDGER_COLUMNS),
+                        ["policy_number", "process_date", "term_start"], update)
 
 
 def rows_by_batch_date(accepted: DataFrame, headers: DataFrame) -> DataFrame:
