@@ -61,6 +61,24 @@ def reconcile_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
         .withColumn("balanced", F.col("difference") == 0)
 
 
+def reconcile_grouped_counts(expected: DataFrame, loaded: DataFrame, by: Sequence[str],
+                             expected_name: str = "expected", loaded_name: str = "loaded") -> DataFrame:
+    """Per group of ``by``: rows expected against rows loaded, with the difference.
+
+    Both sides are counted by a partial aggregate and the two count tables
+    (one row per group each) are full-outer joined, so a group present on
+    one side only shows a zero on the other.
+    """
+    by = list(by)
+    e = expected.groupBy(*by).agg(F.count(F.lit(1)).alias(expected_name))
+    l_ = loaded.groupBy(*by).agg(F.count(F.lit(1)).alias(loaded_name))
+    j = e.join(l_, by, "full")
+    out = j.select(*by, F.coalesce(F.col(expected_name), F.lit(0)).alias(expected_name),
+                   F.coalesce(F.col(loaded_name), F.lit(0)).alias(loaded_name))
+    return out.withColumn("difference", F.col(loaded_name) - F.col(expected_name)) \
+        .withColumn("balanced", F.col("difference") == 0)
+
+
 def _pair_counts(kind: str, expected: DataFrame, loaded: DataFrame) -> DataFrame:
     """Two one-row counts side by side, joined on a constant kind column."""
     e = expected.select(F.lit(kind).alias("kind"), "expected")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.latest import current_policies, earliest_row
-from tideline.operators.quality import check_integrity, detect_stale_load, orphans
+from tideline.functions.dates import parse_yyyymmdd
+from tideline.operators.quality import check_integrity, detect_stale_load, orphans, reconcile_grouped_counts
 from tideline.sources.fixed_width import (NUMBER_PATTERN, POLICY_LAYOUT, Layout, encode_records,
                                           is_blank, parse_records, raw_field)
 from tideline.sources.tables import Tables
@@ -89,6 +90,28 @@ def load_policy_file(spark: SparkSession, lines: DataFrame, out_dir: str,
     return {"loaded": loaded.get["n"], "rejected": rejected.get["n"]}
 
 
+def landed_against_loaded(lines: DataFrame, policy_versions: DataFrame,
+                          layout: Layout = POLICY_LAYOUT) -> DataFrame:
+    """Per run date: policy records landed in the file against policy versions loaded.
+
+    A landed record counts under the run date it carries (records whose run
+    date is no real date are left out: they never load).  A loaded version
+    counts once however often its row repeats.  A day with a difference is
+    a partial or repeated load.
+    """
+    f = layout.field("run_date")
+    landed = lines.select(parse_yyyymmdd(raw_field(F.col("record"), f)).alias("run_date")) \
+        .where(F.col("run_date").isNotNull())
+    loaded = policy_versions.select("run_date", "version_id").distinct().select("run_date")
+    return reconcile_grouped_counts(landed, loaded, ["run_date"], "landed_records", "loaded_versions")
+
+
+def policy_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, landed policy records against loaded policy versions."""
+    t = Tables(spark, tables_dir)
+    return landed_against_loaded(t.policy_lines, t.policy_versions)
+
+
 PROFILED_FIELDS = ("total_prem", "inflation_percent")
 
 
