@@ -208,8 +208,9 @@ def endorsement_slots(coverages: DataFrame, parties: DataFrame, risk_units: Data
     counts = parties.groupBy("policy_number", "run_date").agg(
         F.count_if(F.col("name_type") == "DR").alias("drivers"),
         F.count_if(F.col("name_type") == "NI").alias("insureds"))
-    units = risk_units.select("policy_number", "run_date", "item_seq", "rate_class", "territory", "wind_zone",
-                              "year_built").dropDuplicates(["policy_number", "run_date", "item_seq"])
+    # A unit repeated on one run takes its smallest attributes, so reruns agree.
+    units = earliest_row(risk_units, ["policy_number", "run_date", "item_seq"],
+                         ["rate_class", "territory", "wind_zone", "year_built"], [])
     first_end = coverages.where(F.col("end_num").isNotNull()).groupBy("policy_number", "run_date", "item_seq") \
         .agg(F.min("end_num").alias("first_end_num"))
     rules = endorsement_rules()
