@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.operators.history import apply_retention
+from tideline.operators.relational import classify_keywords, split_to_rows
 from tideline.sources.tables import Tables
 
 ACTIVE = "A"
@@ -75,12 +76,8 @@ def reasons(referrals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
     ``extra`` columns of the referral are carried onto each of its reasons.
     """
-    pieces = F.filter(F.transform(F.split(F.col("description"), REASON_DELIMITER), lambda x: F.trim(x)),
-                      lambda x: x != "")
     keep = ["policy_number", "created", "underwriter", *extra]
-    return referrals.where(F.col("description").isNotNull()).select(
-        *keep, F.posexplode(pieces).alias("pos", "reason")) \
-        .select(*keep, (F.col("pos") + 1).cast("int").alias("piece_no"), "reason")
+    return split_to_rows(referrals, "description", REASON_DELIMITER, keep, piece="reason")
 
 
 def referral_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,12 +92,7 @@ NO_CATEGORY = "OTHER"
 
 def categorize(reason_rows: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Category = the keyword whose occurrence starts leftmost (longer wins a tie), else OTHER."""
-    hits = [F.when(F.instr(F.col("reason"), k) > 0,
-                   F.struct(F.instr(F.col("reason"), k).alias("pos"), F.lit(-len(k)).alias("neg_len"),
-                            F.lit(k.upper()).alias("kw")))
-            for k in keywords]
-    best = F.least(*hits) if len(hits) > 1 else hits[0]
-    return reason_rows.withColumn("category", F.coalesce(best["kw"], F.lit(NO_CATEGORY)))
+    return reason_rows.withColumn("category", classify_keywords("reason", keywords, NO_CATEGORY))
 
 
 def referral_categories(spark: SparkSession, tables_dir: str,
