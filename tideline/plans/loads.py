@@ -269,8 +269,8 @@ def merge_submission(lines: DataFrame, layout: Layout = POLICY_LAYOUT) -> DataFr
     the header, the header count and the first and last run date of the
     records.  An empty submission is an error, raised before writing.
     """
-    run_date = F.when(F.length("record") >= layout.field("run_date").end,
-                      F.try_to_date(F.substring("record", layout.field("run_date").start, 8), "yyyyMMdd"))
+    f = layout.field("run_date")
+    run_date = F.when(F.length("record") >= f.end, parse_yyyymmdd(F.substring("record", f.start, f.width)))
     stats = lines.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("file_name").alias("files"),
                       F.min(run_date).alias("first"), F.max(run_date).alias("last"))
     header = stats.select(F.lit(0).alias("section"), F.lit(None).cast("string").alias("file_name"),
