@@ -24,15 +24,39 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Sizing for large inputs.  Shuffles start wide and adaptive execution merges
+# them down to about 256 MB each by size rather than by core count, so a
+# partition fits an executor's memory at any scale; input splits are read in
+# 256 MB slices; a skewed join or rebalance partition over 5 times the median
+# (and over 512 MB) is split; large joins get runtime bloom filters so the
+# probe side is cut before it is shuffled.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "tideline",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None, cluster: bool | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``cluster`` adds the large-input sizing (``CLUSTER_CONF``); by default it
+    applies when no local master is given.  An explicit ``shuffle_partitions``
+    always wins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if cluster if cluster is not None else not (master or "").startswith("local"):
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
