@@ -92,10 +92,13 @@ def _sequential_fold(rows):
             st["written_prem"] += r["written_prem"]
         elif typ in ("CANCELLATION", "REINSTATE", "ENDORSEMENT", "RENEWAL") or (typ == "NEW" and prev == "PAYMENT"):
             st["written_prem"] = r["written_prem"]
+        cash, x = st["cash_amt"], r["cash_amt"]
         if typ == "TRANSFER":
-            st["cash_amt"] = r["cash_amt"]
-        elif typ in ("PAYMENT", "WRITE_OFF"):
-            st["cash_amt"] += r["cash_amt"]
+            st["cash_amt"] = x
+        elif typ == "WRITE_OFF" and cash != x:
+            st["cash_amt"] = cash + x
+        elif typ == "PAYMENT":
+            st["cash_amt"] = cash + x if (prev == "PAYMENT" or cash > 0) else x
         if not (prev in ("BILL", "BILL_DUE") or (typ == "NEW" and prev == "PAYMENT")):
             st["amount_due"] = r["amount_due"]
         if typ in ("PAYMENT", "REINSTATE", "TRANSFER") or prev == "BILL_DUE":
@@ -140,3 +143,15 @@ def test_new_business_outranks_a_later_renewal_but_not_a_cancellation(spark):
     assert _fold(spark, [(1, "PAYMENT", "0", "5"), (2, "ENDORSEMENT", "10", "0"),
                          (3, "BILL", "0", "0")])["trans_code"] == "2"
     assert _fold(spark, [(1, "ENDORSEMENT", "10", "0"), (2, "RENEWAL", "900", "0")])["trans_code"] == "R"
+
+
+def test_cash_reads_its_running_value(spark):
+    # A payment replaces a negative running cash unless a payment came just before.
+    assert _fold(spark, [(1, "NEW", "0", "-20"), (2, "PAYMENT", "0", "50")])["cash_amt"] == Decimal("50")
+    assert _fold(spark, [(1, "PAYMENT", "0", "-20"), (2, "PAYMENT", "0", "50")])["cash_amt"] == Decimal("30")
+    # A write-off equal to the running cash is ignored; another one adds.
+    assert _fold(spark, [(1, "PAYMENT", "0", "40"), (2, "WRITE_OFF", "0", "40")])["cash_amt"] == Decimal("40")
+    assert _fold(spark, [(1, "PAYMENT", "0", "40"), (2, "WRITE_OFF", "0", "5")])["cash_amt"] == Decimal("45")
+    # A transfer replaces whatever came before.
+    assert _fold(spark, [(1, "PAYMENT", "0", "40"), (2, "TRANSFER", "0", "7"),
+                         (3, "PAYMENT", "0", "3")])["cash_amt"] == Decimal("10")

@@ -12,7 +12,9 @@ Three steps, each a function from DataFrames to a DataFrame:
    among the rows a rule selects, or the sum since the last row that resets
    the value (a running count of resets names the segments).  Only the
    previous row's type needs a window; everything else is one aggregate on
-   the same partitioning, so the fold costs one shuffle.
+   the same partitioning, so these columns cost one shuffle.  Cash alone
+   depends on its own running value and is folded row by row in a stream
+   (:func:`exact_cash`).
 3. :func:`merge_ledger` - merges tonight's fold into the ledger.
 
 :func:`propagate` then copies the newest ledger state onto the policies.
@@ -128,8 +130,85 @@ def _ord() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
+# Cash of a policy-day: the running value after its ordered rows.
+CASH_SCHEMA = "policy_number string, process_date date, cash_amt decimal(28,2)"
+# Rows per output batch of the cash fold.
+CASH_BATCH_ROWS = 10_000
+
+
+def _cash_step(cash, prev_type, trans_type, amount):
+    """The cash after one more row, read against the running cash before it.
+
+    A transfer replaces the cash; a payment adds to it after a payment or
+    while it is positive, and replaces it otherwise; a write-off adds unless
+    it equals the running cash; other rows keep it.  NULLs follow SQL: an
+    unknown comparison takes the other branch and NULL propagates through a sum.
+    """
+    if trans_type == "TRANSFER":
+        return amount
+    if trans_type == "WRITE_OFF":
+        if cash is not None and amount is not None and cash != amount:
+            return cash + amount
+        return cash
+    if trans_type == "PAYMENT":
+        if prev_type == "PAYMENT" or (cash is not None and cash > 0):
+            return None if cash is None or amount is None else cash + amount
+        return amount
+    return cash
+
+
+def _cash_fold(batches):
+    """Walk detail rows sorted by policy-day and order; emit each day's final cash.
+
+    The state is one running value, so a policy-day of any size streams
+    through without being held in memory; a day may span batches.
+    """
+    import pandas as pd
+
+    key, cash, prev = None, None, None
+    out_pol, out_day, out_cash = [], [], []
+    for pdf in batches:
+        pols = pdf["policy_number"].tolist()
+        days = pdf["process_date"].tolist()
+        types = pdf["trans_type"].tolist()
+        amounts = pdf["cash_amt"].tolist()
+        for pol, day, typ, amount in zip(pols, days, types, amounts):
+            if (pol, day) != key:
+                if key is not None:
+                    out_pol.append(key[0]), out_day.append(key[1]), out_cash.append(cash)
+                key, cash, prev = (pol, day), amount, typ
+                continue
+            cash = _cash_step(cash, prev, typ, amount)
+            prev = typ
+        if len(out_pol) >= CASH_BATCH_ROWS:
+            yield pd.DataFrame({"policy_number": out_pol, "process_date": out_day, "cash_amt": out_cash})
+            out_pol, out_day, out_cash = [], [], []
+    if key is not None:
+        out_pol.append(key[0]), out_day.append(key[1]), out_cash.append(cash)
+    yield pd.DataFrame({"policy_number": out_pol, "process_date": out_day, "cash_amt": out_cash})
+
+
+def exact_cash(details: DataFrame) -> DataFrame:
+    """Each policy-day's cash, folded row by row in transaction order.
+
+    The cash rules read the running value itself (a payment replaces a cash
+    that is not positive; a write-off equal to it is ignored), so no window
+    expression states them.  Rows are hash-partitioned by policy-day, sorted,
+    and walked by a small streaming fold with constant state per day; only
+    four narrow columns cross into Python.
+    """
+    rows = (details.select(*DAY_KEY, *ORDER, "trans_type", "cash_amt")
+            .repartition(*DAY_KEY).sortWithinPartitions(*DAY_KEY, *ORDER)
+            .select(*DAY_KEY, "trans_type", "cash_amt"))
+    return rows.mapInPandas(_cash_fold, CASH_SCHEMA)
+
+
 def fold_policy_days(details: DataFrame) -> DataFrame:
-    """One ledger row per policy and process date from the day's ordered transactions."""
+    """One ledger row per policy and process date from the day's ordered transactions.
+
+    Every column but cash is a window or aggregate expression over the day's
+    ordered rows (one shuffle); cash comes from :func:`exact_cash`.
+    """
     w = Window.partitionBy(*DAY_KEY).orderBy(*ORDER)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*DAY_KEY)
@@ -146,14 +225,8 @@ def fold_policy_days(details: DataFrame) -> DataFrame:
     d = d.withColumn("_p_reset", F.coalesce(replaced, F.lit(False))) \
         .withColumn("_p_add", F.when(F.col("_p_reset") | F.coalesce(summed, F.lit(False)),
                                      F.col("written_prem")).otherwise(F.lit(0)))
-    # Cash: payments and write-offs add, transfers replace, others keep.
-    d = d.withColumn("_c_reset", s | _t("TRANSFER")) \
-        .withColumn("_c_add", F.when(F.col("_c_reset") | _t("PAYMENT") | _t("WRITE_OFF"),
-                                     F.col("cash_amt")).otherwise(F.lit(0)))
     d = d.withColumn("_p_seg", F.sum(F.col("_p_reset").cast("int")).over(run)) \
-        .withColumn("_c_seg", F.sum(F.col("_c_reset").cast("int")).over(run)) \
-        .withColumn("_p_last", F.max("_p_seg").over(whole)) \
-        .withColumn("_c_last", F.max("_c_seg").over(whole))
+        .withColumn("_p_last", F.max("_p_seg").over(whole))
     o = _ord()
     amount_taken = s | ~(F.coalesce(p.isin("BILL", "BILL_DUE"), F.lit(False))
                          | (_t("NEW") & F.coalesce(p == "PAYMENT", F.lit(False))))
@@ -167,7 +240,6 @@ def fold_policy_days(details: DataFrame) -> DataFrame:
         F.max(F.col("trans_code") == "2").alias("_has_change"),
         F.max_by("trans_code", o).alias("_last_code"),
         F.sum(F.when(F.col("_p_seg") == F.col("_p_last"), F.col("_p_add"))).alias("written_prem"),
-        F.sum(F.when(F.col("_c_seg") == F.col("_c_last"), F.col("_c_add"))).alias("cash_amt"),
         F.max_by(F.col("amount_due"), F.when(amount_taken, o)).alias("amount_due"),
         F.max_by(F.col("prev_amt_due"), F.when(prev_due_taken, o)).alias("prev_amt_due"),
         F.min_by(F.col("bill_form"), F.when(F.col("bill_form").isNotNull(), o)).alias("_form_first"),
@@ -195,6 +267,7 @@ def fold_policy_days(details: DataFrame) -> DataFrame:
         return F.when(F.col("_cancelled") & (form == "A6"), F.lit(None)).otherwise(form)
 
     form2 = F.when(F.col("_form_last") != F.col("_form_first"), F.col("_form_last"))
+    agg = agg.join(exact_cash(details), DAY_KEY, "left")
     return agg.select(
         "policy_number", "process_date",
         F.coalesce(F.col("_renew_term"), F.col("_seed_term")).alias("term_start"),

@@ -6,7 +6,8 @@
 -- unless a 4, R or 6 follows, and otherwise takes the row's code; premium adds for new business after an
 -- endorsement, an endorsement after an endorsement and a cancellation after new business, is replaced by
 -- cancellations, reinstatements, endorsements, renewals and new business after a payment, and is otherwise
--- kept; cash adds payments and write-offs and is replaced by transfers; the amount due is kept after a bill,
+-- kept; cash is replaced by a transfer, adds a payment after a payment or while positive (else takes it),
+-- and adds a write-off unless it equals the running cash; the amount due is kept after a bill,
 -- a late bill, or a payment followed by new business; the previous amount due is taken from payments,
 -- reinstatements, transfers and rows after a late bill.  Bill forms: the first form and, if different, the
 -- last; a cancellation clears A6.  Due date: the last cancellation notice's, else the first known.  A merged
@@ -86,7 +87,10 @@ WITH RECURSIVE ok AS (
                      OR (r.trans_type = 'NEW' AND f.ptype = 'PAYMENT') THEN r.written_prem
                 ELSE f.prem END,
            CASE WHEN r.trans_type = 'TRANSFER' THEN r.cash_amt
-                WHEN r.trans_type IN ('PAYMENT', 'WRITE_OFF') THEN f.cash + r.cash_amt ELSE f.cash END,
+                WHEN r.trans_type = 'WRITE_OFF' THEN CASE WHEN f.cash <> r.cash_amt THEN f.cash + r.cash_amt ELSE f.cash END
+                WHEN r.trans_type = 'PAYMENT' THEN CASE WHEN f.ptype = 'PAYMENT' OR f.cash > 0 THEN f.cash + r.cash_amt
+                                                        ELSE r.cash_amt END
+                ELSE f.cash END,
            CASE WHEN f.ptype IN ('BILL', 'BILL_DUE') OR (r.trans_type = 'NEW' AND f.ptype = 'PAYMENT') THEN f.amt
                 ELSE r.amount_due END,
            CASE WHEN r.trans_type IN ('PAYMENT', 'REINSTATE', 'TRANSFER') OR f.ptype = 'BILL_DUE' THEN r.prev_amt_due
