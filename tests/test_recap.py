@@ -71,12 +71,19 @@ def _sequential_fold(rows):
     first = rows[0]
     st = {"term_start": first["term_start"], "trans_code": first["trans_code"],
           "written_prem": first["written_prem"], "cash_amt": first["cash_amt"],
-          "amount_due": first["amount_due"], "prev_amt_due": first["prev_amt_due"]}
+          "amount_due": first["amount_due"], "prev_amt_due": first["prev_amt_due"],
+          "bill_form1": first["bill_form"], "bill_form2": None}
     prev = first["trans_type"]
     for r in rows[1:]:
         typ = r["trans_type"]
-        if typ == "RENEWAL":
+        if typ == "RENEWAL" or (st["trans_code"] == "5" and r["term_start"] > st["term_start"]):
             st["term_start"] = r["term_start"]
+        form = r["bill_form"]
+        form1, form2 = st["bill_form1"], st["bill_form2"]
+        cancels = typ == "CANCELLATION"
+        st["bill_form1"] = None if (form1 == "A6" and cancels) else (form if form1 is None else form1)
+        st["bill_form2"] = None if (form2 == "A6" and cancels) else (
+            form if form1 is not None and form is not None and form != form1 else form2)
         code = st["trans_code"]
         if code in ("R", "6"):
             pass
@@ -104,12 +111,6 @@ def _sequential_fold(rows):
         if typ in ("PAYMENT", "REINSTATE", "TRANSFER") or prev == "BILL_DUE":
             st["prev_amt_due"] = r["prev_amt_due"]
         prev = typ
-    forms = [r["bill_form"] for r in rows if r["bill_form"] is not None]
-    cancelled = any(r["trans_type"] == "CANCELLATION" for r in rows)
-    form1 = forms[0] if forms else None
-    form2 = forms[-1] if forms and forms[-1] != forms[0] else None
-    st["bill_form1"] = None if cancelled and form1 == "A6" else form1
-    st["bill_form2"] = None if cancelled and form2 == "A6" else form2
     notices = [r for r in rows if r["bill_form"] == "A3"]
     dues = [r["due_date"] for r in rows if r["due_date"] is not None]
     st["due_date"] = notices[-1]["due_date"] if notices and notices[-1]["due_date"] is not None else (
@@ -155,3 +156,24 @@ def test_cash_reads_its_running_value(spark):
     # A transfer replaces whatever came before.
     assert _fold(spark, [(1, "PAYMENT", "0", "40"), (2, "TRANSFER", "0", "7"),
                          (3, "PAYMENT", "0", "3")])["cash_amt"] == Decimal("10")
+
+
+def test_cash_only_day_follows_a_later_term(spark):
+    later = dt.date(2025, 1, 1)
+    rows = [(1, "PAYMENT", "0", "10"), (2, "BILL", "0", "0")]
+    details = _details(spark, rows).withColumn(
+        "term_start", F.when(F.col("source_seq") == 2, F.lit(later)).otherwise(F.col("term_start")))
+    assert recap.fold_policy_days(details).first()["term_start"] == later
+
+
+def test_cancellation_clears_a_rescission_notice_already_there(spark):
+    rows = [(1, "REINSTATE", "0", "0"), (2, "CANCELLATION", "0", "0"), (3, "BILL", "0", "0")]
+    details = _details(spark, rows).withColumn(
+        "bill_form", F.when(F.col("source_seq") == 1, F.lit("A6")).when(F.col("source_seq") == 3, F.lit("A10")))
+    r = recap.fold_policy_days(details).first()
+    assert (r["bill_form1"], r["bill_form2"]) == ("A10", None)
+    rows = [(1, "BILL", "0", "0"), (2, "CANCELLATION", "0", "0"), (3, "REINSTATE", "0", "0")]
+    details = _details(spark, rows).withColumn(
+        "bill_form", F.when(F.col("source_seq") == 1, F.lit("A10")).when(F.col("source_seq") == 3, F.lit("A6")))
+    r = recap.fold_policy_days(details).first()
+    assert (r["bill_form1"], r["bill_form2"]) == ("A10", "A6")

@@ -12,9 +12,9 @@ Three steps, each a function from DataFrames to a DataFrame:
    among the rows a rule selects, or the sum since the last row that resets
    the value (a running count of resets names the segments).  Only the
    previous row's type needs a window; everything else is one aggregate on
-   the same partitioning, so these columns cost one shuffle.  Cash alone
-   depends on its own running value and is folded row by row in a stream
-   (:func:`exact_cash`).
+   the same partitioning, so these columns cost one shuffle.  Term, code,
+   cash and bill forms depend on their own running values and are folded row
+   by row in a stream (:func:`day_states`).
 3. :func:`merge_ledger` - merges tonight's fold into the ledger.
 
 :func:`propagate` then copies the newest ledger state onto the policies.
@@ -118,9 +118,6 @@ def recap_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 DAY_KEY = ["policy_number", "process_date"]
 ORDER = ["term_start", "source_seq", "addl_key"]
 
-# Ledger codes that, once a policy-day reaches them, outrank later transactions.
-STRONG_CODES = ("R", "6", "4")
-
 LEDGER_COLUMNS = ["policy_number", "process_date", "term_start", "trans_code", "written_prem", "cash_amt",
                   "amount_due", "prev_amt_due", "bill_form1", "bill_form2", "due_date", "returned_payment",
                   "next_act", "commission_amt", "transactions"]
@@ -130,10 +127,28 @@ def _ord() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-# Cash of a policy-day: the running value after its ordered rows.
-CASH_SCHEMA = "policy_number string, process_date date, cash_amt decimal(28,2)"
-# Rows per output batch of the cash fold.
-CASH_BATCH_ROWS = 10_000
+# State of a policy-day after its ordered rows, for the columns whose rules
+# read their own running values.
+STATE_SCHEMA = ("policy_number string, process_date date, term_start date, trans_code string, "
+                "cash_amt decimal(28,2), bill_form1 string, bill_form2 string")
+STATE_COLUMNS = ["term_start", "trans_code", "cash_amt", "bill_form1", "bill_form2"]
+# Rows per output batch of the streaming fold.
+STATE_BATCH_ROWS = 10_000
+# The ledger code of a cash-only day, whose term follows a later term.
+CASH_CODE = "5"
+RESCISSION_FORM = "A6"
+
+
+def _code_step(code, row_code):
+    """Transaction code precedence: R and 6 stick, 4 yields only to 6, 2 only
+    to 4, R and 6, and anything else gives way to the row's code."""
+    if code in ("R", "6"):
+        return code
+    if code == "4":
+        return "6" if row_code == "6" else "4"
+    if code == "2":
+        return row_code if row_code in ("4", "R", "6") else "2"
+    return row_code
 
 
 def _cash_step(cash, prev_type, trans_type, amount):
@@ -157,57 +172,95 @@ def _cash_step(cash, prev_type, trans_type, amount):
     return cash
 
 
-def _cash_fold(batches):
-    """Walk detail rows sorted by policy-day and order; emit each day's final cash.
-
-    The state is one running value, so a policy-day of any size streams
+class _DayState:
+    """The running state of one policy-day: seeded by its first row, then
+    advanced row by row, every rule reading the state as it was before the row."""
+
+    __slots__ = ("term", "code", "cash", "form1", "form2", "prev_type")
+
+    def __init__(self, trans_type, code, term, amount, form):
+        self.term, self.code, self.cash = term, code, amount
+        self.form1, self.form2, self.prev_type = form, None, trans_type
+
+    def step(self, trans_type, code, term, amount, form):
+        cancels = trans_type == "CANCELLATION"
+        # A renewal moves the term; so does a later term on a cash-only day.
+        if trans_type == "RENEWAL" or (self.code == CASH_CODE and term is not None
+                                       and self.term is not None and term > self.term):
+            new_term = term
+        else:
+            new_term = self.term
+        # The first form fills slot 1 and a different later one slot 2; a
+        # cancellation clears a rescission notice already in a slot.
+        if self.form1 == RESCISSION_FORM and cancels:
+            form1 = None
+        elif self.form1 is None and form is not None:
+            form1 = form
+        else:
+            form1 = self.form1
+        if self.form2 == RESCISSION_FORM and cancels:
+            form2 = None
+        elif self.form1 is not None and form is not None and form != self.form1:
+            form2 = form
+        else:
+            form2 = self.form2
+        self.cash = _cash_step(self.cash, self.prev_type, trans_type, amount)
+        self.code = _code_step(self.code, code)
+        self.term, self.form1, self.form2, self.prev_type = new_term, form1, form2, trans_type
+
+
+def _state_fold(batches):
+    """Walk detail rows sorted by policy-day and order; emit each day's final state.
+
+    The state is a handful of values, so a policy-day of any size streams
     through without being held in memory; a day may span batches.
     """
     import pandas as pd
 
-    key, cash, prev = None, None, None
-    out_pol, out_day, out_cash = [], [], []
+    def frame(rows):
+        return pd.DataFrame(rows, columns=["policy_number", "process_date", *STATE_COLUMNS])
+
+    key, state, out = None, None, []
     for pdf in batches:
-        pols = pdf["policy_number"].tolist()
-        days = pdf["process_date"].tolist()
-        types = pdf["trans_type"].tolist()
-        amounts = pdf["cash_amt"].tolist()
-        for pol, day, typ, amount in zip(pols, days, types, amounts):
+        columns = [pdf[c].tolist() for c in ("policy_number", "process_date", "trans_type", "trans_code",
+                                             "term_start", "cash_amt", "bill_form")]
+        for pol, day, typ, code, term, amount, form in zip(*columns):
             if (pol, day) != key:
                 if key is not None:
-                    out_pol.append(key[0]), out_day.append(key[1]), out_cash.append(cash)
-                key, cash, prev = (pol, day), amount, typ
-                continue
-            cash = _cash_step(cash, prev, typ, amount)
-            prev = typ
-        if len(out_pol) >= CASH_BATCH_ROWS:
-            yield pd.DataFrame({"policy_number": out_pol, "process_date": out_day, "cash_amt": out_cash})
-            out_pol, out_day, out_cash = [], [], []
+                    out.append((*key, state.term, state.code, state.cash, state.form1, state.form2))
+                key, state = (pol, day), _DayState(typ, code, term, amount, form)
+            else:
+                state.step(typ, code, term, amount, form)
+        if len(out) >= STATE_BATCH_ROWS:
+            yield frame(out)
+            out = []
     if key is not None:
-        out_pol.append(key[0]), out_day.append(key[1]), out_cash.append(cash)
-    yield pd.DataFrame({"policy_number": out_pol, "process_date": out_day, "cash_amt": out_cash})
+        out.append((*key, state.term, state.code, state.cash, state.form1, state.form2))
+    yield frame(out)
 
 
-def exact_cash(details: DataFrame) -> DataFrame:
-    """Each policy-day's cash, folded row by row in transaction order.
+def day_states(details: DataFrame) -> DataFrame:
+    """Term, code, cash and bill forms of each policy-day, folded row by row.
 
-    The cash rules read the running value itself (a payment replaces a cash
-    that is not positive; a write-off equal to it is ignored), so no window
-    expression states them.  Rows are hash-partitioned by policy-day, sorted,
-    and walked by a small streaming fold with constant state per day; only
-    four narrow columns cross into Python.
+    These rules read their own running values (a payment replaces a cash that
+    is not positive; a cash-only day follows a later term; a cancellation
+    clears a rescission notice only once it is there), so no window
+    expression states them.  Rows are hash-partitioned by policy-day, sorted
+    in transaction order and walked by a small streaming fold with constant
+    state per day; only seven narrow columns cross into Python.
     """
-    rows = (details.select(*DAY_KEY, *ORDER, "trans_type", "cash_amt")
+    rows = (details.select(*DAY_KEY, *ORDER, "trans_type", "trans_code", "cash_amt", "bill_form")
             .repartition(*DAY_KEY).sortWithinPartitions(*DAY_KEY, *ORDER)
-            .select(*DAY_KEY, "trans_type", "cash_amt"))
-    return rows.mapInPandas(_cash_fold, CASH_SCHEMA)
+            .select(*DAY_KEY, "trans_type", "trans_code", "term_start", "cash_amt", "bill_form"))
+    return rows.mapInPandas(_state_fold, STATE_SCHEMA)
 
 
 def fold_policy_days(details: DataFrame) -> DataFrame:
     """One ledger row per policy and process date from the day's ordered transactions.
 
-    Every column but cash is a window or aggregate expression over the day's
-    ordered rows (one shuffle); cash comes from :func:`exact_cash`.
+    Premium, amounts, due date, flags and counts are window and aggregate
+    expressions over the day's ordered rows (one shuffle); term, code, cash
+    and bill forms come from :func:`day_states`.
     """
     w = Window.partitionBy(*DAY_KEY).orderBy(*ORDER)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -233,46 +286,19 @@ def fold_policy_days(details: DataFrame) -> DataFrame:
     prev_due_taken = s | F.col("trans_type").isin("PAYMENT", "REINSTATE", "TRANSFER") \
         | F.coalesce(p == "BILL_DUE", F.lit(False))
     agg = d.groupBy(*DAY_KEY).agg(
-        F.min_by("term_start", o).alias("_seed_term"),
-        F.max_by(F.when(_t("RENEWAL"), F.col("term_start")), F.when(_t("RENEWAL"), o)).alias("_renew_term"),
-        F.min_by(F.col("trans_code"), F.when(F.col("trans_code").isin(*STRONG_CODES), o)).alias("_first_strong"),
-        F.max(F.col("trans_code") == "6").alias("_has_cancel"),
-        F.max(F.col("trans_code") == "2").alias("_has_change"),
-        F.max_by("trans_code", o).alias("_last_code"),
         F.sum(F.when(F.col("_p_seg") == F.col("_p_last"), F.col("_p_add"))).alias("written_prem"),
         F.max_by(F.col("amount_due"), F.when(amount_taken, o)).alias("amount_due"),
         F.max_by(F.col("prev_amt_due"), F.when(prev_due_taken, o)).alias("prev_amt_due"),
-        F.min_by(F.col("bill_form"), F.when(F.col("bill_form").isNotNull(), o)).alias("_form_first"),
-        F.max_by(F.col("bill_form"), F.when(F.col("bill_form").isNotNull(), o)).alias("_form_last"),
-        F.max(_t("CANCELLATION")).alias("_cancelled"),
         F.max_by(F.col("due_date"), F.when(F.col("bill_form") == "A3", o)).alias("_notice_due"),
         F.min_by(F.col("due_date"), F.when(F.col("due_date").isNotNull(), o)).alias("_first_due"),
         F.max(F.col("returned_payment")).alias("returned_payment"),
         F.max_by("next_act", o).alias("next_act"),
         F.sum("commission_amt").alias("commission_amt"),
         F.count(F.lit(1)).alias("transactions"))
-    # Transaction code precedence, read row by row: renewal (R) and
-    # cancellation (6) stick once reached, new business (4) yields only to a
-    # cancellation, a change (2) yields only to those three, and bills and
-    # payments give way to whatever follows.  So the first of R, 6 and 4
-    # decides (4 turning into 6 if a cancellation follows); without one, a
-    # change wins over the last code.
-    strong = F.col("_first_strong")
-    code = (F.when(strong == "4", F.when(F.col("_has_cancel"), F.lit("6")).otherwise(F.lit("4")))
-            .when(strong.isNotNull(), strong)
-            .when(F.col("_has_change"), F.lit("2"))
-            .otherwise(F.col("_last_code")))
-
-    def clear_a6(form: Column) -> Column:
-        return F.when(F.col("_cancelled") & (form == "A6"), F.lit(None)).otherwise(form)
-
-    form2 = F.when(F.col("_form_last") != F.col("_form_first"), F.col("_form_last"))
-    agg = agg.join(exact_cash(details), DAY_KEY, "left")
+    agg = agg.join(day_states(details), DAY_KEY, "left")
     return agg.select(
-        "policy_number", "process_date",
-        F.coalesce(F.col("_renew_term"), F.col("_seed_term")).alias("term_start"),
-        code.alias("trans_code"), "written_prem", "cash_amt", "amount_due", "prev_amt_due",
-        clear_a6(F.col("_form_first")).alias("bill_form1"), clear_a6(form2).alias("bill_form2"),
+        "policy_number", "process_date", "term_start", "trans_code", "written_prem", "cash_amt", "amount_due",
+        "prev_amt_due", "bill_form1", "bill_form2",
         F.coalesce(F.col("_notice_due"), F.col("_first_due")).alias("due_date"),
         "returned_payment", "next_act", "commission_amt", "transactions")
 

@@ -1,18 +1,18 @@
--- The recap ledger after the newest night: ledger detail rows (see recap_detail) are folded per policy and
--- process date, separately for rows delivered before the newest successful batch date and on or after it,
--- and the night's fold is merged into the earlier one on (policy, process date, term start).  The fold walks
--- each policy-day's rows in (term start, source_seq, additional key) order, each rule reading the state left by
--- the previous row: the term changes on a renewal; the code keeps R or 6, keeps 4 unless a 6 follows, keeps 2
--- unless a 4, R or 6 follows, and otherwise takes the row's code; premium adds for new business after an
--- endorsement, an endorsement after an endorsement and a cancellation after new business, is replaced by
--- cancellations, reinstatements, endorsements, renewals and new business after a payment, and is otherwise
--- kept; cash is replaced by a transfer, adds a payment after a payment or while positive (else takes it),
--- and adds a write-off unless it equals the running cash; the amount due is kept after a bill,
--- a late bill, or a payment followed by new business; the previous amount due is taken from payments,
--- reinstatements, transfers and rows after a late bill.  Bill forms: the first form and, if different, the
--- last; a cancellation clears A6.  Due date: the last cancellation notice's, else the first known.  A merged
--- row keeps its code, forms and due date and pending activity 60 or 62, adds premium, cash, commission and
--- counts, and takes the night's amounts (origin U); others are I (night only) or K (earlier only).
+-- The recap ledger after the newest night: ledger detail rows (see recap_detail) are folded per policy and process
+-- date, separately for rows delivered before the newest successful batch date and on or after it, and the night's
+-- fold is merged into the earlier one on (policy, process date, term start).  The fold walks each policy-day's rows
+-- in (term start, source_seq, additional key) order, each rule reading the state left by the previous row: the term
+-- changes on a renewal, or to a later term while the day is cash only (code 5); the code keeps R or 6, keeps 4
+-- unless a 6 follows, keeps 2 unless a 4, R or 6 follows, and otherwise takes the row's code; premium adds for new
+-- business after an endorsement, an endorsement after an endorsement and a cancellation after new business, is
+-- replaced by cancellations, reinstatements, endorsements, renewals and new business after a payment, and is
+-- otherwise kept; cash is replaced by a transfer, adds a payment after a payment or while positive (else takes it),
+-- and adds a write-off unless it equals the running cash; the amount due is kept after a bill, a late bill, or a
+-- payment followed by new business; the previous amount due is taken from payments, reinstatements, transfers and
+-- rows after a late bill.  Bill forms: the first form fills slot 1 and a later different one slot 2; a cancellation
+-- clears an A6 already in a slot.  Due date: the last cancellation notice's, else the first known.  A merged row
+-- keeps its code, forms and due date and pending activity 60 or 62, adds premium, cash, commission and counts, and
+-- takes the night's amounts (origin U); others are I (night only) or K (earlier only).
 WITH RECURSIVE ok AS (
     SELECT DISTINCT batch_no FROM batch_headers WHERE success_failure = 'S'
 ), ranked AS (
@@ -69,14 +69,15 @@ WITH RECURSIVE ok AS (
 ), fold AS (
     SELECT policy_number, process_date, tonight, rn, term_start AS term, trans_code AS code, written_prem AS prem,
            cash_amt AS cash, amount_due AS amt, prev_amt_due AS prev_due, trans_type AS ptype,
-           bill_form AS form1, bill_form AS last_form, bill_form = 'A3' AS notice_seen,
+           bill_form AS form1, NULL::VARCHAR AS form2, bill_form = 'A3' AS notice_seen,
            CASE WHEN bill_form = 'A3' THEN due_date END AS notice_due, due_date AS first_due,
            trans_type = 'CANCELLATION' AS cancelled, returned_payment AS returned, next_act,
            commission_amt AS commission, 1 AS n
     FROM seq WHERE rn = 1
     UNION ALL
     SELECT f.policy_number, f.process_date, f.tonight, r.rn,
-           CASE WHEN r.trans_type = 'RENEWAL' THEN r.term_start ELSE f.term END,
+           CASE WHEN r.trans_type = 'RENEWAL' OR (f.code = '5' AND r.term_start > f.term) THEN r.term_start
+                ELSE f.term END,
            CASE WHEN f.code IN ('R', '6') THEN f.code
                 WHEN f.code = '4' THEN CASE WHEN r.trans_code = '6' THEN '6' ELSE '4' END
                 WHEN f.code = '2' THEN CASE WHEN r.trans_code IN ('4', 'R', '6') THEN r.trans_code ELSE '2' END
@@ -96,7 +97,11 @@ WITH RECURSIVE ok AS (
            CASE WHEN r.trans_type IN ('PAYMENT', 'REINSTATE', 'TRANSFER') OR f.ptype = 'BILL_DUE' THEN r.prev_amt_due
                 ELSE f.prev_due END,
            r.trans_type,
-           coalesce(f.form1, r.bill_form), coalesce(r.bill_form, f.last_form),
+           CASE WHEN f.form1 = 'A6' AND r.trans_type = 'CANCELLATION' THEN NULL
+                ELSE coalesce(f.form1, r.bill_form) END,
+           CASE WHEN f.form2 = 'A6' AND r.trans_type = 'CANCELLATION' THEN NULL
+                WHEN f.form1 IS NOT NULL AND r.bill_form IS NOT NULL AND r.bill_form <> f.form1 THEN r.bill_form
+                ELSE f.form2 END,
            f.notice_seen OR coalesce(r.bill_form = 'A3', false),
            CASE WHEN r.bill_form = 'A3' THEN r.due_date ELSE f.notice_due END,
            coalesce(f.first_due, r.due_date),
@@ -107,8 +112,7 @@ WITH RECURSIVE ok AS (
 ), folded AS (
     SELECT policy_number, process_date, tonight, term AS term_start, code AS trans_code, prem AS written_prem,
            cash AS cash_amt, amt AS amount_due, prev_due AS prev_amt_due,
-           CASE WHEN cancelled AND form1 = 'A6' THEN NULL ELSE form1 END AS bill_form1,
-           CASE WHEN last_form <> form1 AND NOT (cancelled AND last_form = 'A6') THEN last_form END AS bill_form2,
+           form1 AS bill_form1, form2 AS bill_form2,
            CASE WHEN notice_seen AND notice_due IS NOT NULL THEN notice_due ELSE first_due END AS due_date,
            returned AS returned_payment, next_act, commission AS commission_amt, n AS transactions
     FROM (SELECT *, max(rn) OVER (PARTITION BY policy_number, process_date, tonight) AS last_rn FROM fold)
