@@ -43,6 +43,8 @@ TRANS_CODES = {
 # 60 and 62 pending.
 KNOWN_ACTIVITIES = ("11", "12", "14", "16", "18", "50", "52", "EP", "CL", "60", "62")
 DEFAULT_ACTIVITY = "50"
+# The feed's activity code for an invoice (instalment notice).
+INVOICE_ACTIVITY = "16"
 LAPSED = "L"
 
 
@@ -67,6 +69,7 @@ def next_activity() -> Column:
         (_t("PAYMENT") & (pay == "E") & (due == 0) & (cash > 0), "50"),
         (_t("PAYMENT") & (pay == "F") & (due > 0) & (cash < due), "52"),
         (_t("PAYMENT") & (pay == "F") & (due == 0) & (cash > 0), "50"),
+        (_t("PAYMENT") & (F.col("act_code") == INVOICE_ACTIVITY), INVOICE_ACTIVITY),
         (_t("PAYMENT") & (pay == "T") & (due == 0) & (cash > 0), "50"),
         (_t("PAYMENT") & (due < 0), "11"),
         (_t("PAYMENT") & (pay == "4") & (due > 0) & (cash < due), "12"),

@@ -44,6 +44,7 @@ WITH RECURSIVE ok AS (
                WHEN trans_type = 'PAYMENT' AND pay_option = 'E' AND amount_due = 0 AND cash_amt > 0 THEN '50'
                WHEN trans_type = 'PAYMENT' AND pay_option = 'F' AND amount_due > 0 AND cash_amt < amount_due THEN '52'
                WHEN trans_type = 'PAYMENT' AND pay_option = 'F' AND amount_due = 0 AND cash_amt > 0 THEN '50'
+               WHEN trans_type = 'PAYMENT' AND act_code = '16' THEN '16'
                WHEN trans_type = 'PAYMENT' AND pay_option = 'T' AND amount_due = 0 AND cash_amt > 0 THEN '50'
                WHEN trans_type = 'PAYMENT' AND amount_due < 0 THEN '11'
                WHEN trans_type = 'PAYMENT' AND pay_option = '4' AND amount_due > 0 AND cash_amt < amount_due THEN '12'
