@@ -1,9 +1,13 @@
 """The policy outbox: an encoded fixed-width record for every policy version row.
 
-The version feed is read as a stream of files; each row is joined to the
-static table of first insured names (one row per policy and run date) and
-encoded in the landed-file layout.  The file sink's commit log gives
-exactly-once output across restarts.
+The version feed is read as a stream of files.  Each micro-batch is joined to
+the first insured names of its own run dates only: the run-date filter
+reaches the Parquet scan of the parties, so a trigger reads the parties of
+the days it carries rather than re-reading and re-aggregating the whole
+table, as a plain stream-static join would on every trigger.  Each
+micro-batch overwrites its own folder (``batch=<id>``) under the outbox, so a
+batch replayed after a failure replaces its output instead of repeating it,
+and the query's checkpoint resumes a restarted stream where it stopped.
 """
 
 from __future__ import annotations
@@ -31,10 +35,17 @@ def start_outbox_stream(spark: SparkSession, versions_path: str, parties_path: s
                         checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream appending an encoded record per version row to the outbox."""
     schema = spark.read.parquet(versions_path).schema
-    names = insured_names(spark.read.parquet(parties_path))
-    out = outbox_records(file_stream(spark, versions_path, schema, files_per_trigger), names)
-    writer = (out.writeStream.format("parquet").option("path", outbox_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    parties = spark.read.parquet(parties_path)
+    base = outbox_path.rstrip("/")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # The run dates of one micro-batch: a handful of days, however many rows.
+        days = [r[0] for r in batch.select("run_date").distinct().collect()]
+        names = insured_names(parties.where(F.col("run_date").isin(days)))
+        outbox_records(batch, names).write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+
+    writer = (file_stream(spark, versions_path, schema, files_per_trigger)
+              .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
