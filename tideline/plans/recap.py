@@ -348,13 +348,14 @@ def rows_by_batch_date(accepted: DataFrame, headers: DataFrame) -> DataFrame:
     return accepted.join(dates, "batch_no", "left")
 
 
-def nightly_ledger(billing: DataFrame, headers: DataFrame, night: dt.date | None = None) -> DataFrame:
-    """The ledger after the night's batches are folded and merged.
+def ledger_from_accepted(accepted: DataFrame, headers: DataFrame, night: dt.date | None = None) -> DataFrame:
+    """The ledger after the night's batches are folded and merged, from accepted rows.
 
-    Rows delivered before ``night`` (default: the newest batch date) form the
-    existing ledger; the night's rows are folded and merged into it.
+    Rows delivered before ``night`` (default: the newest successful batch
+    date) form the existing ledger; the night's rows are folded and merged
+    into it.  ``accepted`` may be the staged table of a nightly run.
     """
-    acc = rows_by_batch_date(accepted_billing(billing, headers), headers)
+    acc = rows_by_batch_date(accepted, headers)
     if night is None:
         night = scalar(headers.where(F.col("success_failure") == "S").agg(F.max("batch_date").alias("d")), "d")
     details = recap_details(acc, carry=("batch_date",))
@@ -363,6 +364,11 @@ def nightly_ledger(billing: DataFrame, headers: DataFrame, night: dt.date | None
     return merge_ledger(earlier, tonight)
 
 
+def nightly_ledger(billing: DataFrame, headers: DataFrame, night: dt.date | None = None) -> DataFrame:
+    """The ledger after the night's batches, from the raw billing feed."""
+    return ledger_from_accepted(accepted_billing(billing, headers), headers, night)
+
+
 def recap_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold each policy-day's billing transactions and merge the newest night into the ledger."""
     t = Tables(spark, tables_dir)
