@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tideline.operators.history import (detect_snapshot_changes, scd2_build, scd2_close_retired,
                                         scd2_insert)
 from tideline.operators.latest import latest_row, scalar
+from tideline.session import materialize
 from tideline.sources.tables import Tables
 
 TRACKED = ["name", "street", "city", "state", "zip", "phone", "status"]
@@ -109,7 +110,7 @@ def nightly_dimension(agency_feed: DataFrame) -> DataFrame:
     # Yesterday's dimension is a stored table in a nightly run; materialize it
     # once in the shared checkpoint folder rather than rebuilding it for the
     # key high-water mark, the current rows and the union below.
-    yesterday = build_dimension(before).checkpoint(eager=True)
+    yesterday = materialize(build_dimension(before))
     return close_retired(insert_snapshot(yesterday, tonight))
 
 

@@ -15,6 +15,7 @@ from tideline.operators.relational import decision_table, recode_values
 from tideline.operators.sequence import assign_sequence
 from tideline.plans.billing import INVOICE_FORM, accepted_billing, newest_invoice
 from tideline.plans.parties import addressees
+from tideline.session import materialize
 from tideline.sources.tables import Tables
 
 HOME_LINE = "24"
@@ -308,7 +309,7 @@ def conversion_tables(accepted: DataFrame, policy_versions: DataFrame, parties:
     # All six tables derive from these rows: write them once to the shared
     # checkpoint folder, so the plan below does not rebuild them per table and
     # the new account numbers stay fixed if a task is retried.
-    pol = pol.checkpoint(eager=True)
+    pol = materialize(pol)
     to = addressees(policy_versions, parties)
     account = pol.groupBy("account_number").agg(F.min("policy_number").alias("lead_policy"),
                                                 F.count(F.lit(1)).alias("policies"))

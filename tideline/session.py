@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for timestamps without zone, adaptive
 # execution to size shuffles and split skewed joins at run time.
@@ -83,6 +83,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Cuts the lineage: every later use reads the same rows, so numbers or
+    samples drawn while computing ``df`` cannot differ between two uses or
+    after a retried task.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
