@@ -324,10 +324,12 @@ def conversion_tables(accepted: DataFrame, policy_versions: DataFrame, parties:
     w = Window.partitionBy("policy_number").orderBy("name_type", "name_seq", "name")
     party = party_src.select("policy_number", "name_type", "name_seq", "name",
                              F.row_number().over(w).alias("party_no"))
+    # An unlinked policy's account takes its first insured by party number.
     insured = party.where(F.col("name_type") == "NI").join(
         link.where("unlinked").select("policy_number", "account_number"), "policy_number") \
-        .select("account_number", "name").dropDuplicates(["account_number"])
-    account = account.join(insured.withColumnRenamed("name", "insured_party"), "account_number", "left")
+        .groupBy("account_number").agg(F.min(F.struct("policy_number", "party_no", "name"))["name"]
+                                       .alias("insured_party"))
+    account = account.join(insured, "account_number", "left")
     return {"account": account, "address": address, "bank_instrument": bank, "policy": policy,
             "link": link, "party": party}
 
