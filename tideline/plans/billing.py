@@ -45,7 +45,10 @@ def accepted_billing(billing: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per ``source_seq`` from its lowest successful batch.
 
     Rows only in failed, unknown or header-less batches are dropped; copies
-    inside a batch count once; trailing spaces leave the policy number.
+    inside a batch count once; trailing spaces leave the policy number.  The
+    pick is a partial aggregate rather than a window: even if one
+    transaction's copies made up a large share of the feed, they shrink to one
+    row per map task before the shuffle.
     """
     rows = billing.join(successful_batches(headers), "batch_no", "left_semi")
     rest = [c for c in BILLING_COLUMNS if c not in ("source_seq", "batch_no")]
