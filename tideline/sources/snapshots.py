@@ -2,7 +2,7 @@
 
 A refresh writes the full result to a new version folder ``<base>/v=<n>``;
 readers follow the pointer file ``<base>/_CURRENT``, which is replaced by a
-rename only after the new version is committed.  A reader therefore sees the
+single overwriting rename only after the new version is committed.  A reader therefore sees the
 previous snapshot or the new one, never a mix, and a failed refresh leaves
 the pointer untouched.
 """
@@ -38,6 +38,13 @@ def current_version(spark: SparkSession, base: str) -> int | None:
 
 
 def _switch(spark: SparkSession, base: str, version: int) -> None:
+    """Point readers at ``version``: write the pointer aside, then rename it over the old one.
+
+    The rename replaces the old pointer in one step (Hadoop ``FileContext``
+    rename with overwrite), so a reader finds either the old version or the
+    new one, never no pointer.
+    """
+    jvm = spark.sparkContext._jvm
     fs, tmp = _fs(spark, f"{base.rstrip('/')}/_CURRENT.{version}.tmp")
     out = fs.create(tmp, True)
     try:
@@ -45,10 +52,11 @@ def _switch(spark: SparkSession, base: str, version: int) -> None:
     finally:
         out.close()
     _, target = _fs(spark, f"{base.rstrip('/')}/{POINTER}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise IOError(f"could not publish version {version} under {base}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, target, overwrite)
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
