@@ -12,7 +12,7 @@ from tideline.operators.asof import asof_join
 from tideline.operators.history import register_keys as register_new_keys
 from tideline.operators.latest import current_policies, latest_row
 from tideline.plans.policy import DEFAULT_AS_OF
-from tideline.session import checkpoint_root
+from tideline.session import materialize
 from tideline.sources.tables import Tables
 
 
@@ -146,10 +146,9 @@ def append_keys(spark: SparkSession, tables_dir: str, registry_path: str) -> int
         registry = spark.read.parquet(registry_path)
     except Exception:
         registry = None
-    checkpoint_root(spark)
     # The new keys are computed from the registry itself, so they are
     # materialized in the shared checkpoint folder before appending to it.
-    new = register_keys(claim_triples(t.claims, t.policy_versions), registry).checkpoint(eager=True)
+    new = materialize(register_keys(claim_triples(t.claims, t.policy_versions), registry))
     rows = new.count()
     new.write.mode("append").parquet(registry_path)
     return rows
