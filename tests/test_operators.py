@@ -232,3 +232,38 @@ def test_repair_current_matches_brute_force(spark):
             want.append((k, len({r[2] for r in cur}), min(r[2] for r in cur),
                          max(r[1] for r in cur) - dt.timedelta(days=1)))
     assert got == sorted(want, key=repr)
+
+
+def test_latest_batch_and_milestones(spark):
+    df = spark.createDataFrame([("a", 1, "S"), ("b", 2, "F"), ("c", 2, "S"), ("d", 3, "F")], "k string, run int, ok string")
+    assert rows(R.latest_batch(df, "run")) == [("d", 3, "F")]
+    assert rows(R.latest_batch(df, "run", F.col("ok") == "S")) == sorted([("b", 2, "F"), ("c", 2, "S")], key=repr)
+    ev = spark.createDataFrame([("p", 3, "A"), ("p", 1, "Q"), ("p", 2, "A"), ("q", 5, "Q")], "k string, t int, s string")
+    got = rows(R.event_milestones(ev, "k", "t", {"first_active": F.col("s") == "A"}))
+    assert got == sorted([("p", 1, 2), ("q", 5, None)], key=repr)
+
+
+def test_lag_intervals_and_numbering_stay_within_keys(spark):
+    ev = spark.createDataFrame([("p", 1, "Q"), ("p", 4, "A"), ("q", 2, "Q")], "k string, t int, s string")
+    got = rows(R.lag_intervals(ev, "k", "t", carry=["s"]), ["k", "t", "prev_t", "prev_s"])
+    assert got == sorted([("p", 1, None, None), ("p", 4, 1, "Q"), ("q", 2, None, None)], key=repr)
+    got = rows(R.number_within_group(ev, ["k"], ["t"]), ["k", "t", "row_no"])
+    assert got == sorted([("p", 1, 1), ("p", 4, 2), ("q", 2, 1)], key=repr)
+
+
+def test_detect_changes_against_current_rows(spark):
+    cur = spark.createDataFrame([("x", "A", None), ("y", "B", "n")], "k string, a string, b string")
+    inc = spark.createDataFrame([("x", "A", None), ("y", "B", "m"), ("z", "C", None)], "k string, a string, b string")
+    got = rows(H.detect_changes(inc, cur, ["k"], ["a", "b"]), ["k", "action"])
+    assert got == [("x", "U"), ("y", "I"), ("z", "I")]
+    # Untracked columns do not count as a change.
+    got = rows(H.detect_changes(inc, cur, ["k"], ["a"]), ["k", "action"])
+    assert got == [("x", "U"), ("y", "U"), ("z", "I")]
+
+
+def test_grouped_count_reconciliation(spark):
+    from tideline.operators.quality import reconcile_grouped_counts
+    landed = spark.createDataFrame([(1,), (1,), (2,)], "d int")
+    loaded = spark.createDataFrame([(1,), (1,), (3,)], "d int")
+    got = rows(reconcile_grouped_counts(landed, loaded, ["d"]))
+    assert got == [(1, 2, 2, 0, True), (2, 1, 0, -1, False), (3, 0, 1, 1, False)]
