@@ -21,10 +21,8 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     s = build_session("local[4]", "tideline-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("ckpt")))
     checkpoint_root(s)
     yield s
 

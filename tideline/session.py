@@ -2,8 +2,8 @@
 
 Jobs never assume a machine-local folder: anything written to cut lineage or
 to stage state goes under the folder named by ``spark.checkpoint.dir``, which a
-cluster points at shared storage.  Only when that setting is absent (a local
-run or a test) do we pick one ourselves.
+cluster points at shared storage.  Only a local session without that setting
+gets a folder of our own choice.
 """
 
 from __future__ import annotations
@@ -70,16 +70,18 @@ def build_session(master: str | None = None, app_name: str = "tideline",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset (local
-    runs and tests) a fresh folder is created and registered, so later calls
-    and ``DataFrame.checkpoint`` use the same place.
+    This is the folder that ``spark.checkpoint.dir`` names.  Only a session with
+    a local master may leave it unset and gets a fresh temporary folder; on a
+    cluster the executors could not see such a folder, so the call fails.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tideline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = context.getCheckpointDir() or tempfile.mkdtemp(prefix="tideline-ckpt-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
