@@ -8,6 +8,7 @@ documents; the last returns packed token sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.llm.arrow import read_table, tokenizer_file
 from tideline.llm.decontamination import without_contaminated
@@ -29,8 +30,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has."""
-    return repeats_removed(docs)
+    """Cut passages that an earlier document has; ``n_chars`` follows the text."""
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return repeats_removed(docs).withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
