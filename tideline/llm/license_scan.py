@@ -92,6 +92,7 @@ def license_passages(docs: DataFrame, templates: DataFrame, containment: float =
     def shingled(rows: DataFrame, *keep: str) -> DataFrame:
         return rows.select(*keep, shingle_hashes(F.col("text")).alias("shingles"))
 
+    docs = docs.select("doc_id", "text")
     known = shingled(templates, "license").withColumn("template", F.array_distinct("shingles"))
     bands = windows_of(known, "license").select("min_hash", "license", F.col("place").alias("template_place"))
     # Spark broadcasts the templates as long as they are small, and shuffles by MinHash beyond that.

@@ -23,7 +23,7 @@ from tideline.llm.decontamination import normal_words
 
 FEATURES = 1 << 18
 #: The chain is fitted on so many labelled documents at most.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 16_000
 
 
 def word_features(text: bytes) -> np.ndarray:
@@ -46,32 +46,62 @@ def _sigmoid(z):
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def telling_words(rows: np.ndarray, columns: np.ndarray, truth: np.ndarray, share: float, evidence: float):
+    """The features that depend on the label, and the log-odds that each one adds.
+
+    A feature counts if its rows hold more or fewer positives than chance would
+    give, by ``evidence`` standard deviations.  The others only let a model learn
+    its rows by heart.
+    """
+    n = np.bincount(columns, minlength=FEATURES)
+    positive = np.bincount(columns, truth[rows], FEATURES)
+    spread = np.sqrt(n * share * (1 - share))
+    telling = np.flatnonzero((n > 0) & (np.abs(positive - n * share) >= evidence * spread))
+    n, positive, prior = n[telling], positive[telling], 10  # as if ten average rows had each feature as well
+    return telling, (np.log((positive + prior * share) / share)
+                     - np.log((n - positive + prior * (1 - share)) / (1 - share)))
+
+
 def fit(rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray, truth: np.ndarray,
-        steps: int = 80, decay: float = 1e-4) -> LinearModel:
-    """Logistic regression by full adaptive gradient steps.
+        steps: int = 200, decay: float = 1e-5, evidence: float = 6) -> LinearModel:
+    """Logistic regression by accelerated gradient steps.
 
     ``rows`` and ``columns`` list the words of each row; ``earlier`` has a
-    column per earlier category.
+    column per earlier category.  Words enter with the log-odds they add alone, so
+    that the telling ones are learnt first, and centred, so that steps can be long.
     """
-    n, used = len(truth), np.unique(columns)
-    place = np.searchsorted(used, columns)
-    w, e = np.zeros(len(used)), np.zeros(earlier.shape[1])
     share = np.clip(truth.mean(), 1e-3, 1 - 1e-3)
-    b = float(np.log(share / (1 - share)))
-    seen_w, seen_e, seen_b = np.full(len(used), 1e-12), np.full(len(e), 1e-12), 1e-12
-    for _ in range(steps):
-        error = _sigmoid(np.bincount(rows, w[place], n) + earlier @ e + b) - truth
-        grad_w = np.bincount(place, error[rows], len(used)) / n + decay * w
-        grad_e, grad_b = earlier.T @ error / n + decay * e, error.mean()
-        seen_w += grad_w ** 2
-        seen_e += grad_e ** 2
-        seen_b += grad_b ** 2
-        w -= 0.3 * grad_w / np.sqrt(seen_w)
-        e -= 0.3 * grad_e / np.sqrt(seen_e)
-        b -= 0.3 * grad_b / np.sqrt(seen_b)
+    telling, odds = telling_words(rows, columns, truth, share, evidence)
+    kept = np.isin(columns, telling)
+    rows, place, n, k = rows[kept], np.searchsorted(telling, columns[kept]), len(truth), len(telling)
+    mean = odds * np.bincount(place, minlength=k) / n
+    earlier_mean = earlier.mean(axis=0)
+    centred = earlier - earlier_mean
+
+    def forward(w):
+        return np.bincount(rows, (odds * w)[place], n) - mean @ w
+
+    def backward(error):
+        return odds * np.bincount(place, error[rows], k) / n - mean * error.mean()
+
+    direction, curvature = np.ones(k), 0.0
+    for _ in range(10):  # power iteration for the largest curvature
+        direction = backward(forward(direction))
+        curvature = np.linalg.norm(direction)
+        direction /= max(curvature, 1e-12)
+    rate = 4 / (1.3 * curvature + (centred ** 2).sum() / n + 1)
+
+    w = np.concatenate([np.zeros(k + earlier.shape[1]), [np.log(share / (1 - share))]])
+    ahead = w
+    for step in range(steps):
+        error = _sigmoid(forward(ahead[:k]) + centred @ ahead[k:-1] + ahead[-1]) - truth
+        gradient = np.concatenate([backward(error), centred.T @ error / n, [error.mean()]])
+        gradient[:-1] += decay * ahead[:-1]
+        new = ahead - rate * gradient
+        ahead, w = new + step / (step + 3) * (new - w), new
     weights = np.zeros(FEATURES, np.float32)
-    weights[used] = w
-    return LinearModel(weights, e, b)
+    weights[telling] = odds * w[:k]
+    return LinearModel(weights, w[k:-1], float(w[-1] - mean @ w[:k] - earlier_mean @ w[k:-1]))
 
 
 def fit_chain(texts: Sequence[np.ndarray], truths: np.ndarray, folds: int = 3) -> list[LinearModel]:
