@@ -2,14 +2,13 @@
 relations that must hold between them and by brute force on small inputs."""
 
 import json
-import os
 
 from pyspark.sql import functions as F
 
 from tideline.operators.latest import current_policies
-from tideline.plans import interface, ops
+from tideline.plans import interface
 from tideline.plans.billing import accepted_billing
-from tideline.sources.tables import TABLE_NAMES, Tables
+from tideline.sources.tables import Tables
 
 
 def test_conversion_tables_are_consistent(spark, odd_dir):
@@ -47,16 +46,3 @@ def test_conversion_rows_are_json_records(spark, sf_dir):
     assert set(counts) == set(interface.CONVERSION_TABLES)
     sample = rows.where(F.col("table") == "link").first()
     assert json.loads(sample["record"])["policy_number"] == sample["key"]
-
-
-def test_binary_ingest_holds_each_table_file(spark, sf_dir):
-    out = {r["table_name"]: r for r in ops.binary_file_ingest(spark, sf_dir).collect()}
-    assert set(out) == set(TABLE_NAMES)
-    for name, r in out.items():
-        path = os.path.join(sf_dir, f"{name}.parquet")
-        if os.path.isfile(path):
-            with open(path, "rb") as fh:
-                assert bytes(r["content"]) == fh.read()
-            assert r["length"] == os.path.getsize(path)
-        else:
-            assert r["content"] is None

@@ -12,6 +12,13 @@ def blank_to_null(text: Column) -> Column:
     return F.when(t != "", t)
 
 
+def zero_padded(number: Column, digits: int) -> Column:
+    """A number with leading zeros; one of more digits fails the job instead of being cut."""
+    text = number.cast("string")
+    return F.when(F.length(text) > digits, F.raise_error(F.concat(F.lit(f"more than {digits} digits: "), text))) \
+        .otherwise(F.lpad(text, digits, "0"))
+
+
 def squeeze_upper(text: Column) -> Column:
     """Trim white space, reduce inner runs to one space and upper-case (accents kept)."""
     return F.upper(F.trim(F.regexp_replace(text, r"\s+", " ")))

@@ -1,6 +1,6 @@
 -- First party per role (insured, alternate payor, mortgagee) of each policy's current version; the mortgagee
 -- only when the policy bills the mortgagee.  An insured's extra line without a digit, or any extra line
--- holding the lender clause ISAOA, joins the name and leaves the street as the first address line;
+-- if it or the name holds the lender clause ISAOA, joins the name and leaves the street as the first address line;
 -- otherwise the extra line is the first address line and the street the second.
 WITH cur AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY run_date DESC, version_id DESC) AS r
@@ -17,7 +17,7 @@ WITH cur AS (
         FROM p) WHERE r = 1
 ), j AS (
     SELECT f.*, coalesce((f.name_type = 'NI' AND NOT regexp_matches(f.name_addr, '[0-9]'))
-                         OR contains(f.name_addr, 'ISAOA'), false) AS joins_name
+                         OR contains(f.name_addr, 'ISAOA'), false) OR coalesce(contains(f.name, 'ISAOA'), false) AS joins_name
     FROM first f JOIN cur c ON f.policy_number = c.policy_number
     WHERE f.name_type <> 'MT' OR c.bill_to = 'M'
 )

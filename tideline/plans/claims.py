@@ -13,7 +13,7 @@ from tideline.operators.history import register_keys as register_new_keys
 from tideline.operators.latest import current_policies, latest_row
 from tideline.plans.policy import DEFAULT_AS_OF
 from tideline.session import materialize
-from tideline.sources.tables import Tables
+from tideline.sources.tables import Tables, path_exists
 
 
 def version_at_loss(claims: DataFrame, policy_versions: DataFrame) -> DataFrame:
@@ -142,10 +142,7 @@ def vehicle_driver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_keys(spark: SparkSession, tables_dir: str, registry_path: str) -> int:
     """Append unseen triples to the key registry at ``registry_path``; returns how many."""
     t = Tables(spark, tables_dir)
-    try:
-        registry = spark.read.parquet(registry_path)
-    except Exception:
-        registry = None
+    registry = spark.read.parquet(registry_path) if path_exists(spark, registry_path) else None
     # The new keys are computed from the registry itself, so they are
     # materialized in the shared checkpoint folder before appending to it.
     new = materialize(register_keys(claim_triples(t.claims, t.policy_versions), registry))

@@ -28,3 +28,5 @@ SELECT source_seq, policy_number, process_date, term_start, amount_due, due_date
        CASE WHEN adv THEN CAST(term_start - INTERVAL 40 DAY AS DATE) ELSE process_date END AS bill_date,
        adv AS advance_billed
 FROM j
+WHERE CASE WHEN adv THEN CAST(term_start - INTERVAL 40 DAY AS DATE) ELSE process_date END
+      = (SELECT max(process_date) FROM acc)

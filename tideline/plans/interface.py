@@ -3,15 +3,16 @@ billing accounts and parties, the conversion split and withdrawal notices."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import month_start
 from tideline.functions.money import grouped_text
-from tideline.functions.text import has_ascii_digit
+from tideline.functions.text import has_ascii_digit, zero_padded
 from tideline.operators.asof import asof_join
 from tideline.operators.latest import current_policies, earliest_row, latest_row
-from tideline.operators.relational import decision_table, recode_values
 from tideline.operators.sequence import assign_sequence
 from tideline.plans.billing import INVOICE_FORM, accepted_billing, newest_invoice
 from tideline.plans.parties import addressees
@@ -52,47 +53,36 @@ def invoices_of_day(accepted: DataFrame, policy_versions: DataFrame) -> DataFram
                     F.coalesce(advance, F.lit(False)).alias("advance_billed"))
 
 
-def daily_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoices of each run date, advancing new home business from book transfers."""
+def daily_invoices(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """The invoices billed on ``as_of``, by default the newest process date of the feed."""
     t = Tables(spark, tables_dir)
-    return invoices_of_day(accepted_billing(t.billing_txn, t.batch_headers), t.policy_versions)
+    accepted = accepted_billing(t.billing_txn, t.batch_headers)
+    day = as_of or accepted.agg(F.max("process_date")).first()[0]
+    return invoices_of_day(accepted, t.policy_versions).where(F.col("bill_date") == F.lit(day))
 
 
 REBILL_FORM = "RB"
-# Pay plans whose last instalment may still bill the minimum.
-MINIMUM_PLANS = ("L", "E")
-PLAN_MONTHS = {"T": 1, "4": 3, "E": 1, "L": 1, "F": 12, "P": 1}
 
 
 def rebills(accepted: DataFrame, policy_versions: DataFrame, parties: DataFrame) -> DataFrame:
-    """The latest invoice of each policy reissued on the rebill form.
+    """The latest invoice of each policy reissued on the rebill form for what is still owed.
 
-    The minimum is the invoice's amount due and the total adds the previous
-    amount due.  Before the last instalment the minimum is billed; on the last
-    the total, except that plans L and E bill the minimum when the last
-    payment plus the minimum equals the total or the process day precedes
-    the withdrawal (due) day.  The addressee follows the bill-to code.
+    An invoice asks for its own amount and what was due before it.  Payments
+    that came in after it reduce both; ``balance`` is what is left, negative if
+    the policy has paid too much, and ``amount`` what the rebill asks for.  The
+    addressee follows the bill-to code.
     """
-    inv = newest_invoice(accepted, ["source_seq", "amount_due", "prev_amt_due", "due_date", "pay_option"])
-    pay = latest_row(accepted.where(F.col("trans_type") == "PAYMENT"), "policy_number",
-                     ["process_date", "source_seq"], ["cash_amt"]).select(
-        "policy_number", F.col("cash_amt").alias("last_payment"))
-    pol = current_policies(policy_versions, ["expiration"]).select("policy_number", "expiration")
-    months = F.create_map(*[F.lit(x) for kv in PLAN_MONTHS.items() for x in kv])
-    j = inv.join(pol, "policy_number", "left").join(pay, "policy_number", "left")
-    minimum = F.col("amount_due")
-    total = F.col("amount_due") + F.coalesce(F.col("prev_amt_due"), F.lit(0))
-    last = F.add_months("due_date", F.coalesce(months[F.col("pay_option")], F.lit(1))) > F.col("expiration")
-    keep_min = F.col("pay_option").isin(*MINIMUM_PLANS) & (
-        ((F.col("last_payment") + minimum) == total)
-        | (F.dayofmonth("process_date") < F.dayofmonth("due_date")))
-    on_last = F.coalesce(last, F.lit(False))
-    amount = F.when(on_last & ~F.coalesce(keep_min, F.lit(False)), total).otherwise(minimum)
-    balance = F.when(on_last & F.coalesce(keep_min, F.lit(False)), minimum).otherwise(total)
-    to = addressees(policy_versions, parties)
-    return (j.join(to, "policy_number", "left")
+    inv = newest_invoice(accepted, ["source_seq", "amount_due", "prev_amt_due"])
+    issued = inv.select("policy_number", F.struct("process_date", "source_seq").alias("_issued"))
+    paid = (accepted.where(F.col("trans_type") == "PAYMENT").join(issued, "policy_number")
+            .where(F.struct("process_date", "source_seq") > F.col("_issued"))
+            .groupBy("policy_number").agg(F.sum("cash_amt").alias("paid_since")))
+    balance = (F.col("amount_due") + F.coalesce("prev_amt_due", F.lit(0)) - F.coalesce("paid_since", F.lit(0))).cast("decimal(18,2)")
+    amount = F.greatest(balance, F.lit(0)).cast("decimal(18,2)")
+    amount = F.when(balance.isNotNull(), amount)
+    return (inv.join(paid, "policy_number", "left").join(addressees(policy_versions, parties), "policy_number", "left")
             .select("policy_number", "source_seq", "process_date", F.lit(REBILL_FORM).alias("bill_form"),
-                    amount.cast("decimal(18,2)").alias("amount"), balance.cast("decimal(18,2)").alias("balance"),
+                    amount.alias("amount"), balance.alias("balance"),
                     grouped_text(amount).alias("amount_text"), "role", "name", "street", "city", "state", "zip1"))
 
 
@@ -190,59 +180,48 @@ ACCOUNT_TYPES = {"M": "MULTI_POLICY", "S": "SINGLE_POLICY"}
 PROVINCES = ("AB", "BC", "MB", "NB", "NL", "NS", "NT", "NU", "ON", "PE", "QC", "SK", "YT")
 # Agency status of test agencies, which never reach the billing system.
 TEST_AGENCY = "X"
-# Billing systems by line and state, first match wins: major accounts (95),
-# dwelling fire (22), and home, umbrella and business owners in New Hampshire,
-# which the dwelling system also bills; everything else goes to the main system.
-SOURCE_SYSTEM_RULES = (
-    (("95",), None, "MAJOR_ACCOUNTS"),
-    (("22",), None, "DWELLING"),
-    (("24", "46", "75"), ("NH",), "DWELLING"),
-)
-DEFAULT_SOURCE_SYSTEM = "MAIN"
-# Bill-to codes as the billing system knows them: account holder (H) bills the insured.
-BILL_TO_RECODE = {"H": "I"}
-
-
-def source_system(line: Column, state: Column) -> Column:
-    """The billing system of a policy by line and state (first matching rule)."""
-    rules = []
-    for lines, states, system in SOURCE_SYSTEM_RULES:
-        cond = line.isin(*lines)
-        if states:
-            cond = cond & state.isin(*states)
-        rules.append((cond, system))
-    return decision_table(rules, DEFAULT_SOURCE_SYSTEM)
+
+
+def source_system(account_number: Column) -> Column:
+    """Where an account is kept: shared accounts and those of one policy apart, and policies that have none yet."""
+    kind = F.substring(account_number, 1, 1)
+    return (F.when(account_number.isNull(), "UNASSIGNED").when(kind == "M", "SHARED_ACCOUNTS")
+            .otherwise("POLICY_ACCOUNTS"))
 
 
 def account_rows(accepted: DataFrame, policy_versions: DataFrame, parties: DataFrame,
                  agency_feed: DataFrame) -> DataFrame:
     """One billing account row per policy, process date and term start.
 
-    The policy version in force on the process date gives account, plan,
-    agency, line and state (an as-of join); the agency must be known and
-    not a test agency (its newest snapshot); the addressee follows the
-    bill-to code with field-by-field fallback to the insured.
+    The policy version in force on the process date gives account, plan and
+    agency (an as-of join); a day before the first loaded version takes that
+    one.  Only policies of test agencies (by the newest snapshot) are left out.
+    The addressee follows the bill-to code with field-by-field fallback to the
+    insured.
     """
     keys = accepted.select("policy_number", "process_date", "term_start").distinct()
-    hist = policy_versions.select("policy_number", "run_date", "version_id", "account_number", "pay_option",
-                                  "agency_number", "bill_to", "line", F.col("state").alias("policy_state"))
-    k = asof_join(keys, hist, "policy_number", "process_date", "run_date",
-                  carry=["account_number", "pay_option", "agency_number", "bill_to", "line", "policy_state"],
-                  tie_order=["version_id"], strict=False)
+    carried = ["account_number", "pay_option", "agency_number", "bill_to"]
+    hist = policy_versions.select("policy_number", "run_date", "version_id", *carried, F.lit(True).alias("in_force"))
+    first = earliest_row(hist, "policy_number", ["run_date", "version_id"], carried) \
+        .select("policy_number", *(F.col(c).alias(f"first_{c}") for c in carried))
+    k = asof_join(keys, hist, "policy_number", "process_date", "run_date", carry=[*carried, "in_force"],
+                  tie_order=["version_id"], strict=False).join(first, "policy_number", "left")
+    k = k.select("policy_number", "process_date", "term_start",
+                 *(F.when(F.col("in_force"), F.col(c)).otherwise(F.col(f"first_{c}")).alias(c) for c in carried))
     agencies = latest_row(agency_feed, "agency_number", ["run_date"], ["name", "status"]) \
-        .where(F.col("status") != TEST_AGENCY) \
-        .select("agency_number", F.col("name").alias("agency_name"))
+        .select("agency_number", F.col("name").alias("agency_name"), "status")
     to = addressees(policy_versions, parties)
     types = F.create_map(*[F.lit(x) for kv in ACCOUNT_TYPES.items() for x in kv])
-    return k.join(agencies, "agency_number").join(to, "policy_number", "left").select(
+    known = k.join(agencies, "agency_number", "left").where(F.coalesce(F.col("status") != TEST_AGENCY, F.lit(True)))
+    return known.join(to, "policy_number", "left").select(
         "policy_number", "process_date", "term_start", "account_number",
         types[F.substring("account_number", 1, 1)].alias("account_type"),
         "agency_number", F.trim("agency_name").alias("agency_name"), "pay_option",
-        recode_values("bill_to", BILL_TO_RECODE, F.col("bill_to")).alias("bill_to"),
+        "bill_to",
         "role", "name", "street", "city", "state", F.substring("zip1", 1, 5).alias("zip"),
         F.when(F.col("state").isin(*PROVINCES), "CAN").when(F.col("state").isNotNull(), "USA").alias("country"),
         F.when(F.col("pay_option") == "E", F.lit("EFT")).alias("bank_instrument"),
-        source_system(F.col("line"), F.col("policy_state")).alias("source_system"))
+        source_system(F.col("account_number")).alias("source_system"))
 
 
 def billing_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,8 +239,9 @@ def party_rows(policy_versions: DataFrame, parties: DataFrame) -> DataFrame:
 
     Insured and alternate payor always; the mortgagee only when the policy
     bills the mortgagee.  An insured's extra line without a digit joins the
-    name, otherwise it becomes the first address line.  A lender clause on
-    the extra line joins the name and moves the street up to the first line.
+    name, otherwise it becomes the first address line.  With a lender
+    clause in the name or on the extra line, both lines are the lender's name and
+    the street is the first address line.
     """
     cur = current_policies(policy_versions, ["bill_to"]).select("policy_number", "run_date", "bill_to")
     p = parties.join(cur, ["policy_number", "run_date"], "left_semi").where(
@@ -272,7 +252,7 @@ def party_rows(policy_versions: DataFrame, parties: DataFrame) -> DataFrame:
     j = first.join(cur, "policy_number")
     j = j.where((F.col("name_type") != "MT") | (F.col("bill_to") == "M"))
     extra = F.col("name_addr")
-    clause = F.coalesce(extra.contains(LENDER_CLAUSE), F.lit(False))
+    clause = F.coalesce(extra.contains(LENDER_CLAUSE), F.lit(False)) | F.coalesce(F.col("name").contains(LENDER_CLAUSE), F.lit(False))
     joins_name = F.coalesce(((F.col("name_type") == "NI") & ~has_ascii_digit(extra)) | clause, F.lit(False))
     name = F.when(joins_name, F.concat_ws(" ", F.trim("name"), F.trim(extra))).otherwise(F.trim("name"))
     line1 = F.when(joins_name | extra.isNull(), F.col("street")).otherwise(extra)
@@ -303,7 +283,7 @@ def conversion_tables(accepted: DataFrame, policy_versions: DataFrame, parties:
     pol = cur.join(billed, "policy_number", "left_semi")
     missing = assign_sequence(pol.where(F.col("account_number").isNull()).select("policy_number"),
                               ["policy_number"], start=start, name="_n") \
-        .select("policy_number", F.concat(F.lit("C"), F.lpad(F.col("_n").cast("string"), 9, "0")).alias("_new"))
+        .select("policy_number", F.concat(F.lit("C"), zero_padded(F.col("_n"), 9)).alias("_new"))
     pol = pol.join(missing, "policy_number", "left").withColumn("unlinked", F.col("_new").isNotNull()) \
         .withColumn("account_number", F.coalesce("account_number", "_new")).drop("_new")
     # All six tables derive from these rows: write them once to the shared

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tideline.operators.latest import current_policies, earliest_row
 from tideline.functions.dates import parse_yyyymmdd
+from tideline.functions.text import zero_padded
 from tideline.operators.quality import check_integrity, detect_stale_load, orphans, reconcile_grouped_counts
 from tideline.sources.fixed_width import (NUMBER_PATTERN, POLICY_LAYOUT, Layout, encode_records,
                                           is_blank, parse_records, raw_field)
-from tideline.sources.tables import Tables
+from tideline.session import materialize
+from tideline.sources.tables import Tables, path_exists
 
 MAX_ERRORS = 100
 
@@ -227,8 +229,10 @@ def stale_load_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_load_log(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:
-    """Append the daily counts to the load-count log and return the alert rows."""
+    """Append the counts of days that the log lacks and return the alert rows."""
     counts = stale_load_alert(spark, tables_dir)
+    if path_exists(spark, log_path):
+        counts = materialize(counts.join(spark.read.parquet(log_path).select("load_date"), "load_date", "left_anti"))
     counts.write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path).where("alert")
 
@@ -275,10 +279,10 @@ def merge_submission(lines: DataFrame, layout: Layout = POLICY_LAYOUT) -> DataFr
                       F.min(run_date).alias("first"), F.max(run_date).alias("last"))
     header = stats.select(F.lit(0).alias("section"), F.lit(None).cast("string").alias("file_name"),
                           F.lit(0).cast("long").alias("line_no"),
-                          F.concat(F.lit("HDR"), F.lpad(F.col("files").cast("string"), 9, "0")).alias("record"))
+                          F.concat(F.lit("HDR"), zero_padded(F.col("files"), 9)).alias("record"))
     trailer = stats.select(F.lit(2).alias("section"), F.lit(None).cast("string").alias("file_name"),
                            F.lit(0).cast("long").alias("line_no"),
-                           F.concat(F.lit("TRL"), F.lpad((F.col("n") + 1).cast("string"), 9, "0"),
+                           F.concat(F.lit("TRL"), zero_padded(F.col("n") + 1, 9),
                                     F.lpad(F.lit("1"), 9, "0"),
                                     F.coalesce(F.date_format("first", "yyyyMMdd"), F.lit(" " * 8)),
                                     F.coalesce(F.date_format("last", "yyyyMMdd"), F.lit(" " * 8))).alias("record"))

@@ -1,8 +1,5 @@
--- Each policy's newest invoice (latest process date, then source_seq) reissued on the rebill form RB.  The
--- minimum is the invoice's amount due and the total adds the previous amount due.  On the last instalment
--- (due date plus the plan's months passes the current expiration) the total is billed, except that plans L
--- and E bill the minimum when the last payment plus the minimum equals the total or the process day of the
--- month precedes the due day; the balance is the minimum in those cases and the total otherwise.
+-- Each policy's newest invoice (latest process date, then source_seq) reissued on the rebill form RB for what
+-- is still owed: its amount due and the previous amount due, less the payments that came in after it.
 WITH ok AS (
     SELECT DISTINCT batch_no FROM batch_headers WHERE success_failure = 'S'
 ), ranked AS (
@@ -14,9 +11,11 @@ WITH ok AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY process_date DESC, source_seq DESC) AS r
                    FROM acc WHERE bill_form = 'A10') WHERE r = 1
 ), pay AS (
-    SELECT * FROM (SELECT policy_number, cash_amt AS last_payment,
-                          row_number() OVER (PARTITION BY policy_number ORDER BY process_date DESC, source_seq DESC) AS r
-                   FROM acc WHERE trans_type = 'PAYMENT') WHERE r = 1
+    SELECT a.policy_number, sum(a.cash_amt) AS paid_since
+    FROM acc a JOIN inv i ON a.policy_number = i.policy_number
+    WHERE a.trans_type = 'PAYMENT' AND (a.process_date > i.process_date
+                                        OR (a.process_date = i.process_date AND a.source_seq > i.source_seq))
+    GROUP BY a.policy_number
 ), cur AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY run_date DESC, version_id DESC) AS rn_cur
                    FROM policy_versions WHERE is_current) WHERE rn_cur = 1
@@ -33,22 +32,12 @@ WITH ok AS (
     LEFT JOIN f ch ON ch.policy_number = c.policy_number AND ch.run_date = c.run_date
                    AND ch.name_type = CASE c.bill_to WHEN 'M' THEN 'MT' WHEN 'P' THEN 'AP' ELSE 'NI' END
     LEFT JOIN f ni ON ni.policy_number = c.policy_number AND ni.run_date = c.run_date AND ni.name_type = 'NI'
-), j AS (
-    SELECT i.policy_number, i.source_seq, i.process_date, i.amount_due AS minimum,
-           i.amount_due + coalesce(i.prev_amt_due, 0) AS total,
-           coalesce(i.due_date + to_months(CAST(CASE i.pay_option WHEN 'T' THEN 1 WHEN '4' THEN 3 WHEN 'E' THEN 1
-                                                                  WHEN 'L' THEN 1 WHEN 'F' THEN 12 WHEN 'P' THEN 1
-                                                                  ELSE 1 END AS INTEGER)) > c.expiration, false) AS on_last,
-           coalesce(i.pay_option IN ('L', 'E') AND ((p.last_payment + i.amount_due
-                                                     = i.amount_due + coalesce(i.prev_amt_due, 0))
-                                                    OR day(i.process_date) < day(i.due_date)), false) AS keep_min
-    FROM inv i
-    LEFT JOIN cur c ON c.policy_number = i.policy_number
-    LEFT JOIN pay p ON p.policy_number = i.policy_number
+), owed AS (
+    SELECT i.policy_number, i.source_seq, i.process_date,
+           CAST(i.amount_due + coalesce(i.prev_amt_due, 0) - coalesce(p.paid_since, 0) AS DECIMAL(18, 2)) AS balance
+    FROM inv i LEFT JOIN pay p ON p.policy_number = i.policy_number
 ), amounts AS (
-    SELECT *, CAST(CASE WHEN on_last AND NOT keep_min THEN total ELSE minimum END AS DECIMAL(18, 2)) AS amount,
-           CAST(CASE WHEN on_last AND keep_min THEN minimum ELSE total END AS DECIMAL(18, 2)) AS balance
-    FROM j
+    SELECT *, CASE WHEN balance < 0 THEN CAST(0 AS DECIMAL(18, 2)) ELSE balance END AS amount FROM owed
 )
 SELECT a.policy_number, a.source_seq, a.process_date, 'RB' AS bill_form, a.amount, a.balance,
        format('{:,.2f}', CAST(a.amount AS DOUBLE)) AS amount_text, d.role, d.name, d.street, d.city, d.state, d.zip1

@@ -59,23 +59,33 @@ def _switch(spark: SparkSession, base: str, version: int) -> None:
     context.rename(tmp, target, overwrite)
 
 
+def last_attempt(spark: SparkSession, base: str) -> int:
+    """The highest version number that was ever begun under ``base``, published or not."""
+    fs, folder = _fs(spark, base)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max((int(name[2:]) for name in names if name.startswith("v=")), default=0)
+
+
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values held by more than one row (NULL counts as a value)."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, base: str, key: Sequence[str] | None) -> int:
-    """Check ``key`` is unique, write ``df`` as the next version and switch readers to it.
+    """Write ``df`` as a new version, check that ``key`` is unique in it and switch readers to it.
 
-    Raises before writing anything when the key repeats (``key=None`` skips
-    the check).  Returns the new version number.
+    A repeated key raises and leaves readers on the version before
+    (``key=None`` skips the check).  Each attempt writes to a folder of its own,
+    so one that was interrupted doesn't stand in the way of the next.  Returns
+    the new version number.
     """
+    version = last_attempt(spark, base) + 1
+    path = f"{base.rstrip('/')}/v={version}"
+    df.write.mode("errorifexists").parquet(path)
     if key:
-        dup = duplicate_keys(df, key).limit(1).collect()
+        dup = duplicate_keys(spark.read.parquet(path), key).limit(1).collect()
         if dup:
             raise ValueError(f"snapshot key {list(key)} is not unique: {dup[0].asDict()}")
-    version = (current_version(spark, base) or 0) + 1
-    df.write.mode("errorifexists").parquet(f"{base.rstrip('/')}/v={version}")
     _switch(spark, base, version)
     return version
 

@@ -12,6 +12,12 @@ TABLE_NAMES = (
 )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; a store that can't be read is an error, not an absent table."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 class Tables:
     """Lazily opened tables under one base folder.
 

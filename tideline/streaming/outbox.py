@@ -35,12 +35,12 @@ def start_outbox_stream(spark: SparkSession, versions_path: str, parties_path: s
                         checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream appending an encoded record per version row to the outbox."""
     schema = spark.read.parquet(versions_path).schema
-    parties = spark.read.parquet(parties_path)
     base = outbox_path.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The run dates of one micro-batch: a handful of days, however many rows.
         days = [r[0] for r in batch.select("run_date").distinct().collect()]
+        parties = spark.read.parquet(parties_path)  # lists the files anew, those that landed since included
         names = insured_names(parties.where(F.col("run_date").isin(days)))
         outbox_records(batch, names).write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
 
