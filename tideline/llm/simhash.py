@@ -115,15 +115,22 @@ def masks(threshold: int) -> np.ndarray:
                     np.int64)
 
 
+def counts_by_distance(row: np.ndarray, max_bits: int) -> np.ndarray:
+    """How many fingerprints lie exactly 0, 1, ... ``max_bits`` bits from each value of a part."""
+    values, found = np.arange(len(row)), np.zeros((max_bits + 1, len(row)))
+    found[0] = row
+    for bit in range(WIDTH):  # after each bit, changes of the bits so far are counted
+        found[1:] += found[:-1, values ^ (1 << bit)]
+    return found
+
+
 def thresholds(counts: np.ndarray, max_bits: int) -> list[int]:
     """A threshold per part, -1 or more and ``max_bits - parts + 1`` in all, with the fewest candidate pairs."""
-    values, total = np.arange(counts.shape[1]), max_bits - len(counts) + 1
+    total = max_bits - len(counts) + 1
     best = {0: (0.0, [])}
     for row in counts:
-        row, cost, pairs = row.astype(float), {-1: 0.0}, 0.0
-        for t in range(max_bits + 1):
-            pairs += sum(row @ row[values ^ m] for m in masks(t)[len(masks(t - 1)):])
-            cost[t] = pairs + row.sum() * len(masks(t))  # lookups count as well
+        pairs = np.cumsum(counts_by_distance(row, max_bits) @ row.astype(float))
+        cost = {-1: 0.0} | {t: pairs[t] + row.sum() * len(masks(t)) for t in range(max_bits + 1)}  # lookups count as well
         step: dict[int, tuple[float, list[int]]] = {}
         for used, (so_far, chosen) in best.items():
             for t, c in cost.items():
