@@ -1,4 +1,4 @@
-"""Hand-worked ledger folds and whole-table checks of the recap jobs."""
+"""Hand-worked ledger days, and the same ledger however its rows are grouped into loads."""
 
 import datetime as dt
 from decimal import Decimal
@@ -6,174 +6,66 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tideline.plans import recap
+from tideline.plans.billing import BILLING_COLUMNS, accepted_billing
 from tideline.sources.tables import Tables
 
 DAY = dt.date(2024, 3, 1)
-TERM = dt.date(2024, 1, 1)
 
 
-def _details(spark, rows):
-    """Made-up detail rows for one policy-day: (seq, type, written premium, cash)."""
-    data = [(seq, 0, "PX0000000001", DAY, TERM, 0, typ, recap.TRANS_CODES.get(typ), False, "A", "F",
-             Decimal(prem), Decimal(cash), Decimal(0), Decimal(0), None, Decimal(0), None, None, "50", None, "N")
-            for seq, typ, prem, cash in rows]
-    schema = ("source_seq long, batch_no long, policy_number string, process_date date, term_start date, "
-              "addl_key int, trans_type string, trans_code string, code_missing boolean, policy_status string, "
-              "pay_option string, written_prem decimal(18,2), cash_amt decimal(18,2), amount_due decimal(18,2), "
-              "prev_amt_due decimal(18,2), due_date date, commission_amt decimal(18,2), loaded_at timestamp_ntz, "
-              "bill_form string, next_act string, refund_reason string, returned_payment string")
-    return spark.createDataFrame(data, schema)
+def _ledger_row(spark, odd_dir, *rows):
+    """The ledger row of one policy-day with these made-up transactions, each given as the columns that matter."""
+    schema = Tables(spark, odd_dir).billing_txn.select(*BILLING_COLUMNS).schema
+    blank = dict.fromkeys(BILLING_COLUMNS) | {"batch_no": 1, "policy_number": "PX1", "process_date": DAY, "term_start": DAY}
+    data = [tuple((blank | {"source_seq": i} | row)[c] for c in BILLING_COLUMNS) for i, row in enumerate(rows)]
+    return recap.fold_policy_days(recap.recap_details(spark.createDataFrame(data, schema))).first()
 
 
-def _fold(spark, rows):
-    return recap.fold_policy_days(_details(spark, rows)).first()
+def test_premium_and_cash_add_up_and_write_offs_stand_apart(spark, odd_dir):
+    row = _ledger_row(spark, odd_dir, {"trans_type": "NEW", "written_prem": Decimal(900)},
+                      {"trans_type": "PAYMENT", "cash_amt": Decimal(100)},
+                      {"trans_type": "RETURNED", "cash_amt": Decimal(-100)},
+                      {"trans_type": "WRITE_OFF", "cash_amt": Decimal(7)},
+                      {"trans_type": "CANCELLATION", "written_prem": Decimal(-400)})
+    assert (row.written_prem, row.cash_amt, row.written_off) == (500, 0, 7)
+    assert (row.transactions, row.returned_payments, row.trans_code, row.next_act) == (5, 1, "CANCEL", "11")
 
 
-def test_payments_add_cash_to_new_business(spark):
-    r = _fold(spark, [(1, "NEW", "1000", "0"), (2, "PAYMENT", "0", "100"), (3, "PAYMENT", "0", "50")])
-    assert (r["trans_code"], r["written_prem"], r["cash_amt"]) == ("4", Decimal("1000"), Decimal("150"))
+def test_newest_bill_counts_even_if_a_payment_follows(spark, odd_dir):
+    row = _ledger_row(spark, odd_dir,
+                      {"trans_type": "BILL", "source_seq": 9, "bill_form": "A10", "amount_due": Decimal(50), "due_date": DAY},
+                      {"trans_type": "BILL_DUE", "source_seq": 3, "bill_form": "A3", "amount_due": Decimal(80)},
+                      {"trans_type": "PAYMENT", "source_seq": 12, "cash_amt": Decimal(50)})
+    assert (row.bill_form, row.amount_due, row.due_date, row.bill_seq, row.last_seq) == ("A10", 50, DAY, 9, 12)
+    assert (row.trans_code, row.next_act) == ("CASH", "50")
 
 
-def test_cancellation_after_new_business_sums_premium(spark):
-    r = _fold(spark, [(1, "NEW", "1000", "0"), (2, "CANCELLATION", "-400", "0")])
-    assert (r["trans_code"], r["written_prem"]) == ("6", Decimal("600"))
+def test_next_activity_is_the_feeds_or_follows_from_the_transaction(spark, odd_dir):
+    def act(**row):
+        return _ledger_row(spark, odd_dir, row).next_act
 
+    assert act(trans_type="PAYMENT", act_code="60") == "60"
+    assert act(trans_type="RETURNED") == "CL"
+    assert act(trans_type="BILL_DUE", bill_form="A3") == "14"
+    assert act(trans_type="RENEWAL", pay_option="E") == "18"
+    assert act(trans_type="RENEWAL") == "16"
 
-def test_cancellation_after_payment_replaces_premium(spark):
-    r = _fold(spark, [(1, "NEW", "1000", "0"), (2, "PAYMENT", "0", "10"), (3, "CANCELLATION", "-400", "0")])
-    assert (r["trans_code"], r["written_prem"]) == ("6", Decimal("-400"))
 
-
-def test_fold_order_ignores_input_order(spark):
-    rows = [(3, "PAYMENT", "0", "50"), (1, "NEW", "1000", "0"), (2, "PAYMENT", "0", "100")]
-    r = recap.fold_policy_days(_details(spark, rows).repartition(3)).first()
-    assert (r["written_prem"], r["cash_amt"]) == (Decimal("1000"), Decimal("150"))
-
-
-def test_ledger_has_one_row_per_policy_day_and_term(spark, odd_dir):
+def test_ledger_is_the_same_in_one_load_or_many(spark, odd_dir):
     t = Tables(spark, odd_dir)
-    ledger = recap.nightly_ledger(t.billing_txn, t.batch_headers)
-    key = ["policy_number", "process_date", "term_start"]
-    assert ledger.groupBy(*key).count().where("count > 1").count() == 0
-    details = recap.recap_details(recap.accepted_billing(t.billing_txn, t.batch_headers))
-    total = ledger.agg(F.sum("transactions")).first()[0]
-    assert total == details.count()
-
-
-def test_propagate_gives_one_row_per_current_policy(spark, sf_dir):
-    out = recap.recap_propagate(spark, sf_dir)
-    assert out.count() == out.select("policy_number").distinct().count()
-
-
-def _sequential_fold(rows):
-    """The ledger rules applied row by row, each reading the state left by the previous row."""
-    rows = sorted(rows, key=lambda r: (r["term_start"], r["source_seq"], r["addl_key"]))
-    first = rows[0]
-    st = {"term_start": first["term_start"], "trans_code": first["trans_code"],
-          "written_prem": first["written_prem"], "cash_amt": first["cash_amt"],
-          "amount_due": first["amount_due"], "prev_amt_due": first["prev_amt_due"],
-          "bill_form1": first["bill_form"], "bill_form2": None}
-    prev = first["trans_type"]
-    for r in rows[1:]:
-        typ = r["trans_type"]
-        if typ == "RENEWAL" or (st["trans_code"] == "5" and r["term_start"] > st["term_start"]):
-            st["term_start"] = r["term_start"]
-        form = r["bill_form"]
-        form1, form2 = st["bill_form1"], st["bill_form2"]
-        cancels = typ == "CANCELLATION"
-        st["bill_form1"] = None if (form1 == "A6" and cancels) else (form if form1 is None else form1)
-        st["bill_form2"] = None if (form2 == "A6" and cancels) else (
-            form if form1 is not None and form is not None and form != form1 else form2)
-        code = st["trans_code"]
-        if code in ("R", "6"):
-            pass
-        elif code == "4":
-            st["trans_code"] = "6" if r["trans_code"] == "6" else "4"
-        elif code == "2":
-            st["trans_code"] = r["trans_code"] if r["trans_code"] in ("4", "R", "6") else "2"
-        else:
-            st["trans_code"] = r["trans_code"]
-        summed = ((typ == "NEW" and prev == "ENDORSEMENT") or (typ == "ENDORSEMENT" and prev == "ENDORSEMENT")
-                  or (typ == "CANCELLATION" and prev == "NEW"))
-        if summed:
-            st["written_prem"] += r["written_prem"]
-        elif typ in ("CANCELLATION", "REINSTATE", "ENDORSEMENT", "RENEWAL") or (typ == "NEW" and prev == "PAYMENT"):
-            st["written_prem"] = r["written_prem"]
-        cash, x = st["cash_amt"], r["cash_amt"]
-        if typ == "TRANSFER":
-            st["cash_amt"] = x
-        elif typ == "WRITE_OFF" and cash != x:
-            st["cash_amt"] = cash + x
-        elif typ == "PAYMENT":
-            st["cash_amt"] = cash + x if (prev == "PAYMENT" or cash > 0) else x
-        if not (prev in ("BILL", "BILL_DUE") or (typ == "NEW" and prev == "PAYMENT")):
-            st["amount_due"] = r["amount_due"]
-        if typ in ("PAYMENT", "REINSTATE", "TRANSFER") or prev == "BILL_DUE":
-            st["prev_amt_due"] = r["prev_amt_due"]
-        prev = typ
-    notices = [r for r in rows if r["bill_form"] == "A3"]
-    dues = [r["due_date"] for r in rows if r["due_date"] is not None]
-    st["due_date"] = notices[-1]["due_date"] if notices and notices[-1]["due_date"] is not None else (
-        dues[0] if dues else None)
-    st["next_act"] = rows[-1]["next_act"]
-    st["transactions"] = len(rows)
-    return st
-
-
-def test_fold_equals_row_by_row_fold(spark, odd_dir, sf_dir):
-    cols = ["term_start", "trans_code", "written_prem", "cash_amt", "amount_due", "prev_amt_due",
-            "bill_form1", "bill_form2", "due_date", "next_act", "transactions"]
-    for tables in (odd_dir, sf_dir):
-        t = Tables(spark, tables)
-        details = recap.recap_details(recap.accepted_billing(t.billing_txn, t.batch_headers)).cache()
-        groups = {}
-        for r in details.collect():
-            groups.setdefault((r["policy_number"], r["process_date"]), []).append(r)
-        got = {(r["policy_number"], r["process_date"]): r for r in recap.fold_policy_days(details).collect()}
-        assert set(got) == set(groups)
-        for k, rows in groups.items():
-            want = _sequential_fold(rows)
-            assert {c: got[k][c] for c in cols} == {c: want[c] for c in cols}, k
-        details.unpersist()
-
-
-def test_new_business_outranks_a_later_renewal_but_not_a_cancellation(spark):
-    assert _fold(spark, [(1, "NEW", "1000", "0"), (2, "RENEWAL", "900", "0")])["trans_code"] == "4"
-    assert _fold(spark, [(1, "NEW", "1000", "0"), (2, "RENEWAL", "900", "0"),
-                         (3, "CANCELLATION", "-5", "0")])["trans_code"] == "6"
-    assert _fold(spark, [(1, "PAYMENT", "0", "5"), (2, "ENDORSEMENT", "10", "0"),
-                         (3, "BILL", "0", "0")])["trans_code"] == "2"
-    assert _fold(spark, [(1, "ENDORSEMENT", "10", "0"), (2, "RENEWAL", "900", "0")])["trans_code"] == "R"
-
-
-def test_cash_reads_its_running_value(spark):
-    # A payment replaces a negative running cash unless a payment came just before.
-    assert _fold(spark, [(1, "NEW", "0", "-20"), (2, "PAYMENT", "0", "50")])["cash_amt"] == Decimal("50")
-    assert _fold(spark, [(1, "PAYMENT", "0", "-20"), (2, "PAYMENT", "0", "50")])["cash_amt"] == Decimal("30")
-    # A write-off equal to the running cash is ignored; another one adds.
-    assert _fold(spark, [(1, "PAYMENT", "0", "40"), (2, "WRITE_OFF", "0", "40")])["cash_amt"] == Decimal("40")
-    assert _fold(spark, [(1, "PAYMENT", "0", "40"), (2, "WRITE_OFF", "0", "5")])["cash_amt"] == Decimal("45")
-    # A transfer replaces whatever came before.
-    assert _fold(spark, [(1, "PAYMENT", "0", "40"), (2, "TRANSFER", "0", "7"),
-                         (3, "PAYMENT", "0", "3")])["cash_amt"] == Decimal("10")
-
-
-def test_cash_only_day_follows_a_later_term(spark):
-    later = dt.date(2025, 1, 1)
-    rows = [(1, "PAYMENT", "0", "10"), (2, "BILL", "0", "0")]
-    details = _details(spark, rows).withColumn(
-        "term_start", F.when(F.col("source_seq") == 2, F.lit(later)).otherwise(F.col("term_start")))
-    assert recap.fold_policy_days(details).first()["term_start"] == later
-
-
-def test_cancellation_clears_a_rescission_notice_already_there(spark):
-    rows = [(1, "REINSTATE", "0", "0"), (2, "CANCELLATION", "0", "0"), (3, "BILL", "0", "0")]
-    details = _details(spark, rows).withColumn(
-        "bill_form", F.when(F.col("source_seq") == 1, F.lit("A6")).when(F.col("source_seq") == 3, F.lit("A10")))
-    r = recap.fold_policy_days(details).first()
-    assert (r["bill_form1"], r["bill_form2"]) == ("A10", None)
-    rows = [(1, "BILL", "0", "0"), (2, "CANCELLATION", "0", "0"), (3, "REINSTATE", "0", "0")]
-    details = _details(spark, rows).withColumn(
-        "bill_form", F.when(F.col("source_seq") == 1, F.lit("A10")).when(F.col("source_seq") == 3, F.lit("A6")))
-    r = recap.fold_policy_days(details).first()
-    assert (r["bill_form1"], r["bill_form2"]) == ("A10", "A6")
+    details = recap.recap_details(accepted_billing(t.billing_txn, t.batch_headers)).cache()
+    whole = recap.fold_policy_days(details)
+    merged = recap.fold_policy_days(details.where("source_seq % 3 = 2"))
+    for part in (0, 1):  # transactions of one day come in several loads, and out of order
+        merged = recap.merge_ledger(merged, recap.fold_policy_days(details.where(F.col("source_seq") % 3 == part)))
+    assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
+    assert whole.agg(F.sum("transactions")).first()[0] == details.count()
+    details.unpersist()
+
+
+def test_propagate_covers_policies_and_history(spark, odd_dir):
+    out = recap.recap_propagate(spark, odd_dir).cache()
+    versions = Tables(spark, odd_dir).policy_versions
+    assert out.where("target = 'policy'").count() == versions.where("is_current").select("policy_number").distinct().count()
+    assert out.where("target = 'history'").select("version_id").distinct().count() == \
+        versions.select("version_id").distinct().count()
+    assert out.where("target = 'history' AND last_billed > run_date").isEmpty()

@@ -3,13 +3,11 @@ stop without losing or repeating rows."""
 
 import os
 
-import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import assert_same_rows
-from pyspark.sql import functions as F
-
-from tideline.plans import recap, reference_sql
+from tideline.plans import reference_sql
 from tideline.streaming import batches, outbox
 
 
@@ -79,27 +77,13 @@ def test_outbox_stream_restart_gives_one_row_per_version_row(spark, odd_dir, tmp
     assert_same_rows(got, odd_dir, reference_sql("policy_outbox_stream"))
 
 
-def test_ledger_stream_applies_nights_like_the_nightly_merge(spark, odd_dir, tmp_path):
-    headers = spark.read.parquet(os.path.join(odd_dir, "batch_headers.parquet"))
-    night = headers.where(F.col("success_failure") == "S").agg(F.max("batch_date")).first()[0]
+@pytest.mark.parametrize("files", [1, 5])
+def test_ledger_stream_is_the_same_for_any_number_of_triggers(spark, odd_dir, tmp_path, files):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    # Two header files: every night before the newest, then the newest night.
-    t = pq.read_table(os.path.join(odd_dir, "batch_headers.parquet")).to_pandas()
-    pq.write_table(pa.Table.from_pandas(t[t["batch_date"] < night], preserve_index=False),
-                   str(inbox / "part-000.parquet"))
-    pq.write_table(pa.Table.from_pandas(t[t["batch_date"] >= night], preserve_index=False),
-                   str(inbox / "part-001.parquet"))
-    base = str(tmp_path / "ledger-stream")
-    billing = os.path.join(odd_dir, "billing_txn.parquet")
-    batches.start_ledger_stream(spark, str(inbox), billing, base, str(tmp_path / "ckpt"),
-                                files_per_trigger=1).awaitTermination()
-    got = batches.newest_ledger(spark, base)
-    want = recap.recap_consolidate(spark, odd_dir)
-    cols = sorted(want.columns)
-    got, want = got.select(*cols), want.select(*cols)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    # A restart with nothing new leaves the ledger as it was.
-    batches.start_ledger_stream(spark, str(inbox), billing, base, str(tmp_path / "ckpt"),
-                                files_per_trigger=1).awaitTermination()
-    assert batches.newest_ledger(spark, base).select(*cols).exceptAll(want).count() == 0
+    _split(os.path.join(odd_dir, "batch_headers.parquet"), str(inbox), files)
+    base, billing = str(tmp_path / "ledger-stream"), os.path.join(odd_dir, "billing_txn.parquet")
+    for _ in range(2):  # the second start finds nothing new
+        batches.start_ledger_stream(spark, str(inbox), billing, base, str(tmp_path / "ckpt"),
+                                    files_per_trigger=1).awaitTermination()
+        assert_same_rows(batches.newest_ledger(spark, base), odd_dir, reference_sql("ledger_batch_stream"))

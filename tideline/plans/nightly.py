@@ -25,7 +25,7 @@ from tideline.plans.loads import (FEEDS, append_coverage_history, daily_counts,
 from tideline.plans.billing import COMMISSION_KEY, commission_summary, stage_billing
 from tideline.plans.interface import (RECEIVABLE_KEY, account_rows, party_rows, premium_rows,
                                       receivable_rows)
-from tideline.plans.recap import ledger_from_accepted, propagate, rows_by_batch_date, recap_details
+from tideline.plans.recap import ledger_from_accepted, propagate, recap_details
 from tideline.sources.snapshots import publish_snapshot
 from tideline.sources.tables import Tables
 
@@ -68,7 +68,7 @@ def billing_night(spark: SparkSession, tables_dir: str, out_base: str,
     propagate(ledger, t.policy_versions).write.mode("errorifexists").parquet(paths["policy_billing"])
     versions = {name: publish_snapshot(spark, df, f"{base}/snapshots/{name}", SNAPSHOT_KEYS[name])
                 for name, df in interface_snapshots(staged, t).items()}
-    details = recap_details(rows_by_batch_date(staged, t.batch_headers))
+    details = recap_details(staged)
     reconcile_stages({
         "source": t.billing_txn.withColumn("policy_number", F.rtrim("policy_number")),
         "staged": staged,

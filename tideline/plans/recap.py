@@ -1,23 +1,17 @@
-"""The recap ledger: the daily billing ledger built from the billing feed.
-
-Three steps, each a function from DataFrames to a DataFrame:
+"""The recap ledger: one row per policy and process date, built from the billing feed.
 
 1. :func:`recap_details` - accepted rows with a transaction code, the next
-   activity (a first-match decision table), a refund reason, a returned-payment
-   flag and a bill form.
-2. :func:`fold_policy_days` - one ledger row per policy and process date.  The
-   day's transactions are taken in order (term start, source sequence,
-   additional key) and every column follows its own rule.  Each rule is
-   written as an aggregate over the ordered rows: arg-max/arg-min of a value
-   among the rows a rule selects, or the sum since the last row that resets
-   the value (a running count of resets names the segments).  Only the
-   previous row's type needs a window; everything else is one aggregate on
-   the same partitioning, so these columns cost one shuffle.  Term, code,
-   cash and bill forms depend on their own running values and are folded row
-   by row in a stream (:func:`day_states`).
-3. :func:`merge_ledger` - merges tonight's fold into the ledger.
-
-:func:`propagate` then copies the newest ledger state onto the policies.
+   activity, a refund reason, a returned-payment flag and a bill form.
+2. :func:`fold_policy_days` - one ledger row per policy-day.
+3. :func:`merge_ledger` - adds a later fold to the ledger.
+
+Every ledger column is either a sum or the value that belongs to the greatest
+order key, and the order keys are columns of the ledger themselves.  So the
+ledger is the same however its rows were grouped into loads: all at once,
+night by night, or trigger by trigger.  It also means that a policy-day of any
+size shrinks to one row per map task before the shuffle.
+
+:func:`propagate` then copies the billing state onto policies and their history.
 """
 
 from __future__ import annotations
@@ -27,89 +21,68 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideline.operators.asof import asof_join
 from tideline.operators.history import merge_upsert
-from tideline.operators.latest import current_policies, latest_row, null_safe_in, scalar
+from tideline.operators.latest import current_policies, scalar
 from tideline.plans.billing import accepted_billing
 from tideline.sources.tables import Tables
 
-# Billing transaction types to ledger transaction codes: 4 new business,
-# R renewal, 2 change, 6 cancellation, 5 cash, 0 billing only.
+# What a transaction does to the account.  A day is known by its weightiest
+# transaction, so the codes stand in ascending order of weight.
 TRANS_CODES = {
-    "NEW": "4", "RENEWAL": "R", "ENDORSEMENT": "2", "REINSTATE": "2", "CANCELLATION": "6",
-    "PAYMENT": "5", "WRITE_OFF": "5", "RETURNED": "5", "TRANSFER": "5", "BILL": "0", "BILL_DUE": "0",
+    "BILL": ("BILL", "BILL_DUE"),
+    "CASH": ("PAYMENT", "RETURNED", "TRANSFER", "WRITE_OFF"),
+    "CHANGE": ("ENDORSEMENT", "REINSTATE"),
+    "RENEW": ("RENEWAL",),
+    "NEW": ("NEW",),
+    "CANCEL": ("CANCELLATION",),
 }
-# Next-activity codes: 11 refund, 12 or 52 cancellation notice, 14 cancel,
-# 16 instalment, 18 bank withdrawal, 50 renewal, EP earned premium, CL collection,
-# 60 and 62 pending.
-KNOWN_ACTIVITIES = ("11", "12", "14", "16", "18", "50", "52", "EP", "CL", "60", "62")
-DEFAULT_ACTIVITY = "50"
-# The feed's activity code for an invoice (instalment notice).
-INVOICE_ACTIVITY = "16"
-LAPSED = "L"
+# Next-activity codes of the feed that are derived where the feed has none.
+REFUND, COLLECT, CANCEL, WITHDRAW, INVOICE, RENEW = "11", "CL", "14", "18", "16", "50"
+BANK_WITHDRAWAL = "E"
+NOTICE_FORMS = ("A3", "A4")
+RESCISSION_FORM = "A6"
 
 
-def _t(name: str) -> Column:
-    return F.col("trans_type") == name
+def _is(*types: str) -> Column:
+    return F.col("trans_type").isin(*types)
 
 
 def next_activity() -> Column:
-    """First matching rule wins; the feed's own code, then 50, otherwise."""
-    due, cash, pay = F.col("amount_due"), F.col("cash_amt"), F.col("pay_option")
-    plan = pay.isin("F", "T", "4")
-    rules = [
-        (_t("NEW") & (pay == "E") & (due > 0), "18"),
-        (_t("NEW") & plan & (due == 0), "50"),
-        (_t("NEW") & plan & (due > 0), "16"),
-        (_t("NEW") & plan & (due < 0), "11"),
-        (_t("RENEWAL") & (pay == "E") & (due > 0), "18"),
-        (_t("RENEWAL") & plan & (due > 0), "16"),
-        (_t("PAYMENT") & (F.col("policy_status") == LAPSED) & (due == 0), "50"),
-        (_t("PAYMENT") & (F.col("policy_status") == LAPSED) & (cash < due), "14"),
-        (_t("PAYMENT") & (pay == "E") & (due > 0) & (cash < due), "18"),
-        (_t("PAYMENT") & (pay == "E") & (due == 0) & (cash > 0), "50"),
-        (_t("PAYMENT") & (pay == "F") & (due > 0) & (cash < due), "52"),
-        (_t("PAYMENT") & (pay == "F") & (due == 0) & (cash > 0), "50"),
-        (_t("PAYMENT") & (F.col("act_code") == INVOICE_ACTIVITY), INVOICE_ACTIVITY),
-        (_t("PAYMENT") & (pay == "T") & (due == 0) & (cash > 0), "50"),
-        (_t("PAYMENT") & (due < 0), "11"),
-        (_t("PAYMENT") & (pay == "4") & (due > 0) & (cash < due), "12"),
-        (_t("PAYMENT") & (pay == "4") & (due == 0) & (cash > 0), "50"),
-        ((F.col("policy_status") == LAPSED) & ~_t("PAYMENT"), "14"),
-        (_t("ENDORSEMENT") & (due < 0), "11"),
-        (_t("ENDORSEMENT") & (pay == "E") & (due > F.col("prev_amt_due")), "18"),
-    ]
-    expr = None
-    for cond, code in rules:
-        c = F.coalesce(cond, F.lit(False))
-        expr = F.when(c, F.lit(code)) if expr is None else expr.when(c, F.lit(code))
-    feed = F.when(F.col("act_code").isin(*KNOWN_ACTIVITIES), F.col("act_code"))
-    return expr.otherwise(F.coalesce(feed, F.lit(DEFAULT_ACTIVITY)))
-
-
-def refund_reason() -> Column:
-    return (F.when(_t("PAYMENT") & (F.col("amount_due") < 0), "OVERPAYMENT")
-            .when(_t("ENDORSEMENT") & (F.col("amount_due") < 0), "RETURN_PREMIUM")
-            .when(_t("CANCELLATION") & (F.col("amount_due") < 0), "CANCELLATION_REFUND"))
+    """The feed's code; without one, what the transaction leaves to do.
+
+    Returned premium is refunded, a returned payment collected, an account
+    under notice cancelled and a charge withdrawn or invoiced by pay option.
+    Anything else leaves nothing to do until renewal.
+    """
+    charge = _is("NEW", "RENEWAL", "ENDORSEMENT", "BILL", "BILL_DUE")
+    derived = (F.when(F.col("written_prem") < 0, REFUND)
+               .when(_is("RETURNED"), COLLECT)
+               .when(F.col("bill_form").isin(*NOTICE_FORMS), CANCEL)
+               .when(charge & (F.col("pay_option") == BANK_WITHDRAWAL), WITHDRAW)
+               .when(charge, INVOICE)
+               .otherwise(RENEW))
+    return F.coalesce("act_code", derived)
 
 
 def recap_details(accepted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Detail rows of the ledger: accepted rows with a term start, other than releases.
 
-    ``carry`` names further input columns to pass through unchanged (the
-    nightly load carries the batch date this way instead of joining it back).
+    ``refund_reason`` names the transaction that returned premium.  A
+    reinstatement without a form counts as a rescission notice.  ``carry``
+    names further input columns to pass through unchanged.
     """
-    codes = F.create_map(*[F.lit(x) for kv in TRANS_CODES.items() for x in kv])
-    d = accepted.where((F.col("trans_type") != "RELEASE") & F.col("term_start").isNotNull())
+    code = F.coalesce(*[F.when(_is(*types), F.lit(code)) for code, types in TRANS_CODES.items()])
+    d = accepted.where(~F.col("trans_type").eqNullSafe("RELEASE") & F.col("term_start").isNotNull())
     return d.select(*carry,
         "source_seq", "batch_no", "policy_number", "process_date", "term_start", "addl_key", "trans_type",
-        codes[F.col("trans_type")].alias("trans_code"),
-        codes[F.col("trans_type")].isNull().alias("code_missing"),
+        code.alias("trans_code"), code.isNull().alias("code_missing"),
         "policy_status", "pay_option", "written_prem", "amount_due", "cash_amt", "prev_amt_due", "due_date",
         "commission_amt", "loaded_at",
-        F.coalesce(F.col("bill_form"), F.when(_t("REINSTATE"), F.lit("A6"))).alias("bill_form"),
+        F.coalesce(F.col("bill_form"), F.when(_is("REINSTATE"), RESCISSION_FORM)).alias("bill_form"),
         next_activity().alias("next_act"),
-        refund_reason().alias("refund_reason"),
-        F.when(_t("RETURNED"), "Y").otherwise("N").alias("returned_payment"))
+        F.when(F.col("written_prem") < 0, F.col("trans_type")).alias("refund_reason"),
+        F.when(_is("RETURNED"), "Y").otherwise("N").alias("returned_payment"))
 
 
 def recap_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,249 +92,72 @@ def recap_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DAY_KEY = ["policy_number", "process_date"]
-ORDER = ["term_start", "source_seq", "addl_key"]
-
-LEDGER_COLUMNS = ["policy_number", "process_date", "term_start", "trans_code", "written_prem", "cash_amt",
-                  "amount_due", "prev_amt_due", "bill_form1", "bill_form2", "due_date", "returned_payment",
-                  "next_act", "commission_amt", "transactions"]
-
-
-def _ord() -> Column:
-    return F.struct(*[F.col(c) for c in ORDER])
-
-
-# State of a policy-day after its ordered rows, for the columns whose rules
-# read their own running values.
-STATE_SCHEMA = ("policy_number string, process_date date, term_start date, trans_code string, "
-                "cash_amt decimal(28,2), bill_form1 string, bill_form2 string")
-STATE_COLUMNS = ["term_start", "trans_code", "cash_amt", "bill_form1", "bill_form2"]
-# Rows per output batch of the streaming fold.
-STATE_BATCH_ROWS = 10_000
-# The ledger code of a cash-only day, whose term follows a later term.
-CASH_CODE = "5"
-RESCISSION_FORM = "A6"
-
-
-def _code_step(code, row_code):
-    """Transaction code precedence: R and 6 stick, 4 yields only to 6, 2 only
-    to 4, R and 6, and anything else gives way to the row's code."""
-    if code in ("R", "6"):
-        return code
-    if code == "4":
-        return "6" if row_code == "6" else "4"
-    if code == "2":
-        return row_code if row_code in ("4", "R", "6") else "2"
-    return row_code
-
-
-def _cash_step(cash, prev_type, trans_type, amount):
-    """The cash after one more row, read against the running cash before it.
-
-    A transfer replaces the cash; a payment adds to it after a payment or
-    while it is positive, and replaces it otherwise; a write-off adds unless
-    it equals the running cash; other rows keep it.  NULLs follow SQL: an
-    unknown comparison takes the other branch and NULL propagates through a sum.
-    """
-    if trans_type == "TRANSFER":
-        return amount
-    if trans_type == "WRITE_OFF":
-        if cash is not None and amount is not None and cash != amount:
-            return cash + amount
-        return cash
-    if trans_type == "PAYMENT":
-        if prev_type == "PAYMENT" or (cash is not None and cash > 0):
-            return None if cash is None or amount is None else cash + amount
-        return amount
-    return cash
-
-
-class _DayState:
-    """The running state of one policy-day: seeded by its first row, then
-    advanced row by row, every rule reading the state as it was before the row."""
-
-    __slots__ = ("term", "code", "cash", "form1", "form2", "prev_type")
-
-    def __init__(self, trans_type, code, term, amount, form):
-        self.term, self.code, self.cash = term, code, amount
-        self.form1, self.form2, self.prev_type = form, None, trans_type
-
-    def step(self, trans_type, code, term, amount, form):
-        cancels = trans_type == "CANCELLATION"
-        # A renewal moves the term; so does a later term on a cash-only day.
-        if trans_type == "RENEWAL" or (self.code == CASH_CODE and term is not None
-                                       and self.term is not None and term > self.term):
-            new_term = term
-        else:
-            new_term = self.term
-        # The first form fills slot 1 and a different later one slot 2; a
-        # cancellation clears a rescission notice already in a slot.
-        if self.form1 == RESCISSION_FORM and cancels:
-            form1 = None
-        elif self.form1 is None and form is not None:
-            form1 = form
-        else:
-            form1 = self.form1
-        if self.form2 == RESCISSION_FORM and cancels:
-            form2 = None
-        elif self.form1 is not None and form is not None and form != self.form1:
-            form2 = form
-        else:
-            form2 = self.form2
-        self.cash = _cash_step(self.cash, self.prev_type, trans_type, amount)
-        self.code = _code_step(self.code, code)
-        self.term, self.form1, self.form2, self.prev_type = new_term, form1, form2, trans_type
-
-
-def _state_fold(batches):
-    """Walk detail rows sorted by policy-day and order; emit each day's final state.
-
-    The state is a handful of values, so a policy-day of any size streams
-    through without being held in memory; a day may span batches.
-    """
-    import pandas as pd
-
-    def frame(rows):
-        return pd.DataFrame(rows, columns=["policy_number", "process_date", *STATE_COLUMNS])
-
-    key, state, out = None, None, []
-    for pdf in batches:
-        columns = [pdf[c].tolist() for c in ("policy_number", "process_date", "trans_type", "trans_code",
-                                             "term_start", "cash_amt", "bill_form")]
-        for pol, day, typ, code, term, amount, form in zip(*columns):
-            if (pol, day) != key:
-                if key is not None:
-                    out.append((*key, state.term, state.code, state.cash, state.form1, state.form2))
-                key, state = (pol, day), _DayState(typ, code, term, amount, form)
-            else:
-                state.step(typ, code, term, amount, form)
-        if len(out) >= STATE_BATCH_ROWS:
-            yield frame(out)
-            out = []
-    if key is not None:
-        out.append((*key, state.term, state.code, state.cash, state.form1, state.form2))
-    yield frame(out)
-
-
-def day_states(details: DataFrame) -> DataFrame:
-    """Term, code, cash and bill forms of each policy-day, folded row by row.
-
-    These rules read their own running values (a payment replaces a cash that
-    is not positive; a cash-only day follows a later term; a cancellation
-    clears a rescission notice only once it is there), so no window
-    expression states them.  Rows are hash-partitioned by policy-day, sorted
-    in transaction order and walked by a small streaming fold with constant
-    state per day; only seven narrow columns cross into Python.
-    """
-    rows = (details.select(*DAY_KEY, *ORDER, "trans_type", "trans_code", "cash_amt", "bill_form")
-            .repartition(*DAY_KEY).sortWithinPartitions(*DAY_KEY, *ORDER)
-            .select(*DAY_KEY, "trans_type", "trans_code", "term_start", "cash_amt", "bill_form"))
-    return rows.mapInPandas(_state_fold, STATE_SCHEMA)
+# Columns that add up.  Cash excludes write-offs, which are money given up, not received.
+SUMS = ["written_prem", "cash_amt", "written_off", "commission_amt", "returned_payments", "transactions"]
+# Order keys, each with the columns that come from the row where it is greatest: the
+# newest transaction, the newest bill and the weightiest transaction.
+PICKS = {
+    "term_start": [],
+    "batch_no": [],
+    "last_seq": ["next_act"],
+    "bill_seq": ["bill_form", "amount_due", "due_date"],
+    "trans_rank": ["trans_code"],
+}
+LEDGER_COLUMNS = [*DAY_KEY, *SUMS, *[c for order, values in PICKS.items() for c in (order, *values)]]
 
 
 def fold_policy_days(details: DataFrame) -> DataFrame:
-    """One ledger row per policy and process date from the day's ordered transactions.
-
-    Premium, amounts, due date, flags and counts are window and aggregate
-    expressions over the day's ordered rows (one shuffle); term, code, cash
-    and bill forms come from :func:`day_states`.
-    """
-    w = Window.partitionBy(*DAY_KEY).orderBy(*ORDER)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*DAY_KEY)
-    prev = F.lag("trans_type").over(w)
-    d = details.withColumn("_prev", prev).withColumn("_seed", F.col("_prev").isNull())
-    p, s = F.col("_prev"), F.col("_seed")
-    # Written premium: summed for endorsement -> new, endorsement -> endorsement and
-    # new -> cancellation; replaced by cancellations, reinstatements, endorsements,
-    # renewals and new business after a payment; kept otherwise.
-    summed = ((_t("NEW") & (p == "ENDORSEMENT")) | (_t("ENDORSEMENT") & (p == "ENDORSEMENT"))
-              | (_t("CANCELLATION") & (p == "NEW")))
-    replaced = s | (~summed & (F.col("trans_type").isin("CANCELLATION", "REINSTATE", "ENDORSEMENT", "RENEWAL")
-                               | (_t("NEW") & (p == "PAYMENT"))))
-    d = d.withColumn("_p_reset", F.coalesce(replaced, F.lit(False))) \
-        .withColumn("_p_add", F.when(F.col("_p_reset") | F.coalesce(summed, F.lit(False)),
-                                     F.col("written_prem")).otherwise(F.lit(0)))
-    d = d.withColumn("_p_seg", F.sum(F.col("_p_reset").cast("int")).over(run)) \
-        .withColumn("_p_last", F.max("_p_seg").over(whole))
-    o = _ord()
-    amount_taken = s | ~(F.coalesce(p.isin("BILL", "BILL_DUE"), F.lit(False))
-                         | (_t("NEW") & F.coalesce(p == "PAYMENT", F.lit(False))))
-    prev_due_taken = s | F.col("trans_type").isin("PAYMENT", "REINSTATE", "TRANSFER") \
-        | F.coalesce(p == "BILL_DUE", F.lit(False))
-    agg = d.groupBy(*DAY_KEY).agg(
-        F.sum(F.when(F.col("_p_seg") == F.col("_p_last"), F.col("_p_add"))).alias("written_prem"),
-        F.max_by(F.col("amount_due"), F.when(amount_taken, o)).alias("amount_due"),
-        F.max_by(F.col("prev_amt_due"), F.when(prev_due_taken, o)).alias("prev_amt_due"),
-        F.max_by(F.col("due_date"), F.when(F.col("bill_form") == "A3", o)).alias("_notice_due"),
-        F.min_by(F.col("due_date"), F.when(F.col("due_date").isNotNull(), o)).alias("_first_due"),
-        F.max(F.col("returned_payment")).alias("returned_payment"),
-        F.max_by("next_act", o).alias("next_act"),
-        F.sum("commission_amt").alias("commission_amt"),
-        F.count(F.lit(1)).alias("transactions"))
-    agg = agg.join(day_states(details), DAY_KEY, "left")
-    return agg.select(
-        "policy_number", "process_date", "term_start", "trans_code", "written_prem", "cash_amt", "amount_due",
-        "prev_amt_due", "bill_form1", "bill_form2",
-        F.coalesce(F.col("_notice_due"), F.col("_first_due")).alias("due_date"),
-        "returned_payment", "next_act", "commission_amt", "transactions")
-
-
-# Activity codes the ledger keeps when a later fold arrives for the same day.
-KEPT_ACTIVITIES = ("60", "62")
+    """One ledger row per policy and process date.  NULL amounts count as zero."""
+    def amount(column: str, counted: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.when(counted, F.col(column)), F.lit(0).cast("decimal(18,2)"))
+
+    written_off = F.col("trans_type").eqNullSafe("WRITE_OFF")
+    billed = F.col("trans_code") == "BILL"
+    rows = details.select(
+        *DAY_KEY, "term_start", "batch_no", "next_act", "trans_code",
+        amount("written_prem").alias("written_prem"),
+        amount("cash_amt", ~written_off).alias("cash_amt"),
+        amount("cash_amt", written_off).alias("written_off"),
+        amount("commission_amt").alias("commission_amt"),
+        (F.col("returned_payment") == "Y").cast("long").alias("returned_payments"),
+        F.lit(1).cast("long").alias("transactions"),
+        F.col("source_seq").alias("last_seq"),
+        F.when(billed, F.col("source_seq")).alias("bill_seq"),
+        *[F.when(billed, F.col(c)).alias(c) for c in PICKS["bill_seq"]],
+        F.array_position(F.array(*[F.lit(c) for c in TRANS_CODES]), F.col("trans_code")).alias("trans_rank"))
+    folded = rows.groupBy(*DAY_KEY).agg(
+        *[F.sum(c).alias(c) for c in SUMS],
+        *[F.max(F.struct(order, *values)).alias(f"_{order}") for order, values in PICKS.items()])
+    picked = [F.col(f"_{order}")[c].alias(c) for order, values in PICKS.items() for c in (order, *values)]
+    return folded.select(*DAY_KEY, *SUMS, *picked)
 
 
 def merge_ledger(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge tonight's fold into the ledger on (policy, process date, term start).
+    """The ledger with a fold of further transactions added to it.
 
-    A matched row keeps its transaction code and pending activity (60, 62),
-    adds premium, cash, commission and counts, takes tonight's amounts and
-    keeps its first bill forms and due date.  ``origin`` says I (inserted),
-    U (updated) or K (kept as it was).
+    The two must not share transactions.  Merging two folds gives what one
+    fold of all their rows gives.
     """
-    def t(c: str) -> Column:
-        return F.col(f"t_{c}")
-
-    def s(c: str) -> Column:
-        return F.col(f"s_{c}")
-
-    def add(c: str) -> Column:
-        return F.coalesce(t(c), F.lit(0)) + F.coalesce(s(c), F.lit(0))
-
-    update = {
-        "trans_code": F.coalesce(t("trans_code"), s("trans_code")),
-        "written_prem": add("written_prem"), "cash_amt": add("cash_amt"),
-        "amount_due": s("amount_due"), "prev_amt_due": s("prev_amt_due"),
-        "bill_form1": F.coalesce(t("bill_form1"), s("bill_form1")),
-        "bill_form2": F.coalesce(t("bill_form2"), s("bill_form2")),
-        "due_date": F.coalesce(t("due_date"), s("due_date")),
-        "returned_payment": F.greatest(t("returned_payment"), s("returned_payment")),
-        "next_act": F.when(t("next_act").isin(*KEPT_ACTIVITIES), t("next_act")).otherwise(s("next_act")),
-        "commission_amt": add("commission_amt"), "transactions": add("transactions"),
-    }
-    return merge_upsert(ledger.select(*LEDGER_COLUMNS), incoming.select(*LEDGER_COLUMNS),
-                        ["policy_number", "process_date", "term_start"], update)
-
-
-def rows_by_batch_date(accepted: DataFrame, headers: DataFrame) -> DataFrame:
-    """Accepted rows with the date of the batch that delivered them."""
-    dates = headers.select("batch_no", "batch_date").dropDuplicates(["batch_no"])
-    return accepted.join(dates, "batch_no", "left")
+    update = {c: F.col(f"t_{c}") + F.col(f"s_{c}") for c in SUMS}
+    for order, values in PICKS.items():
+        newer = F.coalesce(F.col(f"s_{order}") > F.col(f"t_{order}"), F.col(f"t_{order}").isNull())
+        update |= {c: F.when(newer, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")) for c in (order, *values)}
+    return merge_upsert(ledger.select(*LEDGER_COLUMNS), incoming.select(*LEDGER_COLUMNS), DAY_KEY,
+                        update).select(*LEDGER_COLUMNS)
 
 
 def ledger_from_accepted(accepted: DataFrame, headers: DataFrame, night: dt.date | None = None) -> DataFrame:
-    """The ledger after the night's batches are folded and merged, from accepted rows.
+    """The ledger of all batches before ``night``, with the night's batches merged into it.
 
-    Rows delivered before ``night`` (default: the newest successful batch
-    date) form the existing ledger; the night's rows are folded and merged
-    into it.  ``accepted`` may be the staged table of a nightly run.
+    ``night`` is the newest successful batch date unless given.
     """
-    acc = rows_by_batch_date(accepted, headers)
+    ok = headers.where(F.col("success_failure") == "S")
     if night is None:
-        night = scalar(headers.where(F.col("success_failure") == "S").agg(F.max("batch_date").alias("d")), "d")
-    details = recap_details(acc, carry=("batch_date",))
-    earlier = fold_policy_days(details.where(F.col("batch_date") < F.lit(night)))
-    tonight = fold_policy_days(details.where(F.col("batch_date") >= F.lit(night)))
-    return merge_ledger(earlier, tonight)
+        night = scalar(ok.agg(F.max("batch_date").alias("d")), "d")
+    tonight = ok.where(F.col("batch_date") >= F.lit(night)).select("batch_no").distinct()
+    details = recap_details(accepted)
+    earlier = fold_policy_days(details.join(tonight, "batch_no", "left_anti"))
+    return merge_ledger(earlier, fold_policy_days(details.join(tonight, "batch_no", "left_semi")))
 
 
 def nightly_ledger(billing: DataFrame, headers: DataFrame, night: dt.date | None = None) -> DataFrame:
@@ -375,50 +171,44 @@ def recap_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nightly_ledger(t.billing_txn, t.batch_headers)
 
 
-# Pending-activity codes on the policy that the propagated next activity never replaces.
-PENDING_ACTIVITIES = ("60", "61", "62", "90", "91")
-# Months between instalments by pay option: ten-pay monthly, four-pay quarterly.
-INSTALMENT_MONTHS = {"T": 1, "4": 3, "E": 1}
+STATE = ["last_billed", "ledger_act", "bill_form", "amount_due", "next_due"]
 
 
-def propagate(ledger: DataFrame, policy_versions: DataFrame) -> DataFrame:
-    """Copy the newest ledger state onto each current policy in six ordered updates.
+def account_states(ledger: DataFrame) -> DataFrame:
+    """Each policy's billing state after every day in the ledger; a bill stands until the next one.
+
+    The window holds one row per day of a policy, however many transactions it has.
+    """
+    days = Window.partitionBy("policy_number").orderBy("process_date")
+    bill = F.last(F.when(F.col("bill_seq").isNotNull(), F.struct("process_date", *PICKS["bill_seq"])), True).over(days)
+    return ledger.withColumn("_bill", bill).select(
+        *DAY_KEY, F.col("_bill.process_date").alias("last_billed"), F.col("next_act").alias("ledger_act"),
+        "_bill.bill_form", "_bill.amount_due", F.col("_bill.due_date").alias("next_due"))
 
-    1. last billed date, 2. next activity (a pending code on the policy is
-    kept), 3. bill form, 4. amount due, 5. the next instalment date, advanced
-    by the plan's interval when the newest form is an invoice, 6. the notice
-    flag, which an invoice clears.
 
-    Every update reads the same source, the newest ledger row of the policy
-    (one row per policy, a partial aggregate), so the chain is one left join
-    followed by the six updates as column expressions in order; a later
-    update sees the values the earlier ones set.
+def propagate(ledger: DataFrame, policy_versions: DataFrame) -> DataFrame:
+    """Billing state copied onto policies and onto their history.
+
+    ``target`` is ``policy`` for the row of each current policy, which gets the
+    newest state, and ``history`` for every policy version, which gets the
+    state on its run date.  Six updates follow each other: date of the last
+    bill, its form, its amount, its due date, the next activity (a pending one
+    on the policy stays) and the notice flag, which reads the form and amount
+    just set.
     """
-    cur = current_policies(policy_versions, ["pay_option", "act_code_02"]).select(
-        "policy_number", "run_date", "pay_option", "act_code_02")
-    newest = latest_row(ledger, "policy_number", ["process_date", "term_start"],
-                        ["next_act", "bill_form1", "bill_form2", "amount_due", "due_date"])
-    src = newest.select("policy_number", F.col("process_date").alias("_src_billed"),
-                        F.col("next_act").alias("_src_next_act"),
-                        F.coalesce("bill_form2", "bill_form1").alias("_src_form"),
-                        F.col("amount_due").alias("_src_due"), F.col("due_date").alias("_src_due_date"))
-    out = cur.join(src, "policy_number", "left")
-    pending = null_safe_in(F.col("act_code_02"), PENDING_ACTIVITIES)
-    months = F.create_map(*[F.lit(x) for kv in INSTALMENT_MONTHS.items() for x in kv])
-    step = months[F.col("pay_option")]
-    invoice = F.coalesce(F.col("bill_form") == "A10", F.lit(False))
-    out = (out.withColumn("last_billed", F.col("_src_billed"))
-           .withColumn("next_act", F.when(pending, F.col("act_code_02")).otherwise(F.col("_src_next_act")))
-           .withColumn("bill_form", F.col("_src_form"))
-           .withColumn("amount_due", F.col("_src_due"))
-           .withColumn("next_due", F.when(invoice & step.isNotNull(), F.add_months("_src_due_date", step))
-                       .otherwise(F.col("_src_due_date")))
-           .withColumn("under_notice", F.coalesce(F.col("bill_form") == "A3", F.lit(False)) & ~invoice))
-    return out.select("policy_number", "run_date", "last_billed", "next_act", "bill_form", "amount_due",
-                      "next_due", "under_notice")
+    columns = ["policy_number", "run_date", "version_id", "act_code_02"]
+    policies = current_policies(policy_versions, ["act_code_02"]).select(
+        F.lit("policy").alias("target"), *columns, F.lit(dt.date(9999, 12, 31)).alias("as_of"))
+    history = policy_versions.select(F.lit("history").alias("target"), *columns, F.col("run_date").alias("as_of"))
+    out = asof_join(policies.unionByName(history.distinct()), account_states(ledger), "policy_number", "as_of",
+                    "process_date", STATE, strict=False)
+    notice = F.col("bill_form").isin(*NOTICE_FORMS) & (F.col("amount_due") > 0)
+    return out.select("target", "policy_number", "run_date", "version_id", "last_billed", "bill_form", "amount_due",
+                      "next_due", F.coalesce("act_code_02", "ledger_act").alias("next_act"),
+                      F.coalesce(notice, F.lit(False)).alias("under_notice"))
 
 
 def recap_propagate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Billing state copied from the ledger onto the current policies."""
+    """Billing state copied from the ledger onto the current policies and the policy history."""
     t = Tables(spark, tables_dir)
     return propagate(nightly_ledger(t.billing_txn, t.batch_headers), t.policy_versions)

@@ -1,152 +1,45 @@
--- The recap ledger after the newest night: ledger detail rows (see recap_detail) are folded per policy and process
--- date, separately for rows delivered before the newest successful batch date and on or after it, and the night's
--- fold is merged into the earlier one on (policy, process date, term start).  The fold walks each policy-day's rows
--- in (term start, source_seq, additional key) order, each rule reading the state left by the previous row: the term
--- changes on a renewal, or to a later term while the day is cash only (code 5); the code keeps R or 6, keeps 4
--- unless a 6 follows, keeps 2 unless a 4, R or 6 follows, and otherwise takes the row's code; premium adds for new
--- business after an endorsement, an endorsement after an endorsement and a cancellation after new business, is
--- replaced by cancellations, reinstatements, endorsements, renewals and new business after a payment, and is
--- otherwise kept; cash is replaced by a transfer, adds a payment after a payment or while positive (else takes it),
--- and adds a write-off unless it equals the running cash; the amount due is kept after a bill, a late bill, or a
--- payment followed by new business; the previous amount due is taken from payments, reinstatements, transfers and
--- rows after a late bill.  Bill forms: the first form fills slot 1 and a later different one slot 2; a cancellation
--- clears an A6 already in a slot.  Due date: the last cancellation notice's, else the first known.  A merged row
--- keeps its code, forms and due date and pending activity 60 or 62, adds premium, cash, commission and counts, and
--- takes the night's amounts (origin U); others are I (night only) or K (earlier only).
-WITH RECURSIVE ok AS (
+-- The recap ledger: per policy and process date the sums of its transactions, the state after the newest one,
+-- the newest bill and the weightiest transaction code.
+WITH ok AS (
     SELECT DISTINCT batch_no FROM batch_headers WHERE success_failure = 'S'
-), ranked AS (
-    SELECT b.*, row_number() OVER (PARTITION BY source_seq ORDER BY batch_no) AS rn
-    FROM billing_txn b WHERE b.batch_no IN (SELECT batch_no FROM ok)
-), acc AS (
-    SELECT * REPLACE (rtrim(policy_number) AS policy_number) FROM ranked WHERE rn = 1
-), d AS (
-    SELECT *, CASE trans_type WHEN 'NEW' THEN '4' WHEN 'RENEWAL' THEN 'R' WHEN 'ENDORSEMENT' THEN '2'
-                              WHEN 'REINSTATE' THEN '2' WHEN 'CANCELLATION' THEN '6' WHEN 'PAYMENT' THEN '5'
-                              WHEN 'WRITE_OFF' THEN '5' WHEN 'RETURNED' THEN '5' WHEN 'TRANSFER' THEN '5'
-                              WHEN 'BILL' THEN '0' WHEN 'BILL_DUE' THEN '0' END AS code
-    FROM acc WHERE trans_type <> 'RELEASE' AND term_start IS NOT NULL
-), det AS (
+), accepted AS (
+    SELECT * REPLACE (rtrim(policy_number) AS policy_number) FROM billing_txn WHERE batch_no IN (SELECT batch_no FROM ok)
+    QUALIFY row_number() OVER (PARTITION BY source_seq ORDER BY batch_no) = 1
+), detail AS (
     SELECT source_seq, batch_no, policy_number, process_date, term_start, addl_key, trans_type,
-           code AS trans_code, code IS NULL AS code_missing, policy_status, pay_option, written_prem, amount_due,
-           cash_amt, prev_amt_due, due_date, commission_amt, loaded_at,
-           coalesce(bill_form, CASE WHEN trans_type = 'REINSTATE' THEN 'A6' END) AS bill_form,
-           CASE
-               WHEN trans_type = 'NEW' AND pay_option = 'E' AND amount_due > 0 THEN '18'
-               WHEN trans_type = 'NEW' AND pay_option IN ('F', 'T', '4') AND amount_due = 0 THEN '50'
-               WHEN trans_type = 'NEW' AND pay_option IN ('F', 'T', '4') AND amount_due > 0 THEN '16'
-               WHEN trans_type = 'NEW' AND pay_option IN ('F', 'T', '4') AND amount_due < 0 THEN '11'
-               WHEN trans_type = 'RENEWAL' AND pay_option = 'E' AND amount_due > 0 THEN '18'
-               WHEN trans_type = 'RENEWAL' AND pay_option IN ('F', 'T', '4') AND amount_due > 0 THEN '16'
-               WHEN trans_type = 'PAYMENT' AND policy_status = 'L' AND amount_due = 0 THEN '50'
-               WHEN trans_type = 'PAYMENT' AND policy_status = 'L' AND cash_amt < amount_due THEN '14'
-               WHEN trans_type = 'PAYMENT' AND pay_option = 'E' AND amount_due > 0 AND cash_amt < amount_due THEN '18'
-               WHEN trans_type = 'PAYMENT' AND pay_option = 'E' AND amount_due = 0 AND cash_amt > 0 THEN '50'
-               WHEN trans_type = 'PAYMENT' AND pay_option = 'F' AND amount_due > 0 AND cash_amt < amount_due THEN '52'
-               WHEN trans_type = 'PAYMENT' AND pay_option = 'F' AND amount_due = 0 AND cash_amt > 0 THEN '50'
-               WHEN trans_type = 'PAYMENT' AND act_code = '16' THEN '16'
-               WHEN trans_type = 'PAYMENT' AND pay_option = 'T' AND amount_due = 0 AND cash_amt > 0 THEN '50'
-               WHEN trans_type = 'PAYMENT' AND amount_due < 0 THEN '11'
-               WHEN trans_type = 'PAYMENT' AND pay_option = '4' AND amount_due > 0 AND cash_amt < amount_due THEN '12'
-               WHEN trans_type = 'PAYMENT' AND pay_option = '4' AND amount_due = 0 AND cash_amt > 0 THEN '50'
-               WHEN policy_status = 'L' AND trans_type <> 'PAYMENT' THEN '14'
-               WHEN trans_type = 'ENDORSEMENT' AND amount_due < 0 THEN '11'
-               WHEN trans_type = 'ENDORSEMENT' AND pay_option = 'E' AND amount_due > prev_amt_due THEN '18'
-               WHEN act_code IN ('11', '12', '14', '16', '18', '50', '52', 'EP', 'CL', '60', '62') THEN act_code
-               ELSE '50'
-           END AS next_act,
-           CASE WHEN trans_type = 'PAYMENT' AND amount_due < 0 THEN 'OVERPAYMENT'
-                WHEN trans_type = 'ENDORSEMENT' AND amount_due < 0 THEN 'RETURN_PREMIUM'
-                WHEN trans_type = 'CANCELLATION' AND amount_due < 0 THEN 'CANCELLATION_REFUND' END AS refund_reason,
+           CASE WHEN trans_type IN ('BILL', 'BILL_DUE') THEN 'BILL'
+                WHEN trans_type IN ('PAYMENT', 'RETURNED', 'TRANSFER', 'WRITE_OFF') THEN 'CASH'
+                WHEN trans_type IN ('ENDORSEMENT', 'REINSTATE') THEN 'CHANGE'
+                WHEN trans_type = 'RENEWAL' THEN 'RENEW' WHEN trans_type = 'NEW' THEN 'NEW'
+                WHEN trans_type = 'CANCELLATION' THEN 'CANCEL' END AS trans_code,
+           trans_code IS NULL AS code_missing, policy_status, pay_option, written_prem, amount_due, cash_amt,
+           prev_amt_due, due_date, commission_amt, loaded_at,
+           coalesce(billing.bill_form, CASE WHEN trans_type = 'REINSTATE' THEN 'A6' END) AS bill_form,
+           CASE WHEN act_code IS NOT NULL THEN act_code
+                WHEN written_prem < 0 THEN '11'
+                WHEN trans_type = 'RETURNED' THEN 'CL'
+                WHEN billing.bill_form IN ('A3', 'A4') THEN '14'
+                WHEN trans_type IN ('NEW', 'RENEWAL', 'ENDORSEMENT', 'BILL', 'BILL_DUE')
+                    THEN CASE WHEN pay_option = 'E' THEN '18' ELSE '16' END
+                ELSE '50' END AS next_act,
+           CASE WHEN written_prem < 0 THEN trans_type END AS refund_reason,
            CASE WHEN trans_type = 'RETURNED' THEN 'Y' ELSE 'N' END AS returned_payment
-    FROM d
-), night AS (
-    SELECT max(batch_date) AS d FROM batch_headers WHERE success_failure = 'S'
-), seq AS (
-    SELECT det.*, h.batch_date >= (SELECT d FROM night) AS tonight,
-           row_number() OVER (PARTITION BY det.policy_number, det.process_date, h.batch_date >= (SELECT d FROM night)
-                              ORDER BY det.term_start, det.source_seq, det.addl_key) AS rn
-    FROM det JOIN batch_headers h ON h.batch_no = det.batch_no
-), fold AS (
-    SELECT policy_number, process_date, tonight, rn, term_start AS term, trans_code AS code, written_prem AS prem,
-           cash_amt AS cash, amount_due AS amt, prev_amt_due AS prev_due, trans_type AS ptype,
-           bill_form AS form1, NULL::VARCHAR AS form2, bill_form = 'A3' AS notice_seen,
-           CASE WHEN bill_form = 'A3' THEN due_date END AS notice_due, due_date AS first_due,
-           trans_type = 'CANCELLATION' AS cancelled, returned_payment AS returned, next_act,
-           commission_amt AS commission, 1 AS n
-    FROM seq WHERE rn = 1
-    UNION ALL
-    SELECT f.policy_number, f.process_date, f.tonight, r.rn,
-           CASE WHEN r.trans_type = 'RENEWAL' OR (f.code = '5' AND r.term_start > f.term) THEN r.term_start
-                ELSE f.term END,
-           CASE WHEN f.code IN ('R', '6') THEN f.code
-                WHEN f.code = '4' THEN CASE WHEN r.trans_code = '6' THEN '6' ELSE '4' END
-                WHEN f.code = '2' THEN CASE WHEN r.trans_code IN ('4', 'R', '6') THEN r.trans_code ELSE '2' END
-                ELSE r.trans_code END,
-           CASE WHEN (r.trans_type = 'NEW' AND f.ptype = 'ENDORSEMENT') OR (r.trans_type = 'ENDORSEMENT' AND f.ptype = 'ENDORSEMENT')
-                     OR (r.trans_type = 'CANCELLATION' AND f.ptype = 'NEW') THEN f.prem + r.written_prem
-                WHEN r.trans_type IN ('CANCELLATION', 'REINSTATE', 'ENDORSEMENT', 'RENEWAL')
-                     OR (r.trans_type = 'NEW' AND f.ptype = 'PAYMENT') THEN r.written_prem
-                ELSE f.prem END,
-           CASE WHEN r.trans_type = 'TRANSFER' THEN r.cash_amt
-                WHEN r.trans_type = 'WRITE_OFF' THEN CASE WHEN f.cash <> r.cash_amt THEN f.cash + r.cash_amt ELSE f.cash END
-                WHEN r.trans_type = 'PAYMENT' THEN CASE WHEN f.ptype = 'PAYMENT' OR f.cash > 0 THEN f.cash + r.cash_amt
-                                                        ELSE r.cash_amt END
-                ELSE f.cash END,
-           CASE WHEN f.ptype IN ('BILL', 'BILL_DUE') OR (r.trans_type = 'NEW' AND f.ptype = 'PAYMENT') THEN f.amt
-                ELSE r.amount_due END,
-           CASE WHEN r.trans_type IN ('PAYMENT', 'REINSTATE', 'TRANSFER') OR f.ptype = 'BILL_DUE' THEN r.prev_amt_due
-                ELSE f.prev_due END,
-           r.trans_type,
-           CASE WHEN f.form1 = 'A6' AND r.trans_type = 'CANCELLATION' THEN NULL
-                ELSE coalesce(f.form1, r.bill_form) END,
-           CASE WHEN f.form2 = 'A6' AND r.trans_type = 'CANCELLATION' THEN NULL
-                WHEN f.form1 IS NOT NULL AND r.bill_form IS NOT NULL AND r.bill_form <> f.form1 THEN r.bill_form
-                ELSE f.form2 END,
-           f.notice_seen OR coalesce(r.bill_form = 'A3', false),
-           CASE WHEN r.bill_form = 'A3' THEN r.due_date ELSE f.notice_due END,
-           coalesce(f.first_due, r.due_date),
-           f.cancelled OR r.trans_type = 'CANCELLATION', greatest(f.returned, r.returned_payment), r.next_act,
-           f.commission + r.commission_amt, f.n + 1
-    FROM fold f JOIN seq r ON r.policy_number = f.policy_number AND r.process_date = f.process_date
-                         AND r.tonight = f.tonight AND r.rn = f.rn + 1
-), folded AS (
-    SELECT policy_number, process_date, tonight, term AS term_start, code AS trans_code, prem AS written_prem,
-           cash AS cash_amt, amt AS amount_due, prev_due AS prev_amt_due,
-           form1 AS bill_form1, form2 AS bill_form2,
-           CASE WHEN notice_seen AND notice_due IS NOT NULL THEN notice_due ELSE first_due END AS due_date,
-           returned AS returned_payment, next_act, commission AS commission_amt, n AS transactions
-    FROM (SELECT *, max(rn) OVER (PARTITION BY policy_number, process_date, tonight) AS last_rn FROM fold)
-    WHERE rn = last_rn
-), t AS (
-    SELECT * FROM folded WHERE NOT tonight
-), s AS (
-    SELECT * FROM folded WHERE tonight
+    FROM accepted AS billing WHERE trans_type IS DISTINCT FROM 'RELEASE' AND term_start IS NOT NULL
+), ledger AS (
+    SELECT policy_number, process_date,
+           coalesce(sum(written_prem), 0) AS written_prem,
+           coalesce(sum(cash_amt) FILTER (trans_type IS DISTINCT FROM 'WRITE_OFF'), 0) AS cash_amt,
+           coalesce(sum(cash_amt) FILTER (trans_type = 'WRITE_OFF'), 0) AS written_off,
+           coalesce(sum(commission_amt), 0) AS commission_amt,
+           count(*) FILTER (trans_type = 'RETURNED') AS returned_payments, count(*) AS transactions,
+           max(term_start) AS term_start, max(batch_no) AS batch_no, max(source_seq) AS last_seq,
+           arg_max(next_act, source_seq) AS next_act,
+           max(source_seq) FILTER (trans_code = 'BILL') AS bill_seq,
+           struct_extract(arg_max({'v': bill_form}, source_seq) FILTER (trans_code = 'BILL'), 'v') AS bill_form,
+           struct_extract(arg_max({'v': amount_due}, source_seq) FILTER (trans_code = 'BILL'), 'v') AS amount_due,
+           struct_extract(arg_max({'v': due_date}, source_seq) FILTER (trans_code = 'BILL'), 'v') AS due_date,
+           max(list_position(['BILL', 'CASH', 'CHANGE', 'RENEW', 'NEW', 'CANCEL'], trans_code)) AS trans_rank,
+           ['BILL', 'CASH', 'CHANGE', 'RENEW', 'NEW', 'CANCEL'][trans_rank] AS trans_code
+    FROM detail GROUP BY policy_number, process_date
 )
-SELECT coalesce(t.policy_number, s.policy_number) AS policy_number,
-       coalesce(t.process_date, s.process_date) AS process_date, coalesce(t.term_start, s.term_start) AS term_start,
-       coalesce(t.trans_code, s.trans_code) AS trans_code,
-       CASE WHEN t.policy_number IS NULL THEN s.written_prem WHEN s.policy_number IS NULL THEN t.written_prem
-            ELSE coalesce(t.written_prem, 0) + coalesce(s.written_prem, 0) END AS written_prem,
-       CASE WHEN t.policy_number IS NULL THEN s.cash_amt WHEN s.policy_number IS NULL THEN t.cash_amt
-            ELSE coalesce(t.cash_amt, 0) + coalesce(s.cash_amt, 0) END AS cash_amt,
-       CASE WHEN s.policy_number IS NULL THEN t.amount_due ELSE s.amount_due END AS amount_due,
-       CASE WHEN s.policy_number IS NULL THEN t.prev_amt_due ELSE s.prev_amt_due END AS prev_amt_due,
-       CASE WHEN t.policy_number IS NULL THEN s.bill_form1 WHEN s.policy_number IS NULL THEN t.bill_form1
-            ELSE coalesce(t.bill_form1, s.bill_form1) END AS bill_form1,
-       CASE WHEN t.policy_number IS NULL THEN s.bill_form2 WHEN s.policy_number IS NULL THEN t.bill_form2
-            ELSE coalesce(t.bill_form2, s.bill_form2) END AS bill_form2,
-       CASE WHEN t.policy_number IS NULL THEN s.due_date WHEN s.policy_number IS NULL THEN t.due_date
-            ELSE coalesce(t.due_date, s.due_date) END AS due_date,
-       CASE WHEN t.policy_number IS NULL THEN s.returned_payment WHEN s.policy_number IS NULL THEN t.returned_payment
-            ELSE greatest(t.returned_payment, s.returned_payment) END AS returned_payment,
-       CASE WHEN t.policy_number IS NULL THEN s.next_act WHEN s.policy_number IS NULL THEN t.next_act
-            WHEN t.next_act IN ('60', '62') THEN t.next_act ELSE s.next_act END AS next_act,
-       CASE WHEN t.policy_number IS NULL THEN s.commission_amt WHEN s.policy_number IS NULL THEN t.commission_amt
-            ELSE coalesce(t.commission_amt, 0) + coalesce(s.commission_amt, 0) END AS commission_amt,
-       CASE WHEN t.policy_number IS NULL THEN s.transactions WHEN s.policy_number IS NULL THEN t.transactions
-            ELSE t.transactions + s.transactions END AS transactions,
-       CASE WHEN t.policy_number IS NOT NULL AND s.policy_number IS NOT NULL THEN 'U'
-            WHEN t.policy_number IS NULL THEN 'I' ELSE 'K' END AS origin
-FROM t FULL OUTER JOIN s ON t.policy_number = s.policy_number AND t.process_date = s.process_date
-                        AND t.term_start = s.term_start
+SELECT * FROM ledger
