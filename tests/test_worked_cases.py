@@ -4,11 +4,13 @@ out by hand from the business rules."""
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators.asof import asof_join
 from tideline.operators.changes import update_from
-from tideline.plans import billing, interface, renewals
+from tideline.plans import billing, interface, quotes, renewals
+from tideline.sources.fixed_width import encode_records
 
 D = dt.date
 
@@ -126,3 +128,25 @@ def test_prior_premium_reversal_rounding(spark):
     got = {r["cov_code"]: r["reversal"] for r in billing.prior_reversals(acc, pv, ru, cov).collect()}
     # -2.495 rounds to -2.50 in cents, and to -3 in dollars.
     assert got == {"100": Decimal("-3.00"), "990": Decimal("-2.50")}
+
+
+@pytest.mark.parametrize("premium", ["-1.00", "1000000000.00"])
+def test_a_premium_that_does_not_fit_its_field_stops_the_encoding(spark, premium):
+    rows = spark.createDataFrame([(Decimal(premium),)], "total_prem decimal(18,2)")
+    with pytest.raises(Exception, match="total_prem does not fit"):
+        rows.select(encode_records(rows)).collect()
+
+
+def test_quote_facts_pair_vehicles_with_drivers_allowed_on_them(spark):
+    day = dt.date(2024, 1, 5)
+    events = spark.createDataFrame([("P1", "01", "Q", dt.datetime(2024, 1, 5), "ann", day)],
+                                   "policy_number string, line string, status string, date_entered timestamp, "
+                                   "user_entered string, effective date")
+    versions = spark.createDataFrame([("P1", day, "A")], "policy_number string, run_date date, status string")
+    units = spark.createDataFrame([("P1", day, 1, "V1"), ("P1", day, 2, "V2")],
+                                  "policy_number string, run_date date, item_seq int, vin string")
+    drivers = spark.createDataFrame([("P1", day, "DR", "D1", [False, True]), ("P1", day, "DR", "D2", None)],
+                                    "policy_number string, run_date date, name_type string, licence string, "
+                                    "excluded_units array<boolean>")
+    facts = quotes.quote_fact_rows(events, versions, units, drivers)
+    assert sorted((r.vin, r.licence) for r in facts.collect()) == [("V1", "D1"), ("V1", "D2"), ("V2", "D2")]

@@ -167,12 +167,6 @@ def new_payroll_payers(parties: DataFrame) -> DataFrame:
     return party_enrichment(parties).where("new_payor").select("policy_number", "run_date", "name")
 
 
-def _recode_limit(limit: Column) -> Column:
-    """A limit as a three-digit code in tens of thousands: 100,000 -> '010', 1,000,000 -> '100'."""
-    tens = (limit / 10000).cast("long")
-    return F.when(tens < 1000, F.lpad(tens.cast("string"), 3, "0"))
-
-
 def _slots(*values: Column) -> Column:
     padded = list(values) + [F.lit(None).cast("string")] * (5 - len(values))
     return F.struct(*[v.cast("string").alias(f"parm{i + 1}") for i, v in enumerate(padded)])
@@ -181,21 +175,21 @@ def _slots(*values: Column) -> Column:
 def endorsement_rules() -> dict[str, Column]:
     """Per coverage code, the five parameter slots (a struct) from the unit's details.
 
-    The shapes: copy a value, divide by 100, recode a limit to a three-digit
-    code, NULL under a condition, split a flag, count parties, spread a date
+    The shapes: copy a value, divide by 100, NULL under a condition, split a flag, count parties, spread a date
     over two slots, and pass through the first detail row.
     """
     limit = F.col("cov_limit")
     return {
-        "BI": _slots(_recode_limit(limit), _recode_limit(F.col("limit_excess"))),
-        "PD": _slots(_recode_limit(limit)),
-        "UM": _slots(_recode_limit(limit), F.when(F.col("excess_switch") == "Y", F.col("limit_excess"))),
+        "BI": _slots(limit, F.col("limit_excess")),
+        "PD": _slots(limit),
+        "UM": _slots(limit, F.when(F.col("excess_switch") == "Y", F.col("limit_excess"))),
         "MED": _slots((limit / 100).cast("decimal(18,2)")),
         "COLL": _slots(F.col("cov_prem"), F.col("rate_class")),
         "COMP": _slots(F.col("cov_prem"), F.col("rate_class")),
-        "LIAB": _slots(_recode_limit(limit), F.col("drivers")),
+        "LIAB": _slots(limit, F.col("drivers")),
         "PERS": _slots(F.col("drivers"), F.col("insureds")),
         "DWEL": _slots(limit, F.col("year_built"), F.col("wind_zone")),
+        "PRFD": _slots(limit, F.col("cov_prem")),
         "WIND": _slots(F.col("wind_zone"), F.when(F.col("wind_zone").isNotNull(), F.col("territory"))),
         "ENDT": _slots(F.substring(F.col("end_num"), 1, 1), F.substring(F.col("end_num"), 2, 2)),
         "100": _slots(F.date_format("run_date", "yyMM"), F.date_format("run_date", "dd")),

@@ -1,7 +1,7 @@
 -- Quote facts: quote events (status Q) before the policy's first active event, one row per policy, line and
 -- quote day; line 06 only for policies with an uploaded quote.  Channel WEB when any quote of the day was
--- uploaded, else AGENT; the underwriter is the last non-upload user of the day.  Auto lines (01, 06) add one
--- row per vehicle and per driver of the policy's first loaded version.  Written: any version in status A or I.
+-- uploaded, else AGENT; the underwriter is the last non-upload user of the day.  One row per vehicle of
+-- the policy's first loaded version and driver not excluded from it.  Written: any version in status A or I.
 WITH first AS (
     SELECT policy_number, min(CASE WHEN status = 'A' THEN date_entered END) AS first_active
     FROM status_events GROUP BY policy_number
@@ -19,23 +19,19 @@ WITH first AS (
     GROUP BY policy_number, line, CAST(date_entered AS DATE)
 ), first_run AS (
     SELECT policy_number, min(run_date) AS run_date FROM policy_versions GROUP BY policy_number
-), subjects AS (
-    SELECT DISTINCT r.policy_number, 'VEHICLE' AS subject, r.vin AS subject_id
-    FROM risk_units r JOIN first_run f ON f.policy_number = r.policy_number AND f.run_date = r.run_date
+), vehicles AS (
+    SELECT r.policy_number, r.vin, r.item_seq FROM risk_units r JOIN first_run USING (policy_number, run_date)
     WHERE r.vin IS NOT NULL
-    UNION
-    SELECT DISTINCT p.policy_number, 'DRIVER', p.licence
-    FROM parties p JOIN first_run f ON f.policy_number = p.policy_number AND f.run_date = p.run_date
+), drivers AS (
+    SELECT p.policy_number, p.licence, p.excluded_units FROM parties p JOIN first_run USING (policy_number, run_date)
     WHERE p.name_type = 'DR' AND p.licence IS NOT NULL
-), facts AS (
-    SELECT d.*, 'POLICY' AS subject, NULL::VARCHAR AS subject_id FROM days d
-    UNION ALL
-    SELECT d.*, s.subject, s.subject_id FROM days d JOIN subjects s ON s.policy_number = d.policy_number
-    WHERE d.line IN ('01', '06')
+), insured AS (
+    SELECT DISTINCT v.policy_number, v.vin, d.licence FROM vehicles v
+    LEFT JOIN drivers d ON d.policy_number = v.policy_number AND NOT coalesce(d.excluded_units[v.item_seq], false)
 ), written AS (
     SELECT DISTINCT policy_number FROM policy_versions WHERE status IN ('A', 'I')
 )
-SELECT f.policy_number, line, quote_day, subject, subject_id,
+SELECT d.policy_number, line, quote_day, vin, licence,
        CASE WHEN web THEN 'WEB' ELSE 'AGENT' END AS channel, underwriter, effective,
        w.policy_number IS NOT NULL AS written
-FROM facts f LEFT JOIN written w ON w.policy_number = f.policy_number
+FROM days d LEFT JOIN insured i ON i.policy_number = d.policy_number LEFT JOIN written w ON w.policy_number = d.policy_number

@@ -17,7 +17,6 @@ from tideline.sources.tables import Tables
 QUOTE = "Q"
 WEB_UPLOAD = "WEBUPLOAD"
 UPLOAD_ONLY_LINE = "06"
-AUTO_LINES = ("01", "06")
 WRITTEN_STATUSES = ("A", "I")
 
 
@@ -46,33 +45,31 @@ def quote_days(status_events: DataFrame) -> DataFrame:
 
 def quote_fact_rows(status_events: DataFrame, policy_versions: DataFrame, risk_units: DataFrame,
                     parties: DataFrame) -> DataFrame:
-    """One fact row per quote day, and for auto lines per vehicle and per driver.
+    """One fact row per quote day, vehicle and driver.
 
-    Vehicles and drivers come from the policy's first loaded version.  A
-    vehicle row and a driver row are separate facts (``subject``), so a
-    policy with many vehicles and drivers adds their sum, not their product.
+    Vehicles and drivers come from the policy's first loaded version.  A driver
+    belongs to each vehicle that no flag excludes them from.  A vehicle without
+    such a driver has a row without licence, a policy without vehicles one
+    without both.
     """
-    days = quote_days(status_events)
     written = policy_versions.where(F.col("status").isin(*WRITTEN_STATUSES)).select("policy_number").distinct() \
         .withColumn("written", F.lit(True))
     first_run = policy_versions.groupBy("policy_number").agg(F.min("run_date").alias("run_date"))
-    vehicles = risk_units.join(first_run, ["policy_number", "run_date"], "left_semi") \
-        .where(F.col("vin").isNotNull()).select("policy_number", F.lit("VEHICLE").alias("subject"),
-                                                F.col("vin").alias("subject_id")).distinct()
-    drivers = parties.join(first_run, ["policy_number", "run_date"], "left_semi") \
-        .where((F.col("name_type") == "DR") & F.col("licence").isNotNull()) \
-        .select("policy_number", F.lit("DRIVER").alias("subject"), F.col("licence").alias("subject_id")).distinct()
-    subjects = vehicles.unionByName(drivers)
-    auto = days.where(F.col("line").isin(*AUTO_LINES)).join(subjects, "policy_number")
-    plain = days.select("*", F.lit("POLICY").alias("subject"), F.lit(None).cast("string").alias("subject_id"))
-    facts = plain.unionByName(auto)
-    return facts.join(written, "policy_number", "left").select(
-        "policy_number", "line", "quote_day", "subject", "subject_id", "channel", "underwriter", "effective",
+    vehicles = risk_units.where(F.col("vin").isNotNull()).join(first_run, ["policy_number", "run_date"], "left_semi") \
+        .select("policy_number", "vin", "item_seq")
+    drivers = parties.where((F.col("name_type") == "DR") & F.col("licence").isNotNull()) \
+        .join(first_run, ["policy_number", "run_date"], "left_semi") \
+        .select(F.col("policy_number").alias("driver_policy"), "licence", "excluded_units")
+    excluded = F.coalesce(F.try_element_at("excluded_units", F.col("item_seq")), F.lit(False))
+    insured = vehicles.join(drivers, (F.col("policy_number") == F.col("driver_policy")) & ~excluded, "left") \
+        .select("policy_number", "vin", "licence").distinct()
+    return quote_days(status_events).join(insured, "policy_number", "left").join(written, "policy_number", "left").select(
+        "policy_number", "line", "quote_day", "vin", "licence", "channel", "underwriter", "effective",
         F.coalesce(F.col("written"), F.lit(False)).alias("written"))
 
 
 def quote_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quote-day facts with channel, underwriter and written flag, per vehicle and driver for auto."""
+    """Quote-day facts per vehicle and driver, with channel, underwriter and written flag."""
     t = Tables(spark, tables_dir)
     return quote_fact_rows(t.status_events, t.policy_versions, t.risk_units, t.parties)
 
