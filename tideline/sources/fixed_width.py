@@ -137,64 +137,17 @@ def _encode_field(f: Field) -> Column:
     if f.kind == DATE:
         return F.coalesce(yyyymmdd(c), F.lit(" " * f.width))
     if f.kind == CENTS:
-        text = F.lpad((c * 100).cast("decimal(38,0)").cast("string"), f.width, "0")
-        digits = F.length((c * 100).cast("decimal(38,0)").cast("string"))
+        digits = (c * 100).cast("decimal(38,0)").cast("string")
+        text = F.lpad(digits, f.width, "0")
     elif f.kind == DECIMAL_TEXT:
-        text = F.format_string(f"%0{f.width}.2f", c)
-        digits = F.length(text)
+        text = digits = F.format_string(f"%0{f.width}.2f", c)
     else:
         raise ValueError(f.kind)
     # A value that the field can't hold must not pass for a missing one.
-    return (F.when(c.isNull(), F.lit(" " * f.width)).when((c >= 0) & (digits <= f.width), text)
+    return (F.when(c.isNull(), F.lit(" " * f.width)).when((c >= 0) & (F.length(digits) <= f.width), text)
             .otherwise(F.raise_error(F.concat(F.lit(f"{f.name} does not fit its field: "), c.cast("string")))))
 
 
-def field_failed(raw: Column, f: Field) -> Column:
-    """True when a non-blank field does not hold a value of its kind."""
-    if f.kind == TEXT:
-        return F.lit(False)
-    if f.kind == DATE:
-        return ~is_blank(raw) & (raw != F.lit("0" * f.width)) & parse_yyyymmdd(raw).isNull()
-    if f.kind == CENTS:
-        return ~is_blank(raw) & ~raw.rlike(f"^[0-9]{{{f.width}}}$")
-    if f.kind == DECIMAL_TEXT:
-        return ~is_blank(raw) & ~F.trim(raw).rlike(NUMBER_PATTERN)
-    raise ValueError(f.kind)
-
-
-def parse_records(lines: DataFrame, layout: Layout = POLICY_LAYOUT, record_col: str = "record") -> DataFrame:
-    """Add every layout field, ``failed_fields`` and ``is_valid`` to ``lines``.
-
-    A record shorter than the layout's minimum fails as ``record_length``
-    alone; otherwise the failing fields are listed in layout order.
-    """
-    rec = F.col(record_col)
-    raws = {f.name: raw_field(rec, f) for f in layout.fields}
-    checked = [F.when(field_failed(raws[f.name], f), F.lit(f.name)) for f in layout.fields if f.kind != TEXT]
-    short = F.length(rec) < layout.min_length
-    failed = F.when(short, F.array(F.lit(RECORD_LENGTH_FAILURE))).otherwise(F.array_compact(F.array(*checked)))
-    out = lines.select("*", *[field_value(raws[f.name], f).alias(f.name) for f in layout.fields],
-                       failed.alias("failed_fields"))
-    return out.withColumn("is_valid", F.size("failed_fields") == 0)
-
-
-def _encode_field(f: Field) -> Column:
-    c = F.col(f.name)
-    if f.kind == TEXT:
-        return F.rpad(F.coalesce(c.cast("string"), F.lit("")), f.width, " ")
-    if f.kind == DATE:
-        return F.coalesce(yyyymmdd(c), F.lit(" " * f.width))
-    if f.kind == CENTS:
-        cents = (c * 100).cast("decimal(38,0)").cast("string")
-        fits = (c >= 0) & (F.length(cents) <= f.width)
-        return F.when(fits, F.lpad(cents, f.width, "0")).otherwise(F.lit(" " * f.width))
-    if f.kind == DECIMAL_TEXT:
-        text = F.format_string(f"%0{f.width}.2f", c)
-        fits = (c >= 0) & (F.length(text) <= f.width)
-        return F.when(fits, text).otherwise(F.lit(" " * f.width))
-    raise ValueError(f.kind)
-
-
 def encode_records(df: DataFrame, layout: Layout = POLICY_LAYOUT) -> Column:
     """The fixed-width record of each row; missing layout columns encode as spaces.
 
