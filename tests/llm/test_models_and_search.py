@@ -7,7 +7,7 @@ import numpy as np
 
 from rows import SCHEMA, documents
 from tideline.llm import top_k as search
-from tideline.llm.license_scan import license_passages
+from tideline.llm.license_scan import document_licenses, license_passages
 from tideline.llm.toxicity import toxicity, without_toxic
 from pyspark.sql import functions as F
 
@@ -63,12 +63,24 @@ def test_license_notices(spark):
         (None, "free as in all birds"), (9, "filler " * 5000 + "free as in all birds"), (10, "free as in all birds " * 50)])
     found = license_passages(docs, templates)
     got = {(r.doc_id, r.license): r.containment for r in found.collect()}
-    assert set(got) == {(1, "short"), (3, "long"), (4, "long"), (None, "short"), (9, "short"), (10, "short")}
+    assert set(got) == {(1, "short"), (3, "long"), (4, "long"), (8, "tiny"), (None, "short"), (9, "short"), (10, "short")}
     assert got[3, "long"] == 1 and 0.8 <= got[4, "long"] < 1
     assert license_passages(docs.limit(0), templates).count() == 0
     assert not any(kind in found._jdf.queryExecution().toString() for kind in ("Python", "Arrow", "Pandas"))
 
 
+def test_short_and_common_notices(spark, tmp_path):
+    # Made-up texts around common wordings.
+    lines = {"All rights reserved.": "all-rights-reserved", "SPDX-License-Identifier: MIT": "MIT-SPDX",
+             "Licensed under the MIT License": "MIT", "Released under the MIT License.": "MIT",
+             "Licensed under the Apache License, Version 2.0": "Apache-2.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
+    texts = [(i, f"{before}{line}{after}") for i, (line, before, after) in enumerate(
+        (line, before, after) for line in lines for before, after in (("", ""), ("some words\n", "\nmore words here")))]
+    documents(spark, [*texts, (99, "All rights are reserved under the license")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {(r.doc_id, r.license, r.n_places) for r in document_licenses(spark, str(tmp_path)).collect()}
+    assert found == {(i, name, 1) for i, name in enumerate(name for name in lines.values() for _ in range(2))}
+
+
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
 

@@ -6,13 +6,13 @@ the templates.  A window has one MinHash for each band: its smallest shingle
 hash in an order of its own.  A band brings up the templates that hold the
 same value.
 
-A shingle of a notice lies in two windows and is the smallest of each with a
-chance of one half per band, even if the neighbours are foreign text.  With 8
-bands the scan misses a notice of a single shingle with a chance of 2**-16, and
-longer ones more rarely still.
+Two neighbouring shingles of a template are the same window in a document and
+agree in all bands, so a notice that keeps six words in a row is always brought
+up.  What the bands bring up is a candidate: the words around it must hold at
+least the share ``containment`` of the template's shingles.
 
-What the bands bring up is a candidate: the words around it must hold at least
-the share ``containment`` of the template's shingles.
+A template of at most five words has no two shingles.  It is looked up as a
+whole among the document's runs of as many words, and none is missed.
 """
 
 from __future__ import annotations
@@ -26,21 +26,42 @@ from tideline.llm.arrow import read_table
 
 SHINGLE, BANDS = 5, 8
 
-# License notices as their publishers word them.
+# License notices as publishers word them, each as short as it can be without naming another license.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "all-rights-reserved": "All rights reserved",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "Apache-2.0-name": "Apache License 2.0",
     "Apache-2.0-header": "you may not use this file except in compliance with the License. You may obtain a copy of the "
                          "License at http://www.apache.org/licenses/LICENSE-2.0",
-    "MIT": "Released under the MIT License",
+    "Apache-2.0-SPDX": "SPDX-License-Identifier: Apache-2.0",
+    "MIT": "under the MIT License",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                       "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "MIT-SPDX": "SPDX-License-Identifier: MIT",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "GPL-3.0-name": "GNU General Public License v3",
+    "GPL-3.0-SPDX": "SPDX-License-Identifier: GPL-3.0",
+    "GPL-2.0-name": "GNU General Public License v2",
+    "GPL-2.0-SPDX": "SPDX-License-Identifier: GPL-2.0",
     "GPL-notice": "it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "LGPL": "GNU Lesser General Public License",
+    "AGPL": "GNU Affero General Public License",
+    "BSD": "under the BSD License",
+    "BSD-2-Clause": "BSD 2-Clause",
+    "BSD-3-Clause": "BSD 3-Clause",
     "BSD-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                           "provided that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-NC-4.0": "CC BY-NC 4.0",
+    "CC-BY-SA-4.0": "CC BY-SA 4.0",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-4.0-name": "CC BY 4.0",
+    "CC0-1.0": "CC0 1.0",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0-name": "Mozilla Public License 2.0",
+    "MPL-2.0-SPDX": "SPDX-License-Identifier: MPL-2.0",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 
@@ -64,6 +85,21 @@ def shingle_hashes(text: Column) -> Column:
     return computed_once(words_of(text), hashes)
 
 
+def phrase_places(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """``doc_id``, ``license`` and ``start`` of each place that holds a template of at most SHINGLE words."""
+    words = F.col("words")
+    # The hash skips the NULLs behind the last word.
+    phrases = (templates.select("license", words_of(F.col("text")).alias("words"))
+               .where(F.size(words).between(1, SHINGLE))
+               .select("license", F.size(words).alias("length"),
+                       F.xxhash64(*(F.get(words, F.lit(k)) for k in range(SHINGLE))).alias("run")))
+    lengths = sorted(r.length for r in phrases.select("length").distinct().collect())  # SHINGLE numbers at most
+    runs = computed_once(words_of(F.col("text")), lambda own: F.transform(own, lambda _, i: F.array(
+        *(F.xxhash64(*(F.get(own, i + k) for k in range(n))) for n in lengths or [SHINGLE]))))
+    return (docs.select("doc_id", F.posexplode(runs).alias("start", "runs")).select("doc_id", "start", F.explode("runs").alias("run"))
+            .join(phrases, "run").select("doc_id", "license", "start"))
+
+
 def windows_of(shingled: DataFrame, *keep: str) -> DataFrame:
     """A row per band and window of two neighbouring shingles: its ``place`` and ``min_hash``, and the ``keep`` columns."""
     def neighbours(shingles: Column) -> Column:
@@ -86,14 +122,14 @@ def license_passages(docs: DataFrame, templates: DataFrame, containment: float =
     ``text``; other columns are ignored.  ``containment`` is the best share of the
     template's distinct shingles within a stretch of the document that is a
     fifth longer than the template, and ``n_places`` counts the places where it
-    suffices.  NULL texts and texts or templates of fewer than five words match
-    nothing.  Rows with the same ``doc_id`` count as one document, also without one.
+    suffices.  A template of at most five words has to be there in full.  NULL texts
+    and templates without words match nothing.  Rows with the same ``doc_id`` count as one document, also without one.
     """
     def shingled(rows: DataFrame, *keep: str) -> DataFrame:
         return rows.select(*keep, shingle_hashes(F.col("text")).alias("shingles"))
 
     docs = docs.select("doc_id", "text")
-    known = shingled(templates, "license").withColumn("template", F.array_distinct("shingles"))
+    known = shingled(templates, "license").where(F.size("shingles") > 1).withColumn("template", F.array_distinct("shingles"))
     bands = windows_of(known, "license").select("min_hash", "license", F.col("place").alias("template_place"))
     # Spark broadcasts the templates as long as they are small, and shuffles by MinHash beyond that.
     found = windows_of(shingled(docs, "doc_id"), "doc_id").join(bands, "min_hash")
@@ -110,7 +146,9 @@ def license_passages(docs: DataFrame, templates: DataFrame, containment: float =
     verified = (shingled(texts, "doc_id", "places").select("doc_id", F.explode(stretches).alias("p"))
                 .select("doc_id", "p.*").join(known.select("license", "template"), "license")
                 .withColumn("containment", F.size(F.array_intersect("template", "stretch")) / F.size("template")))
-    return (verified.where(F.col("containment") >= containment).groupBy("doc_id", "license")
+    whole = phrase_places(docs, templates).withColumn("containment", F.lit(1.0))
+    places = verified.where(F.col("containment") >= containment).select(*whole.columns).unionAll(whole)
+    return (places.groupBy("doc_id", "license")
             .agg(F.count_distinct("start").alias("n_places"), F.max("containment").alias("containment")))
 
 
