@@ -81,6 +81,12 @@ def test_short_and_common_notices(spark, tmp_path):
     assert found == {(i, name, 1) for i, name in enumerate(name for name in lines.values() for _ in range(2))}
 
 
+def test_single_shingle_between_any_words(spark):
+    templates = spark.createDataFrame([("short", "free as in all birds")], "license string, text string")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.format_string("a%d free as in all birds b%d", "id", "id").alias("text"))
+    assert license_passages(docs, templates).count() == 40_000
+
+
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
 
