@@ -59,6 +59,15 @@ def test_cut_texts_keep_columns_and_spacing(spark):
     assert rows[2].text == "three  four\nfive  six" and rows[2].row == 1
 
 
+def test_passages_that_differ_in_one_word_stay(spark):
+    # Made-up names whose 32-bit xxHashes are equal.
+    names = "user33130", "user131969"
+    assert len({xxhash.xxh32_intdigest(n) for n in names}) == 1
+    line = " ".join(f"w{i}" for i in range(12))
+    docs = documents(spark, [(i, f"{line} {name}") for i, name in enumerate(names)])
+    assert [r.n_removed for r in without_repeated_passages(docs).collect()] == [0, 0]
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(200, 201), (201, 200), (7, 7)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

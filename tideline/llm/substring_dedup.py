@@ -28,12 +28,13 @@ _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def word_codes(text: bytes) -> np.ndarray:
-    """A 32-bit hash of each word.
+    """A 64-bit hash of each word.
 
-    Two windows that differ in a single word count as equal with a chance of one in four billion.
+    Windows are compared by these alone.  Of four million windows that differ in
+    one word, some two count as equal with a chance of about one in two million.
     """
     words = text.split()
-    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def cut_words(text: bytes, removed: np.ndarray) -> bytes:
