@@ -7,9 +7,10 @@ import pytest
 import xxhash
 
 from rows import SCHEMA, documents, odd_texts
-from tideline.llm import simhash, suffix_dedup
+from tideline.llm import simhash, substring_dedup, suffix_dedup
 from tideline.llm.components import components
 from tideline.llm.decontamination import ItemAutomaton, benchmark_passages, normal_words, without_contaminated
+from tideline.llm.repeats import Windows, to_chunks
 from tideline.llm.substring_dedup import repeats_removed, without_repeated_passages
 
 
@@ -68,6 +69,19 @@ def test_passages_that_differ_in_one_word_stay(spark):
     assert [r.n_removed for r in without_repeated_passages(docs).collect()] == [0, 0]
 
 
+def test_prefixes_that_are_frequent_only_in_total_are_made_longer(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "GROUP_SUFFIXES", 5)
+    rng = np.random.default_rng(11)
+    text = " ".join(f"w{i}" for _ in range(40) for i in rng.permutation(2000))  # each word is one in 2,000
+    windows = Windows(13, 9, substring_dedup.word_codes)
+    rows = spark.createDataFrame([(1, text.encode(), 0)], "doc long, text binary, row int")
+    group_of = substring_dedup.prefix_groups(windows)(to_chunks(rows), 64)
+    records = np.zeros(30, windows.record)
+    records["tokens"] = rng.integers(0, 1 << 64, records["tokens"].shape, dtype=np.uint64)
+    records["tokens"][:, windows.starts - 1] = substring_dedup.word_codes(b"w7")[0]
+    assert len(set(group_of(records).tolist())) > 10
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(200, 201), (201, 200), (7, 7)]
     roots = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -53,31 +53,35 @@ def prefix_groups(windows: Windows):
     """How to deal suffixes to groups by the shortest prefix that isn't too frequent."""
     def grouping(chunks: DataFrame, groups: int):
         lengths = prefix_lengths(windows)
+        cells = 64 * groups  # per length; a cell's share of all suffixes is far below GROUP_SUFFIXES
 
-        def frequent(batches):
-            """Prefixes with at least a thousandth of a chunk's suffixes; no other can be frequent in all chunks."""
+        def cells_of(prefixes: np.ndarray, place: int) -> np.ndarray:
+            return ((prefixes >> np.uint64(20)) % np.uint64(cells)).astype(np.int64) + place * cells
+
+        def count(batches):
+            """Suffixes per cell of prefixes; rare prefixes in a frequent one's cell are made longer as well, which does no harm."""
+            counts = np.zeros(len(lengths) * cells, np.int64)
             for batch in batches:
                 for data in batch.column(0):
                     chunk = open_chunk(data.as_buffer(), windows)
                     at, _ = anchors(chunk, windows)
-                    for size in lengths if len(at) else ():
-                        prefixes, counts = np.unique(gram_hashes(chunk.tokens, size)[at], return_counts=True)
-                        often = counts * 1000 >= len(at)
-                        yield pa.record_batch([pa.array(prefixes[often].view(np.int64)), pa.array(counts[often], pa.int64())],
-                                              names=["prefix", "n"])
-
-        found = (chunks.select("data").mapInArrow(frequent, "prefix long, n long").groupBy("prefix")
-                 .agg(F.sum("n").alias("n")).where(F.col("n") > GROUP_SUFFIXES).select("prefix"))
+                    for place, size in enumerate(lengths) if len(at) else ():
+                        counts += np.bincount(cells_of(gram_hashes(chunk.tokens, size)[at], place), minlength=len(counts))
+            filled = np.flatnonzero(counts)
+            yield pa.record_batch([pa.array(filled), pa.array(counts[filled])], names=["cell", "n"])
+
+        found = (chunks.select("data").mapInArrow(count, "cell long, n long").groupBy("cell")
+                 .agg(F.sum("n").alias("n")).where(F.col("n") > GROUP_SUFFIXES).select("cell"))
         # At most one in GROUP_SUFFIXES of all suffixes, for each length.
-        long_prefixes = np.sort(found.toArrow()["prefix"].to_numpy()).view(np.uint64)
+        frequent = found.toArrow()["cell"].to_numpy()
 
         def group_of(records: np.ndarray) -> np.ndarray:
             suffixes = records["tokens"][:, windows.starts - 1:]
             group, todo = np.zeros(len(records), np.uint64), np.ones(len(records), bool)
-            for size in (*lengths, windows.gram):
+            for place, size in enumerate((*lengths, windows.gram)):
                 prefix = gram_hashes_of_rows(suffixes, size)
                 group[todo] = prefix[todo]
-                todo &= np.isin(prefix, long_prefixes)
+                todo &= np.isin(cells_of(prefix, place), frequent)
             return ((group >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
 
         return group_of
