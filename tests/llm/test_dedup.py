@@ -144,6 +144,15 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(smallest.values())
 
 
+def test_different_texts_without_own_ids_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5])]
+    kept = simhash.one_per_group(documents(spark, rows))
+    assert kept.columns == documents(spark, rows).columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted(
+        (str(i), t) for i, t in zip((None, None, 1, 7, 7, 8), texts))
+
+
 def test_automaton_finds_all_windows():
     rng = np.random.default_rng(7)
     for _ in range(60):

@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.arrow import batch_of, read_table, slices, text_bytes
@@ -50,16 +50,16 @@ def bits_of(values: np.ndarray) -> np.ndarray:
     return np.unpackbits(np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and the SimHash of ``text`` as a signed long with the same bits."""
-    types = {"doc_id": pa.int64(), "fingerprint": pa.int64()}
-
+def fingerprints(docs: DataFrame, shingle: int, *keep: Column) -> DataFrame:
+    """``doc_id``, the SimHash of ``text`` as a signed long with the same bits, and the columns ``keep``."""
     def hashed(batches):
         for batch in slices(batches):
             prints = np.fromiter((fingerprint(t, shingle) for t in batch.column(1).to_pylist()), np.uint64, batch.num_rows)
-            yield batch_of({"doc_id": batch.column(0), "fingerprint": prints.view(np.int64)}, types)
+            yield batch.set_column(1, "fingerprint", pa.array(prints.view(np.int64)))
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(hashed, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"), *keep)
+    schema = rows.select("doc_id", F.lit(0).cast("long").alias("fingerprint"), *rows.columns[2:]).schema
+    return rows.mapInArrow(hashed, schema)
 
 
 def correlated_parts(prints: DataFrame) -> list[list[int]]:
@@ -227,6 +227,13 @@ def xx_spread(values: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
 
 
+def grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its smallest ``doc_id`` as ``first_id`` and its component's ``root``."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` reachable over near fingerprints.
 
@@ -236,26 +243,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     a component only if no other row is in it.
     """
     prints = materialize(fingerprints(docs, shingle))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = grouped(prints, max_bits)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = rooted.select("fingerprint", "root").join(named, "root").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each near-duplicate group, and one row for it."""
-    groups = near_duplicates(docs, shingle, max_bits)
-    kept = materialize(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id")
-                       .agg(F.count("*").alias("n")).select(F.col("doc_id").alias("kept_id"), "n"))
-
-    def rows(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, docs["doc_id"].cast("long").eqNullSafe(ids["kept_id"]), "left_semi")
-
-    repeated = kept.where("n > 1")
-    once = rows(kept.where("n = 1"))
-    return once if repeated.isEmpty() else once.unionAll(rows(repeated).dropDuplicates(["doc_id"]))
+    """``docs`` with one row of each near-duplicate group: one with its smallest ``doc_id``, or without any if all are."""
+    prints = materialize(fingerprints(docs, shingle))
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("first")
+    kept = materialize(grouped(prints, max_bits).groupBy("root").agg(first)
+                       .select(F.col("first.first_id").alias("kept_id"), F.col("first.fingerprint").alias("kept_print")))
+    # An id names a row unless it is missing or repeated; only then is the fingerprint needed as well.
+    unclear = materialize(prints.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL")
+                          .select(F.col("doc_id").alias("unclear_id")))
+    own_id = docs["doc_id"].cast("long")
+    if unclear.isEmpty():
+        return docs.join(kept, own_id == kept["kept_id"], "left_semi")
+    clear = kept.where("kept_id IS NOT NULL").join(unclear, F.col("kept_id") == F.col("unclear_id"), "left_anti")
+    rest = docs.where(own_id.isNull()).unionAll(docs.join(unclear, own_id == unclear["unclear_id"], "left_semi"))
+    chosen = (fingerprints(rest, shingle, F.struct("*").alias("row"))
+              .join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("fingerprint") == F.col("kept_print")), "left_semi")
+              .dropDuplicates(["doc_id", "fingerprint"]).select("row.*"))
+    return docs.join(clear, own_id == clear["kept_id"], "left_semi").unionAll(chosen)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
