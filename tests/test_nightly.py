@@ -2,7 +2,7 @@
 
 from tideline.plans import agency, billing, enrich, interface, loads, recap
 from tideline.plans.nightly import billing_night, policy_night
-from tideline.sources.snapshots import read_snapshot
+from tideline.sources.snapshots import read_published
 
 
 def _same(a, b):
@@ -16,15 +16,14 @@ def test_billing_night_matches_the_queries(spark, odd_dir, tmp_path):
     p = out["paths"]
     assert _same(spark.read.parquet(p["ledger"]), recap.recap_consolidate(spark, odd_dir))
     assert _same(spark.read.parquet(p["policy_billing"]), recap.recap_propagate(spark, odd_dir))
-    assert _same(read_snapshot(spark, str(tmp_path / "night" / "snapshots" / "commission")),
-                 billing.commission_totals(spark, odd_dir))
-    assert _same(read_snapshot(spark, str(tmp_path / "night" / "snapshots" / "accounts")),
-                 interface.billing_accounts(spark, odd_dir))
+    published = read_published(spark, str(tmp_path / "night" / "snapshots"), ["commission", "receivables"])
+    assert _same(published["commission"], billing.commission_totals(spark, odd_dir))
+    assert _same(published["receivables"], interface.receivable_details(spark, odd_dir))
     c = out["counts"]
     assert c["received"] == c["dropped"] + c["repeated"] + c["staged"]
     stages = {r["stage"]: r["row_count"] for r in spark.read.parquet(p["reconciliation"]).collect()}
     assert stages["staged"] == c["staged"] and stages["source"] == c["received"]
-    assert set(out["versions"].values()) == {1}
+    assert out["version"] == 1
 
 
 def test_policy_night_matches_the_queries(spark, odd_dir, tmp_path):

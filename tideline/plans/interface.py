@@ -92,36 +92,45 @@ def rebill_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebills(accepted_billing(t.billing_txn, t.batch_headers), t.policy_versions, t.parties)
 
 
-RECEIVABLE_KEY = ["policy_number", "process_date", "term_start", "kind"]
+# Transactions that change what a policy costs.
+PREMIUM_CHANGES = ("NEW", "RENEWAL", "ENDORSEMENT", "CANCELLATION")
+PREMIUM_CODE = "PREM"
+RECEIVABLE_KEY = ["policy_number", "process_date", "term_start", "code", "commission", "amount"]
 
 
-def receivables(premium: DataFrame, fees: DataFrame) -> DataFrame:
-    """Premium receivables with their commission, plus fee rows at zero commission.
+def receivable_rows(accepted: DataFrame, taxes: DataFrame) -> DataFrame:
+    """What is owed for each premium transaction, with its commission, and the taxes on it, which carry none.
 
-    Both inputs carry (policy_number, process_date, term_start, amount); the
-    union keeps distinct rows.
+    Both kinds stand in one table under a code of their own; repeated rows count once.
     """
-    p = premium.select("policy_number", "process_date", "term_start", "amount",
-                       F.col("commission"), F.lit("PREMIUM").alias("kind"))
-    f = fees.select("policy_number", "process_date", "term_start", "amount",
-                    F.lit(0).cast("decimal(28,2)").alias("commission"), F.lit("FEE").alias("kind"))
-    return p.unionByName(f).distinct()
-
-
-def receivable_rows(accepted: DataFrame) -> DataFrame:
-    prem = (accepted.where(F.col("written_prem") != 0)
-            .groupBy("policy_number", "process_date", "term_start")
-            .agg(F.sum("written_prem").alias("amount"), F.sum("commission_amt").alias("commission")))
-    fees = (accepted.where((F.col("trans_type") == "BILL_DUE") & F.col("amount_due").isNotNull())
-            .groupBy("policy_number", "process_date", "term_start")
-            .agg(F.sum(F.col("amount_due") - F.coalesce(F.col("prev_amt_due"), F.lit(0))).alias("amount")))
-    return receivables(prem, fees)
+    premium = accepted.where(F.col("trans_type").isin(*PREMIUM_CHANGES)).select(
+        "policy_number", "process_date", "term_start", F.lit(PREMIUM_CODE).alias("code"),
+        F.col("commission_amt").alias("commission"), F.col("written_prem").alias("amount"))
+    tax = taxes.select(
+        F.rtrim("policy_number").alias("policy_number"), "process_date", "term_start", F.col("receivable_code").alias("code"),
+        F.lit(0).cast("decimal(18,2)").alias("commission"), F.col("receivable_amt").alias("amount"))
+    return premium.unionByName(tax).distinct()
 
 
 def receivable_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Premium receivables plus fee rows (late-bill amounts) at zero commission."""
+    """Premium receivables with their commission, and the tax receivables at zero commission."""
     t = Tables(spark, tables_dir)
-    return receivable_rows(accepted_billing(t.billing_txn, t.batch_headers))
+    return receivable_rows(accepted_billing(t.billing_txn, t.batch_headers), t.tax_receivables)
+
+
+def version_in_force(rows: DataFrame, policy_versions: DataFrame, carried: list[str]) -> DataFrame:
+    """``rows`` with the ``carried`` columns of the policy version in force on their process date.
+
+    That is the newest version loaded by then, and before a policy's first
+    loaded version that one.
+    """
+    hist = policy_versions.select("policy_number", "run_date", "version_id", *carried, F.lit(True).alias("_in_force"))
+    first = earliest_row(hist, "policy_number", ["run_date", "version_id"], carried) \
+        .select("policy_number", *(F.col(c).alias(f"_first_{c}") for c in carried))
+    found = asof_join(rows, hist, "policy_number", "process_date", "run_date", carry=[*carried, "_in_force"],
+                      tie_order=["version_id"], strict=False).join(first, "policy_number", "left")
+    return found.select(*rows.columns, *(F.when(F.col("_in_force"), F.col(c)).otherwise(F.col(f"_first_{c}")).alias(c)
+                                         for c in carried))
 
 
 PREMIUM_TYPES = {"NEW": "4", "RENEWAL": "R", "ENDORSEMENT": "2", "CANCELLATION": "6", "REINSTATE": "2"}
@@ -132,8 +141,7 @@ LOADER = "LOADER"
 def premium_rows(accepted: DataFrame, policy_versions: DataFrame) -> DataFrame:
     """Premium transactions with audit marking, prior-term pay plans and accounting month.
 
-    The version in force is the newest loaded on or before the process date
-    (an as-of join).  A manual workers' compensation (line 42) change is an
+    The version in force is that of :func:`version_in_force`.  A manual workers' compensation (line 42) change is an
     audit (A) when the policy is cancelled or the change predates the term.
     A change to an earlier term takes the pay plan of the version in force at
     that term's start.  The accounting month is the month of the later of
@@ -142,14 +150,10 @@ def premium_rows(accepted: DataFrame, policy_versions: DataFrame) -> DataFrame:
     codes = F.create_map(*[F.lit(x) for kv in PREMIUM_TYPES.items() for x in kv])
     tx = accepted.where(F.col("trans_type").isin(*PREMIUM_TYPES)).select(
         "source_seq", "policy_number", "process_date", "term_start", "trans_type", "written_prem", "pay_option")
-    hist = policy_versions.select("policy_number", "run_date", "version_id", "line", "status", "created_by",
-                                  "change_date", "effective", F.col("pay_option").alias("version_plan"))
-    inforce = asof_join(tx, hist, "policy_number", "process_date", "run_date",
-                        carry=["line", "status", "created_by", "change_date", "effective", "version_plan"],
-                        tie_order=["version_id"], strict=False)
+    inforce = version_in_force(tx, policy_versions, ["line", "status", "created_by", "change_date", "effective"])
     at_term = asof_join(tx.select("source_seq", "policy_number", "term_start"),
-                        hist.select("policy_number", "run_date", "version_id",
-                                    F.col("version_plan").alias("term_plan")),
+                        policy_versions.select("policy_number", "run_date", "version_id",
+                                               F.col("pay_option").alias("term_plan")),
                         "policy_number", "term_start", "run_date", carry=["term_plan"],
                         tie_order=["version_id"], strict=False).select("source_seq", "term_plan")
     j = inforce.join(at_term, "source_seq", "left")
@@ -190,29 +194,25 @@ def source_system(account_number: Column) -> Column:
 
 
 def account_rows(accepted: DataFrame, policy_versions: DataFrame, parties: DataFrame,
-                 agency_feed: DataFrame) -> DataFrame:
+                 agency_feed: DataFrame | None = None) -> DataFrame:
     """One billing account row per policy, process date and term start.
 
     The policy version in force on the process date gives account, plan and
-    agency (an as-of join); a day before the first loaded version takes that
-    one.  Only policies of test agencies (by the newest snapshot) are left out.
+    agency.  Only policies of test agencies (by the newest snapshot) are left
+    out; without an ``agency_feed`` they stay, and agencies have no names.
     The addressee follows the bill-to code with field-by-field fallback to the
     insured.
     """
     keys = accepted.select("policy_number", "process_date", "term_start").distinct()
     carried = ["account_number", "pay_option", "agency_number", "bill_to"]
-    hist = policy_versions.select("policy_number", "run_date", "version_id", *carried, F.lit(True).alias("in_force"))
-    first = earliest_row(hist, "policy_number", ["run_date", "version_id"], carried) \
-        .select("policy_number", *(F.col(c).alias(f"first_{c}") for c in carried))
-    k = asof_join(keys, hist, "policy_number", "process_date", "run_date", carry=[*carried, "in_force"],
-                  tie_order=["version_id"], strict=False).join(first, "policy_number", "left")
-    k = k.select("policy_number", "process_date", "term_start",
-                 *(F.when(F.col("in_force"), F.col(c)).otherwise(F.col(f"first_{c}")).alias(c) for c in carried))
-    agencies = latest_row(agency_feed, "agency_number", ["run_date"], ["name", "status"]) \
-        .select("agency_number", F.col("name").alias("agency_name"), "status")
+    known = version_in_force(keys, policy_versions, carried).withColumn("agency_name", F.lit(None).cast("string"))
+    if agency_feed is not None:
+        agencies = latest_row(agency_feed, "agency_number", ["run_date"], ["name", "status"]) \
+            .select("agency_number", F.col("name").alias("agency_name"), "status")
+        known = known.drop("agency_name").join(agencies, "agency_number", "left") \
+            .where(F.coalesce(F.col("status") != TEST_AGENCY, F.lit(True)))
     to = addressees(policy_versions, parties)
     types = F.create_map(*[F.lit(x) for kv in ACCOUNT_TYPES.items() for x in kv])
-    known = k.join(agencies, "agency_number", "left").where(F.coalesce(F.col("status") != TEST_AGENCY, F.lit(True)))
     return known.join(to, "policy_number", "left").select(
         "policy_number", "process_date", "term_start", "account_number",
         types[F.substring("account_number", 1, 1)].alias("account_type"),

@@ -22,41 +22,18 @@ from tideline.plans.agency import nightly_dimension, publish_dimension
 from tideline.plans.enrich import item_enrichment, party_enrichment, policy_enrichment
 from tideline.plans.loads import (FEEDS, append_coverage_history, daily_counts, load_policy_file,
                                   orphan_counts)
-from tideline.plans.billing import COMMISSION_KEY, commission_summary, stage_billing
-from tideline.plans.interface import (RECEIVABLE_KEY, account_rows, party_rows, premium_rows,
-                                      receivable_rows)
+from tideline.plans.billing import stage_billing
+from tideline.plans.interface_refresh import refresh_interface
 from tideline.plans.recap import ledger_from_accepted, propagate, recap_details
-from tideline.sources.snapshots import publish_snapshot
 from tideline.sources.tables import Tables
 
-# The billing-interface snapshots a night refreshes, with their unique keys.
-SNAPSHOT_KEYS = {
-    "commission": COMMISSION_KEY,
-    "receivables": RECEIVABLE_KEY,
-    "premium_transactions": ["source_seq"],
-    "accounts": ["policy_number", "process_date", "term_start"],
-    "parties": ["policy_number", "role"],
-}
-
-
-def interface_snapshots(staged: DataFrame, t: Tables) -> dict[str, DataFrame]:
-    """The billing-interface tables of one night, from the staged feed."""
-    return {
-        "commission": commission_summary(staged, t.policy_versions),
-        "receivables": receivable_rows(staged),
-        "premium_transactions": premium_rows(staged, t.policy_versions),
-        "accounts": account_rows(staged, t.policy_versions, t.parties, t.agency_feed),
-        "parties": party_rows(t.policy_versions, t.parties),
-    }
-
 
 def billing_night(spark: SparkSession, tables_dir: str, out_base: str,
                   night: dt.date | None = None) -> dict:
     """Run the night: stage, ledger, propagation, snapshots, reconciliation.
 
-    Returns the stage counts, the folder of each written table and the
-    published snapshot versions.  Fails before publishing a snapshot whose
-    key repeats.
+    Returns the stage counts, the folder of each written table and the number
+    of the published set of interface snapshots.
     """
     t = Tables(spark, tables_dir)
     base = out_base.rstrip("/")
@@ -66,8 +43,7 @@ def billing_night(spark: SparkSession, tables_dir: str, out_base: str,
     ledger_from_accepted(staged, t.batch_headers, night).write.mode("errorifexists").parquet(paths["ledger"])
     ledger = spark.read.parquet(paths["ledger"])
     propagate(ledger, t.policy_versions).write.mode("errorifexists").parquet(paths["policy_billing"])
-    versions = {name: publish_snapshot(spark, df, f"{base}/snapshots/{name}", SNAPSHOT_KEYS[name])
-                for name, df in interface_snapshots(staged, t).items()}
+    version = refresh_interface(t, staged, f"{base}/snapshots")
     details = recap_details(staged)
     reconcile_stages({
         "source": t.billing_txn.withColumn("policy_number", F.rtrim("policy_number")),
@@ -75,7 +51,7 @@ def billing_night(spark: SparkSession, tables_dir: str, out_base: str,
         "detail": details,
         "ledger": ledger,
     }, "policy_number").write.mode("errorifexists").parquet(paths["reconciliation"])
-    return {"counts": counts, "paths": paths, "versions": versions}
+    return {"counts": counts, "paths": paths, "version": version}
 
 
 def policy_night(spark: SparkSession, tables_dir: str, out_base: str, version: str) -> dict:

@@ -15,8 +15,11 @@ WITH ok AS (
 ), inforce AS (
     SELECT * FROM (
         SELECT t.source_seq, v.line, v.status, v.created_by, v.change_date, v.effective,
-               row_number() OVER (PARTITION BY t.source_seq ORDER BY v.run_date DESC, v.version_id DESC) AS r
-        FROM tx t JOIN policy_versions v ON v.policy_number = t.policy_number AND v.run_date <= t.process_date)
+               row_number() OVER (PARTITION BY t.source_seq ORDER BY
+                   CASE WHEN v.run_date <= t.process_date THEN v.run_date END DESC NULLS LAST,
+                   CASE WHEN v.run_date <= t.process_date THEN v.version_id END DESC NULLS LAST,
+                   v.run_date, v.version_id) AS r
+        FROM tx t JOIN policy_versions v ON v.policy_number = t.policy_number)
     WHERE r = 1
 ), at_term AS (
     SELECT * FROM (

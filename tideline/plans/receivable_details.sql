@@ -1,20 +1,13 @@
--- Receivable detail: premium receivables (non-zero written premium, summed per policy, process date and
--- term start, with their commission) and fee rows (late-bill amounts: amount due less the previous amount
--- due on BILL_DUE rows) at zero commission; distinct rows.
+-- Receivable detail: the premium of each premium transaction with its commission under code PREM, and the tax
+-- receivables at zero commission; distinct rows.
 WITH ok AS (
     SELECT DISTINCT batch_no FROM batch_headers WHERE success_failure = 'S'
-), ranked AS (
-    SELECT b.*, row_number() OVER (PARTITION BY source_seq ORDER BY batch_no) AS rn
-    FROM billing_txn b WHERE b.batch_no IN (SELECT batch_no FROM ok)
-), acc AS (
-    SELECT * REPLACE (rtrim(policy_number) AS policy_number) FROM ranked WHERE rn = 1
-)
-SELECT DISTINCT * FROM (
-    SELECT policy_number, process_date, term_start, sum(written_prem) AS amount, sum(commission_amt) AS commission,
-           'PREMIUM' AS kind
-    FROM acc WHERE written_prem <> 0 GROUP BY policy_number, process_date, term_start
-    UNION ALL
-    SELECT policy_number, process_date, term_start, sum(amount_due - coalesce(prev_amt_due, 0)) AS amount,
-           0 AS commission, 'FEE' AS kind
-    FROM acc WHERE trans_type = 'BILL_DUE' AND amount_due IS NOT NULL GROUP BY policy_number, process_date, term_start
+), accepted AS (
+    SELECT * FROM billing_txn WHERE batch_no IN (SELECT batch_no FROM ok)
+    QUALIFY row_number() OVER (PARTITION BY source_seq ORDER BY batch_no) = 1
 )
+SELECT rtrim(policy_number) AS policy_number, process_date, term_start, 'PREM' AS code, commission_amt AS commission,
+       written_prem AS amount
+FROM accepted WHERE trans_type IN ('NEW', 'RENEWAL', 'ENDORSEMENT', 'CANCELLATION')
+UNION
+SELECT rtrim(policy_number), process_date, term_start, receivable_code, 0, receivable_amt FROM tax_receivables

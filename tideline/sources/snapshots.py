@@ -9,7 +9,7 @@ the pointer untouched.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,13 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
+def require_unique(df: DataFrame, key: Sequence[str], name: str = "snapshot") -> None:
+    """Raise if a value of ``key`` is held by more than one row of ``df``."""
+    repeated = duplicate_keys(df, key).limit(1).collect()
+    if repeated:
+        raise ValueError(f"{name} key {list(key)} is not unique: {repeated[0].asDict()}")
+
+
 def publish_snapshot(spark: SparkSession, df: DataFrame, base: str, key: Sequence[str] | None) -> int:
     """Write ``df`` as a new version, check that ``key`` is unique in it and switch readers to it.
 
@@ -83,9 +90,7 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, base: str, key: Sequenc
     path = f"{base.rstrip('/')}/v={version}"
     df.write.mode("errorifexists").parquet(path)
     if key:
-        dup = duplicate_keys(spark.read.parquet(path), key).limit(1).collect()
-        if dup:
-            raise ValueError(f"snapshot key {list(key)} is not unique: {dup[0].asDict()}")
+        require_unique(spark.read.parquet(path), key)
     _switch(spark, base, version)
     return version
 
@@ -96,3 +101,29 @@ def read_snapshot(spark: SparkSession, base: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no snapshot published under {base}")
     return spark.read.parquet(f"{base.rstrip('/')}/v={version}")
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str,
+                   keys: Mapping[str, Sequence[str]]) -> int:
+    """Write ``tables`` as one new version set, check their ``keys`` and switch readers to all of them at once.
+
+    If a table can't be written or a key repeats, the call raises and readers
+    stay on the set before.  Returns the new version number, which is higher
+    than that of any earlier attempt.
+    """
+    version = last_attempt(spark, base) + 1
+    path = f"{base.rstrip('/')}/v={version}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    for name, key in keys.items():
+        require_unique(spark.read.parquet(f"{path}/{name}"), key, name)
+    _switch(spark, base, version)
+    return version
+
+
+def read_published(spark: SparkSession, base: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The published tables of the given names, all of one version set."""
+    version = current_version(spark, base)
+    if version is None:
+        raise FileNotFoundError(f"no tables published under {base}")
+    return {name: spark.read.parquet(f"{base.rstrip('/')}/v={version}/{name}") for name in names}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "policy_lines", "policy_versions", "risk_units", "coverages", "parties",
     "claims", "billing_txn", "batch_headers", "status_events", "referrals",
-    "agency_feed", "coverage_catalog",
+    "agency_feed", "coverage_catalog", "tax_receivables", "renewal_requests", "renewal_request_files",
 )
 
 
