@@ -10,7 +10,7 @@ from tideline.functions.sql import offered_by_lateral, register_sql_functions
 from tideline.operators import quality as Q
 from tideline.operators.latest import current_policies
 from tideline.plans.policy import coverage_options
-from tideline.sources.landing import append_landed_file, replace_table, table_version
+from tideline.sources.landing import append_landed_lines, replace_table, table_version
 from tideline.sources.tables import Tables
 
 
@@ -77,14 +77,22 @@ def test_reconcile_stages(spark):
     assert got == [(0, "source", 3, 2), (1, "staged", 2, 2)]
 
 
-def test_landed_file_rerun_replaces_its_day(spark, tmp_path):
-    target = str(tmp_path / "landed")
-    feed = spark.createDataFrame([("r1",), ("r2",)], "request string")
-    append_landed_file(feed, target, dt.date(2024, 5, 1))
-    append_landed_file(feed, target, dt.date(2024, 5, 2))
-    append_landed_file(feed.limit(1), target, dt.date(2024, 5, 1))
-    got = sorted((r["request"], r["load_date"]) for r in spark.read.parquet(target).collect())
-    assert got == [("r1", dt.date(2024, 5, 1)), ("r1", dt.date(2024, 5, 2)), ("r2", dt.date(2024, 5, 2))]
+def test_landed_lines_load_once_and_wait_for_their_header(spark, tmp_path):
+    target, d = str(tmp_path / "landed"), dt.date
+    lines = spark.createDataFrame([("a", 1, "r1"), ("a", 2, None), ("b", 1, "r1"), ("b", 2, "r2"), ("b", 1, "r1")],
+                                  "file_name string, line_no long, request string")
+    headers = spark.createDataFrame([("a", d(2024, 5, 1)), ("b", d(2024, 5, 1)), ("c", d(2024, 5, 8))],
+                                    "file_name string, posting_date date")
+
+    def load(lines, headers):
+        append_landed_lines(lines, headers, target)
+        return sorted((r.file_name, r.line_no, r.posting_date) for r in spark.read.parquet(target).collect())
+
+    first = [("a", 1, d(2024, 5, 1)), ("a", 2, d(2024, 5, 1))]
+    assert load(lines, headers.where("file_name = 'a'")) == first  # b waits
+    assert load(lines.where("line_no = 1"), headers) == [*first, ("b", 1, d(2024, 5, 1))]  # b lost its second line
+    everything = [*first, ("b", 1, d(2024, 5, 1)), ("b", 2, d(2024, 5, 1))]
+    assert load(lines, headers) == load(lines, headers) == everything
 
 
 def test_replace_table_switches_versions(spark, tmp_path):

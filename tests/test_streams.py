@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from tideline.plans import reference_sql
-from tideline.streaming import batches, outbox
+from tideline.streaming import batches, outbox, referrals
 
 
 def _split(table_path: str, out_dir: str, parts: int) -> list[str]:
@@ -87,3 +87,24 @@ def test_ledger_stream_is_the_same_for_any_number_of_triggers(spark, odd_dir, tm
         batches.start_ledger_stream(spark, str(inbox), billing, base, str(tmp_path / "ckpt"),
                                     files_per_trigger=1).awaitTermination()
         assert_same_rows(batches.newest_ledger(spark, base), odd_dir, reference_sql("ledger_batch_stream"))
+
+
+def test_referral_stream_appends_each_reason_once(spark, odd_dir, tmp_path):
+    parts, inbox = tmp_path / "parts", tmp_path / "inbox"
+    parts.mkdir(), inbox.mkdir()
+    files = _split(os.path.join(odd_dir, "referrals.parquet"), str(parts), 5)
+    history, ckpt = str(tmp_path / "history"), str(tmp_path / "ckpt")
+    for group in (files[3:], files[:3]):  # the later referrals arrive first
+        for f in group:
+            os.link(f, inbox / os.path.basename(f))
+        os.link(files[4], inbox / f"again-{len(os.listdir(inbox))}.parquet")  # and some are sent again
+        referrals.start_referral_stream(spark, str(inbox), history, ckpt, files_per_trigger=1).awaitTermination()
+    assert_same_rows(referrals.referral_history(spark, history).select(*referrals.HISTORY_COLUMNS), odd_dir,
+                     reference_sql("referral_stream"))
+    last = max(batches.batch_ids(spark, history))  # as after a stop before the last micro-batch was committed
+    for name in os.listdir(f"{ckpt}/commits"):
+        if name.lstrip(".").split(".")[0] == str(last):
+            os.remove(f"{ckpt}/commits/{name}")
+    referrals.start_referral_stream(spark, str(inbox), history, ckpt, files_per_trigger=1).awaitTermination()
+    assert_same_rows(referrals.referral_history(spark, history).select(*referrals.HISTORY_COLUMNS), odd_dir,
+                     reference_sql("referral_stream"))

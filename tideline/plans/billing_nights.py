@@ -1,11 +1,15 @@
 """Billing nights: the ledger kept from night to night.
 
-A run takes the nights since the last one, merges their transactions into the
-stored ledger, carries the billing state to the policies that changed and
-reports one row per night.  Each run writes to folders of its own and its
-report comes last, so a run that failed leaves nothing that a later one reads:
-the next run takes the same nights again.  Only the months of the ledger that
-gained transactions are read and written anew.
+A run takes the batches that succeeded since the last one, merges their
+transactions into the stored ledger, carries the billing state to the policies
+that changed and reports one row per night.  Each run writes to folders of its
+own and its report comes last, so a run that failed leaves nothing that a later
+one reads: the next run takes the same batches again.  Only the months of the
+ledger that gained transactions are read and written anew.
+
+A batch may succeed late, for a night that was already run.  Its transactions
+then belong to that night and change every later one.  So the runs from that
+night on no longer count, and the new run repeats their nights with the batch.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from tideline.plans.billing import BILLING_COLUMNS
 from tideline.plans.recap import DAY_KEY, fold_policy_days, merge_ledger, propagate, recap_details
 from tideline.session import scratch_path
 from tideline.sources.tables import Tables
-from tideline.streaming.batches import MONTH, newest_months, with_month
+from tideline.streaming.batches import MONTH, newest_months, not_staged, with_month
 
 REPORT = ("batch_date date, staged long, inserted long, updated long, ledger_rows long, written_prem decimal(28,2), "
           "cash decimal(28,2), policies_updated long")
@@ -29,10 +33,24 @@ TOTALS = ["ledger_rows", "written_prem", "cash"]
 
 
 def finished_runs(spark: SparkSession, base: str) -> list[str]:
-    """The runs under ``base`` whose report is complete, oldest first."""
+    """The runs under ``base`` that count, oldest first: complete, and none of their nights repeated by a later run."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/report/*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    runs = sorted(status.getPath().getParent().getName() for status in found)
+    if not runs:
+        return []
+    spans = batches_of(spark, base, runs).groupBy("run").agg(F.min("batch_date"), F.max("batch_date")).collect()
+    nights, counted, repeated_from = {run: (first, last) for run, first, last in spans}, [], dt.date.max
+    for run in reversed(runs):
+        if nights[run][1] < repeated_from:
+            counted.insert(0, run)
+            repeated_from = nights[run][0]
+    return counted
+
+
+def batches_of(spark: SparkSession, base: str, runs: list[str]) -> DataFrame:
+    """The batches that each run took, with their nights."""
+    return spark.read.parquet(*[f"{base}/batches/{run}" for run in runs])
 
 
 def night_changes(details: DataFrame, stored: DataFrame, policy_versions: DataFrame) -> DataFrame:
@@ -62,25 +80,43 @@ def run_billing_nights(spark: SparkSession, tables_dir: str, base: str, until: d
     nights = t.batch_headers.where("success_failure = 'S'").select("batch_no", "batch_date").distinct()
     if until:
         nights = nights.where(F.col("batch_date") <= F.lit(until))
-    before = dict.fromkeys(TOTALS, 0)
     if runs:
-        last = spark.read.parquet(f"{base}/report/{runs[-1]}").orderBy(F.desc("batch_date")).first()
-        nights, before = nights.where(F.col("batch_date") > F.lit(last["batch_date"])), last.asDict()
-    newest = nights.agg(F.max("batch_date")).first()[0]
-    if newest is not None:
-        runs.append(_run(t, base, runs, nights, f"{newest:%Y-%m-%d}-{uuid.uuid4().hex[:8]}", before))
-    return spark.read.schema(REPORT).parquet(*[f"{base}/report/{r}" for r in runs]) if runs \
+        taken = batches_of(spark, base, runs)
+        gained = nights.join(taken, "batch_no", "left_anti").agg(F.min("batch_date")).first()[0]
+        if gained is not None:
+            repeated = {r[0] for r in taken.where(F.col("batch_date") >= F.lit(gained)).select("run").distinct().collect()}
+            runs = [run for run in runs if run not in repeated]
+        nights = nights.join(taken.where(F.col("run").isin(runs)), "batch_no", "left_anti")
+    if nights.isEmpty():
+        return report_of(spark, base, runs)
+    before = report_of(spark, base, runs).orderBy(F.desc("batch_date")).first()
+    before = before.asDict() if before else dict.fromkeys(TOTALS, 0)
+    runs.append(_run(t, base, runs, nights, f"{len(attempts(spark, base)):06d}-{uuid.uuid4().hex[:8]}", before))
+    return report_of(spark, base, runs)
+
+
+def attempts(spark: SparkSession, base: str) -> list[str]:
+    """Every run that was begun under ``base``, finished or not."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/batches/*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [status.getPath().getName() for status in found]
+
+
+def report_of(spark: SparkSession, base: str, runs: list[str]) -> DataFrame:
+    """The nights that ``runs`` reported."""
+    return spark.read.schema(REPORT).parquet(*[f"{base}/report/{run}" for run in runs]) if runs \
         else spark.createDataFrame([], REPORT)
 
 
 def _run(t: Tables, base: str, runs: list[str], nights: DataFrame, run: str, before: dict) -> str:
     """Stage, merge, carry to policies and report the ``nights``, in this order; returns ``run``."""
     spark = t.spark
+    nights.withColumn("run", F.lit(run)).coalesce(1).write.parquet(f"{base}/batches/{run}")
+    nights = spark.read.parquet(f"{base}/batches/{run}").drop("run")
     rest = [c for c in BILLING_COLUMNS if c not in ("source_seq", "batch_no")]
     new = earliest_row(t.billing_txn.join(nights, "batch_no"), "source_seq", ["batch_date", "batch_no"], rest)
     if runs:
-        staged_before = spark.read.parquet(*[f"{base}/staged/{r}" for r in runs])
-        new = new.join(staged_before.select("source_seq"), "source_seq", "left_anti")
+        new = not_staged(new, spark.read.parquet(*[f"{base}/staged/{r}" for r in runs]))
     new.withColumn("policy_number", F.rtrim("policy_number")).write.parquet(f"{base}/staged/{run}")
     staged = spark.read.parquet(f"{base}/staged/{run}")
     details = recap_details(staged, carry=("batch_date",))

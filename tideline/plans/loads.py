@@ -8,7 +8,9 @@ is refused as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.latest import current_policies, earliest_row
@@ -264,47 +266,31 @@ def load_integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_counts(Tables(spark, tables_dir))
 
 
-def merge_submission(lines: DataFrame, layout: Layout = POLICY_LAYOUT) -> DataFrame:
-    """Concatenate the pending files between a header and a trailer.
+def merge_submission(lines: DataFrame, layout: Layout = POLICY_LAYOUT, by: Sequence[str] = ()) -> DataFrame:
+    """Concatenate the pending files between a header and a trailer, one such merged file for each value of ``by``.
 
     Rows carry ``section`` (0 header, 1 body, 2 trailer), ``file_name`` and
     ``line_no`` so the merged file is written by one range sort on them.  The
     header names the file count; the trailer holds the line count including
     the header, the header count and the first and last run date of the
-    records.  An empty submission is an error, raised before writing.
+    records.
     """
     f = layout.field("run_date")
     run_date = F.when(F.length("record") >= f.end, parse_yyyymmdd(F.substring("record", f.start, f.width)))
-    stats = lines.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("file_name").alias("files"),
-                      F.min(run_date).alias("first"), F.max(run_date).alias("last"))
-    header = stats.select(F.lit(0).alias("section"), F.lit(None).cast("string").alias("file_name"),
-                          F.lit(0).cast("long").alias("line_no"),
-                          F.concat(F.lit("HDR"), zero_padded(F.col("files"), 9)).alias("record"))
-    trailer = stats.select(F.lit(2).alias("section"), F.lit(None).cast("string").alias("file_name"),
-                           F.lit(0).cast("long").alias("line_no"),
-                           F.concat(F.lit("TRL"), zero_padded(F.col("n") + 1, 9),
-                                    F.lpad(F.lit("1"), 9, "0"),
-                                    F.coalesce(F.date_format("first", "yyyyMMdd"), F.lit(" " * 8)),
-                                    F.coalesce(F.date_format("last", "yyyyMMdd"), F.lit(" " * 8))).alias("record"))
-    body = lines.select(F.lit(1).alias("section"), "file_name", "line_no", "record")
+    stats = lines.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("file_name").alias("files"),
+                                   F.min(run_date).alias("first"), F.max(run_date).alias("last"))
+
+    def edge(section: int, record: Column) -> DataFrame:
+        return stats.select(*by, F.lit(section).alias("section"), F.lit(None).cast("string").alias("file_name"),
+                            F.lit(0).cast("long").alias("line_no"), record.alias("record"))
+
+    header = edge(0, F.concat(F.lit("HDR"), zero_padded(F.col("files"), 9)))
+    trailer = edge(2, F.concat(F.lit("TRL"), zero_padded(F.col("n") + 1, 9), F.lpad(F.lit("1"), 9, "0"),
+                               *(F.coalesce(F.date_format(day, "yyyyMMdd"), F.lit(" " * 8)) for day in ("first", "last"))))
+    body = lines.select(*by, F.lit(1).alias("section"), "file_name", "line_no", "record")
     return header.unionByName(body).unionByName(trailer)
 
 
 def submission_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged submission: header, every landed file's lines in order, trailer."""
     return merge_submission(Tables(spark, tables_dir).policy_lines)
-
-
-def write_submission(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFrame:
-    """Write the merged submission as one ordered text file set and return the manifest.
-
-    The manifest lists each merged file with its line count and ``merged`` true.
-    """
-    if not lines.limit(1).collect():
-        raise ValueError("no pending files to merge")
-    merged = merge_submission(lines)
-    merged.repartitionByRange("section", "file_name", "line_no") \
-        .sortWithinPartitions("section", "file_name", "line_no") \
-        .select("record").write.mode("errorifexists").text(out_path)
-    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("num_rec")).withColumn("merged", F.lit(True))
-

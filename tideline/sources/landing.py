@@ -1,26 +1,32 @@
-"""Landed files appended to history, and whole tables replaced as new versions."""
+"""Landed files appended to a table, and whole tables replaced as new versions."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.session import materialize
 from tideline.sources.snapshots import current_version, publish_snapshot
+from tideline.sources.tables import path_exists
+
+LINE_KEY = ["file_name", "line_no"]
 
 
-def append_landed_file(feed: DataFrame, target_path: str, load_date: dt.date,
-                       date_col: str = "load_date") -> None:
-    """Append a landed feed to ``target_path``, stamped with its posting date.
+def append_landed_lines(lines: DataFrame, headers: DataFrame, target: str, stamp: str = "posting_date") -> None:
+    """Append landed lines to ``target``, each once, stamped with the date in its file's header.
 
-    The target is partitioned by ``date_col`` and written with dynamic
-    partition overwrite: a rerun of the same posting date replaces that day
-    instead of adding its rows twice, and other days are untouched.
+    A line is known by its file and number, so a file that is delivered again
+    adds only lines that were missing.  Lines of a file without a header wait
+    for it: they are loaded by the first call that finds the header.  The table
+    is partitioned by ``stamp``, and only the dates of the given headers are
+    read from it.
     """
-    (feed.withColumn(date_col, F.lit(load_date))
-     .write.option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").partitionBy(date_col).parquet(target_path))
+    headers = headers.select("file_name", stamp)
+    new = lines.join(headers, "file_name").dropDuplicates(LINE_KEY)
+    if path_exists(lines.sparkSession, target):
+        stored = lines.sparkSession.read.schema(new.schema).parquet(target).join(headers.select(stamp).distinct(), stamp, "left_semi")
+        new = materialize(new.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti"))
+    new.hint("rebalance", stamp).write.mode("append").partitionBy(stamp).parquet(target)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, base: str) -> int:
