@@ -147,8 +147,8 @@ def test_conform_projection(spark):
     schema = StructType([StructField("nm", StringType(), metadata={"maxLength": 3}),
                          StructField("amt", LongType()), StructField("src", StringType()),
                          StructField("missing", DateType())])
-    out = R.project_conform(df, schema, {"nm": "name", "src": "MBS"})
-    assert out.collect()[0].asDict() == {"nm": "abc", "amt": 12, "src": "MBS", "missing": None}
+    out = R.project_conform(df, schema, {"nm": "name", "src": "FEED"})
+    assert out.collect()[0].asDict() == {"nm": "abc", "amt": 12, "src": "FEED", "missing": None}
 
 
 # ------------------------------------------------------------------- history
@@ -267,16 +267,3 @@ def test_grouped_count_reconciliation(spark):
     loaded = spark.createDataFrame([(1,), (1,), (3,)], "d int")
     got = rows(reconcile_grouped_counts(landed, loaded, ["d"]))
     assert got == [(1, 2, 2, 0, True), (2, 1, 0, -1, False), (3, 0, 1, 1, False)]
-
-
-def test_broadcast_only_below_its_row_bound(spark):
-    small = spark.createDataFrame([(i,) for i in range(3)], "k int")
-    big = spark.createDataFrame([(i,) for i in range(10)], "k int")
-    facts = spark.createDataFrame([(i,) for i in range(100)], "k int")
-
-    def broadcasts(side):
-        plan = facts.join(R.bounded_broadcast(side, max_rows=5), "k")._jdf.queryExecution().analyzed().toString()
-        return "broadcast" in plan.lower()
-
-    assert broadcasts(small)
-    assert not broadcasts(big)

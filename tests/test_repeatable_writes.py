@@ -10,7 +10,7 @@ from tideline.plans import interface, loads
 from tideline.session import scratch_path
 from tideline.sources.snapshots import current_version, publish_snapshot, read_snapshot
 from tideline.sources.tables import Tables, path_exists
-from tideline.streaming.batches import start_billing_stream
+from tideline.streaming.batches import start_billing_stream, start_ledger_stream
 
 
 def test_a_refresh_follows_an_interrupted_one(spark):
@@ -71,3 +71,24 @@ def test_accounts_of_days_before_the_first_version(spark, odd_dir):
     rows = {r.policy_number: r for r in interface.account_rows(accepted, t.policy_versions, t.parties, agencies).collect()}
     assert set(rows) == {version.policy_number, "no such policy"}
     assert rows["no such policy"].source_system == "UNASSIGNED"
+
+
+@pytest.mark.parametrize("kind", ["staging", "ledger"])
+def test_a_stream_waits_for_all_rows_of_a_batch(spark, sf_dir, kind):
+    t, base = Tables(spark, sf_dir), scratch_path(spark, "incomplete")
+    first, second = sorted(r[0] for r in t.batch_headers.where("success_failure = 'S' and record_count > 1").select("batch_no").collect())[:2]
+    rows = t.billing_txn.where(F.col("batch_no") == first)
+    held_back = rows.agg(F.max("source_seq")).first()[0]
+
+    def run(batch, billing):
+        t.batch_headers.where(F.col("batch_no") == batch).coalesce(1).write.mode("append").parquet(f"{base}/headers")
+        billing.coalesce(1).write.mode("append").parquet(f"{base}/billing")
+        if kind == "ledger":
+            start_ledger_stream(spark, f"{base}/headers", f"{base}/billing", base, f"{base}/checkpoint").awaitTermination()
+        else:
+            start_billing_stream(spark, f"{base}/headers", f"{base}/billing", f"{base}/staged", f"{base}/checkpoint").awaitTermination()
+        return spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{base}/staged").select("source_seq").distinct().count()
+
+    assert run(first, rows.where(F.col("source_seq") != held_back)) == 0
+    rest = rows.where(F.col("source_seq") == held_back).unionByName(t.billing_txn.where(F.col("batch_no") == second))
+    assert run(second, rest) == t.billing_txn.where(F.col("batch_no").isin(first, second)).select("source_seq").distinct().count()

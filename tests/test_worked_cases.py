@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideline.operators.asof import asof_join
 from tideline.operators.changes import update_from
 from tideline.plans import billing, interface, quotes, renewals
+from tideline.plans.referral_facts import referral_rows
 from tideline.sources.fixed_width import encode_records
 
 D = dt.date
@@ -150,3 +151,26 @@ def test_quote_facts_pair_vehicles_with_drivers_allowed_on_them(spark):
                                     "excluded_units array<boolean>")
     facts = quotes.quote_fact_rows(events, versions, units, drivers)
     assert sorted((r.vin, r.licence) for r in facts.collect()) == [("V1", "D1"), ("V1", "D2"), ("V2", "D2")]
+
+
+def test_referral_outcomes(spark):
+    def table(rows, types):
+        return spark.createDataFrame([tuple(dt.datetime.fromisoformat(v) if k == "t" else dt.date.fromisoformat(v) if k == "d" else v
+                                            for k, v in row) for row in rows], types)
+
+    referrals = table([[("s", p), ("t", "2024-03-05 10:00:00"), ("s", "AB"), ("s", line), ("s", "LOSS twice")] for p, line in
+                       (("P1", "01"), ("P2", "24"), ("P3", "75"), ("P4", "99"))],
+                      "policy_number string, created timestamp_ntz, underwriter string, line string, description string")
+    events = table([[("s", "P1"), ("t", "2024-03-01 00:00:00"), ("s", "Q")], [("s", "P1"), ("t", "2024-03-06 00:00:00"), ("s", "A")],
+                    [("s", "P2"), ("t", "2024-03-05 10:00:00"), ("s", "R")]],
+                   "policy_number string, date_entered timestamp_ntz, status string")
+    billed = table([[("s", p), ("d", d), ("s", kind)] for p, d, kind in (
+        ("P1", "2024-03-04", "CANCELLATION"), ("P1", "2024-03-09", "NEW"), ("P1", "2024-04-01", "CANCELLATION"),
+        ("P2", "2024-03-05", "ENDORSEMENT"), ("P2", "2024-03-05", "CANCELLATION"), ("P3", "2024-03-05", "PAYMENT"))],
+                   "policy_number string, process_date date, trans_type string")
+    found = {r.policy_number: (r.feed, r.stage, r.outcome) for r in referral_rows(referrals, events, billed).collect()}
+    assert found == {
+        "P1": ("AUTO", "QUOTED", "ACCEPTED"),  # charged on the 9th; what came before the referral or after the charge doesn't count
+        "P2": ("PROPERTY", "RENEWING", "ENDED"),  # cancelled on the day that it was charged
+        "P3": ("BUSINESS", None, "OPEN"),  # a payment settles nothing
+        "P4": (None, None, "OPEN")}

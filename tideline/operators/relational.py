@@ -136,23 +136,6 @@ def classify_keywords(col: Column | str, keywords: Sequence[str], default: Any =
 
 # ---------------------------------------------------------------------- joins
 
-# Default row bound for a hinted broadcast: lookup tables and code lists.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast only after its size is checked.
-
-    The rows are counted first (a scan of a small table); above ``max_rows``
-    the frame is returned unmarked and the join falls back to a shuffle
-    join, so a lookup that grows with the data is never copied to every
-    executor by force.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-
 def join_not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
     """SQL ``left_key NOT IN (SELECT right_key FROM right)``.
 

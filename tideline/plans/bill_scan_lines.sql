@@ -25,7 +25,7 @@ WITH ok AS (
            (month(b.due_date) = 12 AND day(b.due_date) >= 15)
                OR (month(b.due_date) = 1 AND day(b.due_date) <= 5) AS win,
            c.num_reminders > 0 AS rem,
-           coalesce(c.pay_option = 'T', false) AS ten,
+           c.pay_option = 'T' AS ten,
            c.state, c.line, c.points, c.num_lapsed
     FROM bill b JOIN cur c ON b.policy_number = c.policy_number
 ), g AS (

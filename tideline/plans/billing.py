@@ -139,7 +139,7 @@ def grace_days(state, line, pay_option, due_date, num_reminders):
     """Days from due date to the last acceptable payment date; NULL where no rule exists."""
     rem = num_reminders > 0
     window = in_year_end_window(due_date)
-    ten_pay = F.coalesce(pay_option == "T", F.lit(False))
+    ten_pay = pay_option == "T"  # unknown without a pay option, and so are the days where they depend on it
 
     def pick(pair):
         return F.when(rem, F.lit(pair[1])).otherwise(F.lit(pair[0]))

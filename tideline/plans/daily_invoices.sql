@@ -29,4 +29,4 @@ SELECT source_seq, policy_number, process_date, term_start, amount_due, due_date
        adv AS advance_billed
 FROM j
 WHERE CASE WHEN adv THEN CAST(term_start - INTERVAL 40 DAY AS DATE) ELSE process_date END
-      = (SELECT max(process_date) FROM acc)
+      = (SELECT max(process_date) FROM billing_txn WHERE batch_no IN (SELECT batch_no FROM ok))

@@ -14,7 +14,7 @@ from tideline.functions.text import has_ascii_digit, zero_padded
 from tideline.operators.asof import asof_join
 from tideline.operators.latest import current_policies, earliest_row, latest_row
 from tideline.operators.sequence import assign_sequence
-from tideline.plans.billing import INVOICE_FORM, accepted_billing, newest_invoice
+from tideline.plans.billing import INVOICE_FORM, accepted_billing, newest_invoice, successful_batches
 from tideline.plans.parties import addressees
 from tideline.session import materialize
 from tideline.sources.tables import Tables
@@ -57,7 +57,8 @@ def daily_invoices(spark: SparkSession, tables_dir: str, as_of: date | None = No
     """The invoices billed on ``as_of``, by default the newest process date of the feed."""
     t = Tables(spark, tables_dir)
     accepted = accepted_billing(t.billing_txn, t.batch_headers)
-    day = as_of or accepted.agg(F.max("process_date")).first()[0]
+    # The feed's copies needn't be removed to find its newest day.
+    day = as_of or t.billing_txn.join(successful_batches(t.batch_headers), "batch_no", "left_semi").agg(F.max("process_date")).first()[0]
     return invoices_of_day(accepted, t.policy_versions).where(F.col("bill_date") == F.lit(day))
 
 

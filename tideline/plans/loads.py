@@ -198,7 +198,7 @@ def append_coverage_history(coverages: DataFrame, history_path: str) -> None:
     Dynamic partition overwrite rewrites only the run dates present in this
     load, so loading a day twice leaves it once.
     """
-    (coverage_history_rows(coverages).write
+    (coverage_history_rows(coverages).hint("rebalance", "run_date").write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite").partitionBy("run_date").parquet(history_path))
 

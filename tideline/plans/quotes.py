@@ -1,17 +1,13 @@
-"""Quote and referral facts from the status log, versions and the billing feed."""
+"""Quote facts from the status log and policy versions, and the policies that quotes became."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.asof import asof_join
-from tideline.operators.latest import current_policies, earliest_row, scalar
-from tideline.operators.changes import append_new
 from tideline.operators.relational import match_waterfall
-from tideline.plans.events import categorize, milestones, reasons
+from tideline.plans.events import milestones
+from tideline.session import materialize
 from tideline.sources.tables import Tables
 
 QUOTE = "Q"
@@ -109,22 +105,23 @@ def link_quotes(status_events: DataFrame, policy_versions: DataFrame, risk_units
     driver.  Each pass counts only for quotes no earlier pass linked; ties go
     to the lowest policy number (:func:`match_waterfall`).
 
-    The quotes' first versions and the current target versions are tagged
-    and read together, so ``risk_units`` and ``parties`` are each scanned
-    once for all passes.
+    One aggregate finds each policy's first and current version and whether it
+    was issued.  The quotes' first versions and the current target versions are
+    tagged and read together, so ``risk_units`` and ``parties`` are each
+    scanned once for all passes.
     """
-    quotes = status_events.where(F.col("status") == QUOTE).select("policy_number").distinct()
-    issued = policy_versions.where(F.col("status").isin(*WRITTEN_STATUSES)).select("policy_number").distinct()
-    by_number = quotes.join(issued, "policy_number", "left_semi") \
-        .select("policy_number", F.col("policy_number").alias("linked_policy"))
-    first = earliest_row(policy_versions, "policy_number", ["run_date", "version_id"], ["agency_number"]) \
-        .join(quotes, "policy_number", "left_semi") \
-        .select("policy_number", "run_date", "agency_number", F.lit(0).alias("_pass"))
+    version = ["run_date", "version_id", "agency_number"]
+    policies = materialize(policy_versions.groupBy("policy_number").agg(
+        F.max(F.col("status").isin(*WRITTEN_STATUSES)).alias("issued"), F.min(F.struct(*version)).alias("first"),
+        F.max(F.when(F.col("is_current"), F.struct(*version, "status"))).alias("current")))
+    quotes = materialize(status_events.where(F.col("status") == QUOTE).select("policy_number").distinct())
+    quoted = policies.join(quotes, "policy_number", "left_semi")
+    by_number = quoted.where("issued").select("policy_number", F.col("policy_number").alias("linked_policy"))
+    first = quoted.select("policy_number", "first.run_date", "first.agency_number", F.lit(0).alias("_pass"))
     ranks = F.create_map(*[F.lit(x) for kv in TARGET_STATUSES.items() for x in kv])
-    targets = current_policies(policy_versions, ["agency_number", "status"]) \
-        .where(F.col("status").isin(*TARGET_STATUSES)) \
-        .select("policy_number", "run_date", "agency_number", ranks[F.col("status")].alias("_pass"))
-    vins, lics = version_keys(risk_units, parties, first.unionByName(targets))
+    targets = policies.where(F.col("current.status").isin(*TARGET_STATUSES)) \
+        .select("policy_number", "current.run_date", "current.agency_number", ranks[F.col("current.status")].alias("_pass"))
+    vins, lics = map(materialize, version_keys(risk_units, parties, first.unionByName(targets)))
 
     def pairs(keys: DataFrame, value: str) -> DataFrame:
         q = keys.where(F.col("_pass") == 0).drop("_pass")
@@ -142,73 +139,3 @@ def quote_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes linked to issued policies by number, then by agency, vehicle and licence."""
     t = Tables(spark, tables_dir)
     return link_quotes(t.status_events, t.policy_versions, t.risk_units, t.parties)
-
-
-# Underwriting referral feeds by line; the business-owners feed is not split into reasons.
-FEEDS = {"01": "PERSONAL_AUTO", "06": "PERSONAL_AUTO", "07": "COMMERCIAL_AUTO", "10": "COMMERCIAL_AUTO",
-         "22": "DWELLING", "24": "HOME", "26": "FARM", "42": "WORKERS_COMP", "46": "UMBRELLA",
-         "75": "BUSINESS_OWNERS"}
-UNSPLIT_FEED = "BUSINESS_OWNERS"
-# The feed whose outcome is ACTIVE when any ledger row covers the referral.
-ANY_BILLING_FEED = "PERSONAL_AUTO"
-# Status at the time of the referral: endorsement, new business, cancellation, renewal.
-STATUS_KINDS = {"A": "END", "I": "END", "Q": "NB", "P": "NB", "C": "CAN", "E": "CAN", "R": "REN"}
-DEFAULT_KIND = "END"
-
-
-def referral_rows(referrals: DataFrame, status_events: DataFrame, billing: DataFrame,
-                  keywords: Sequence[str] | None = None) -> DataFrame:
-    """One fact per underwriting reason with feed, category, status at the time and outcome.
-
-    The status is the policy's newest status event on or before the
-    referral (an as-of join).  The outcome is ACTIVE for the personal auto
-    feed when any billing row of the policy is dated on or after the referral,
-    and for the other feeds when no cancellation is; otherwise PENDING or
-    CANCELLED.
-    """
-    feeds = F.create_map(*[F.lit(x) for kv in FEEDS.items() for x in kv])
-    r = referrals.withColumn("feed", F.coalesce(feeds[F.col("line")], F.lit("OTHER"))) \
-        .withColumn("ref_id", F.xxhash64("policy_number", "created", "underwriter", "description"))
-    split = reasons(r.where(F.col("feed") != UNSPLIT_FEED), extra=["line", "feed", "ref_id"])
-    whole = r.where((F.col("feed") == UNSPLIT_FEED) & F.col("description").isNotNull()).select(
-        "policy_number", "created", "underwriter", F.lit(1).alias("piece_no"),
-        F.trim("description").alias("reason"), "line", "feed", "ref_id")
-    kw = keywords or ("LOSS", "COASTAL", "VEHICLE", "CREDIT")
-    facts = categorize(split.select(*whole.columns), kw).unionByName(
-        whole.withColumn("category", F.lit(None).cast("string")))
-    kinds = F.create_map(*[F.lit(x) for kv in STATUS_KINDS.items() for x in kv])
-    probes = facts.select("ref_id", "piece_no", "policy_number", "created").distinct()
-    hist = status_events.select("policy_number", "date_entered", "status")
-    status = asof_join(probes, hist, "policy_number", "created", "date_entered", carry=["status"],
-                       tie_order=["status"], strict=False).select("ref_id", "piece_no", "status")
-    b = billing.select(F.rtrim("policy_number").alias("policy_number"), "process_date", "trans_type")
-    last_any = b.groupBy("policy_number").agg(F.max("process_date").alias("_last_bill"))
-    last_cancel = b.where(F.col("trans_type") == "CANCELLATION").groupBy("policy_number").agg(
-        F.max("process_date").alias("_last_cancel"))
-    j = facts.join(status, ["ref_id", "piece_no"], "left").join(last_any, "policy_number", "left") \
-        .join(last_cancel, "policy_number", "left")
-    day = F.to_date("created")
-    outcome = (F.when(F.col("feed") == ANY_BILLING_FEED,
-                      F.when(F.col("_last_bill") >= day, "ACTIVE").otherwise("PENDING"))
-               .otherwise(F.when(F.coalesce(F.col("_last_cancel") >= day, F.lit(False)), "CANCELLED")
-                          .otherwise("ACTIVE")))
-    return j.select("policy_number", "created", "underwriter", "feed", "line", "piece_no", "reason", "category",
-                    F.coalesce(kinds[F.col("status")], F.lit(DEFAULT_KIND)).alias("status_kind"),
-                    outcome.alias("outcome"))
-
-
-def referral_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Referral facts per underwriting reason from the line feeds."""
-    t = Tables(spark, tables_dir)
-    return referral_rows(t.referrals, t.status_events, t.billing_txn)
-
-
-def new_referrals(referrals: DataFrame, facts: DataFrame) -> DataFrame:
-    """Referrals created after the fact table's high-water mark (an incremental load)."""
-    mark = scalar(facts.agg(F.max("created").alias("m")), "m")
-    return referrals if mark is None else referrals.where(F.col("created") > F.lit(mark))
-
-
-def append_referral_facts(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """New facts not already present, by policy, time, underwriter and piece."""
-    return append_new(facts, new_facts, ["policy_number", "created", "underwriter", "piece_no"])

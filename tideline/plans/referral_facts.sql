@@ -1,56 +1,26 @@
--- Referral facts, one per underwriting reason.  The feed follows the line (business owners, line 75, is not
--- split and not classified); other descriptions split on '; ' or '. ' into trimmed non-empty reasons, each
--- classified by the leftmost of LOSS, COASTAL, VEHICLE and CREDIT (else OTHER).  The status kind is the
--- policy's newest status event on or before the referral (Q, P new business; C, E cancellation; R renewal;
--- otherwise endorsement).  Outcome: for personal auto ACTIVE when a billing row is dated on or after the
--- referral day, else PENDING; for other feeds CANCELLED when a cancellation is, else ACTIVE.
-WITH r AS (
-    SELECT *, CASE line WHEN '01' THEN 'PERSONAL_AUTO' WHEN '06' THEN 'PERSONAL_AUTO' WHEN '07' THEN 'COMMERCIAL_AUTO'
-                        WHEN '10' THEN 'COMMERCIAL_AUTO' WHEN '22' THEN 'DWELLING' WHEN '24' THEN 'HOME'
-                        WHEN '26' THEN 'FARM' WHEN '42' THEN 'WORKERS_COMP' WHEN '46' THEN 'UMBRELLA'
-                        WHEN '75' THEN 'BUSINESS_OWNERS' ELSE 'OTHER' END AS feed
-    FROM referrals
-), pieces AS (
-    SELECT *, list_filter(list_transform(regexp_split_to_array(description, '; |\. '), lambda x: trim(x)),
-                          lambda x: x <> '') AS parts
-    FROM r WHERE feed <> 'BUSINESS_OWNERS' AND description IS NOT NULL
-), split AS (
-    SELECT policy_number, created, underwriter, line, feed, unnest(parts) AS reason,
-           CAST(generate_subscripts(parts, 1) AS INTEGER) AS piece_no
-    FROM pieces
-), classed AS (
-    SELECT *, least(nullif(instr(reason, 'LOSS'), 0), nullif(instr(reason, 'COASTAL'), 0),
-                    nullif(instr(reason, 'VEHICLE'), 0), nullif(instr(reason, 'CREDIT'), 0)) AS m
-    FROM split
-), facts AS (
-    SELECT policy_number, created, underwriter, line, feed, piece_no, reason,
-           CASE WHEN m IS NULL THEN 'OTHER' WHEN instr(reason, 'LOSS') = m THEN 'LOSS'
-                WHEN instr(reason, 'COASTAL') = m THEN 'COASTAL' WHEN instr(reason, 'VEHICLE') = m THEN 'VEHICLE'
-                ELSE 'CREDIT' END AS category
-    FROM classed
-    UNION ALL
-    SELECT policy_number, created, underwriter, line, feed, 1, trim(description), NULL
-    FROM r WHERE feed = 'BUSINESS_OWNERS' AND description IS NOT NULL
-), probes AS (
-    SELECT DISTINCT policy_number, created FROM facts
-), status AS (
-    SELECT * FROM (
-        SELECT p.policy_number, p.created, e.status,
-               row_number() OVER (PARTITION BY p.policy_number, p.created ORDER BY e.date_entered DESC, e.status DESC) AS rk
-        FROM probes p JOIN status_events e ON e.policy_number = p.policy_number AND e.date_entered <= p.created)
-    WHERE rk = 1
-), bill AS (
-    SELECT rtrim(policy_number) AS policy_number, max(process_date) AS last_bill,
-           max(CASE WHEN trans_type = 'CANCELLATION' THEN process_date END) AS last_cancel
-    FROM billing_txn GROUP BY rtrim(policy_number)
+-- Referral facts, one per underwriting reason: feed by line, category by leftmost keyword, the policy's stage by its
+-- newest status event up to the referral, and as outcome the first charge or cancellation from the referral's day on.
+WITH split AS (
+    SELECT policy_number, created, underwriter, line, unnest(parts) AS reason, CAST(generate_subscripts(parts, 1) AS INTEGER) AS piece_no
+    FROM (SELECT *, list_filter(list_transform(regexp_split_to_array(description, '; |\. '), lambda x: trim(x)), lambda x: x <> '') AS parts
+          FROM referrals WHERE description IS NOT NULL)
+), ok AS (
+    SELECT DISTINCT batch_no FROM batch_headers WHERE success_failure = 'S'
+), accepted AS (
+    SELECT rtrim(policy_number) AS policy_number, process_date, trans_type FROM billing_txn WHERE batch_no IN (SELECT batch_no FROM ok)
+    QUALIFY row_number() OVER (PARTITION BY source_seq ORDER BY batch_no) = 1
 )
-SELECT f.policy_number, f.created, f.underwriter, f.feed, f.line, f.piece_no, f.reason, f.category,
-       CASE s.status WHEN 'A' THEN 'END' WHEN 'I' THEN 'END' WHEN 'Q' THEN 'NB' WHEN 'P' THEN 'NB'
-                     WHEN 'C' THEN 'CAN' WHEN 'E' THEN 'CAN' WHEN 'R' THEN 'REN' ELSE 'END' END AS status_kind,
-       CASE WHEN f.feed = 'PERSONAL_AUTO'
-            THEN CASE WHEN b.last_bill >= CAST(f.created AS DATE) THEN 'ACTIVE' ELSE 'PENDING' END
-            ELSE CASE WHEN coalesce(b.last_cancel >= CAST(f.created AS DATE), false) THEN 'CANCELLED' ELSE 'ACTIVE' END
-       END AS outcome
-FROM facts f
-LEFT JOIN status s ON s.policy_number = f.policy_number AND s.created = f.created
-LEFT JOIN bill b ON b.policy_number = f.policy_number
+SELECT s.*, CASE WHEN line IN ('01', '06') THEN 'AUTO' WHEN line IN ('07', '10') THEN 'FLEET' WHEN line IN ('22', '24') THEN 'PROPERTY'
+                 WHEN line = '26' THEN 'FARM' WHEN line = '42' THEN 'WORKERS' WHEN line = '46' THEN 'UMBRELLA'
+                 WHEN line = '75' THEN 'BUSINESS' END AS feed,
+       coalesce((SELECT kw FROM (VALUES ('LOSS'), ('COASTAL'), ('VEHICLE'), ('CREDIT')) k(kw) WHERE contains(reason, kw)
+                 ORDER BY strpos(reason, kw), length(kw) DESC LIMIT 1), 'OTHER') AS category,
+       (SELECT CASE WHEN e.status IN ('Q', 'P') THEN 'QUOTED' WHEN e.status IN ('A', 'I') THEN 'IN FORCE'
+                    WHEN e.status = 'R' THEN 'RENEWING' WHEN e.status IN ('C', 'E') THEN 'ENDED' END
+        FROM status_events e WHERE e.policy_number = s.policy_number AND e.date_entered <= s.created
+        ORDER BY e.date_entered DESC, e.status DESC LIMIT 1) AS stage,
+       coalesce((SELECT CASE trans_type WHEN 'CANCELLATION' THEN 'ENDED' ELSE 'ACCEPTED' END
+                 FROM accepted b WHERE b.policy_number = s.policy_number AND b.process_date >= CAST(s.created AS DATE)
+                 AND trans_type IN ('NEW', 'RENEWAL', 'ENDORSEMENT', 'REINSTATE', 'CANCELLATION')
+                 ORDER BY process_date, trans_type = 'CANCELLATION' DESC LIMIT 1), 'OPEN') AS outcome
+FROM split s

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.latest import current_policies, latest_row
+from tideline.operators.latest import current_policies
 from tideline.plans.policy import DEFAULT_AS_OF, agencies_as_of
-from tideline.sources.tables import Tables
+from tideline.session import materialize
 from tideline.sources.extracts import write_dated_extract
+from tideline.sources.tables import Tables
 
 # Pending-activity codes (act_code_02) that hold a renewal back.
 PENDING_CODES = ("60", "61", "62", "90", "91")
@@ -33,19 +34,17 @@ RECENT_RENEWAL_DAYS = 30
 WORKLIST_COLUMNS = ["policy_number", "agency_number", "expiration", "total_prem", "last_bill"]
 
 
-def billing_facts(billing: DataFrame) -> DataFrame:
-    """Per policy (trailing spaces removed): newest invoice amount and newest activity code.
+def billing_facts(billing: DataFrame, policies: DataFrame) -> DataFrame:
+    """Newest invoice amount and newest activity code of each of ``policies`` (trailing spaces removed).
 
-    Both are arg-max aggregates over (process_date, source_seq, batch_no), so a
-    large policy is combined on the map side.
+    Other policies' rows are dropped before the one aggregate, which takes both
+    from the row greatest in (process_date, source_seq, batch_no).
     """
-    b = billing.withColumn("policy_number", F.rtrim("policy_number"))
     order = ["process_date", "source_seq", "batch_no"]
-    bills = latest_row(b.where(F.col("bill_form") == "A10"), "policy_number", order, ["amount_due"]) \
-        .select("policy_number", F.col("amount_due").alias("last_bill"))
-    acts = latest_row(b, "policy_number", order, ["act_code"]) \
-        .select("policy_number", F.col("act_code").alias("next_act"))
-    return acts.join(bills, "policy_number", "left")
+    return (billing.select(F.rtrim("policy_number").alias("policy_number"), *order, "bill_form", "amount_due", "act_code")
+            .join(policies.select("policy_number"), "policy_number", "left_semi").groupBy("policy_number").agg(
+                F.max(F.struct(*order, "act_code"))["act_code"].alias("next_act"),
+                F.max(F.when(F.col("bill_form") == "A10", F.struct(*order, "amount_due")))["amount_due"].alias("last_bill")))
 
 
 def recent_renewals(status_events: DataFrame, as_of: dt.date, days: int = RECENT_RENEWAL_DAYS) -> DataFrame:
@@ -101,7 +100,8 @@ def _base(policy_versions, agency_feed, billing, profile: Profile, as_of: dt.dat
     pol = cur.where(cond)
     agency = agencies_as_of(agency_feed, as_of, ["status", "license_date"]).select(
         "agency_number", F.col("status").alias("agency_status"), "license_date")
-    return pol.join(agency, "agency_number").join(billing_facts(billing), "policy_number", "left")
+    pol = materialize(pol.join(agency, "agency_number"))
+    return pol.join(billing_facts(billing, pol), "policy_number", "left")
 
 
 def _agency_ok(licence_after: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.operators.changes import append_new
 from tideline.plans.events import categorize, reasons
 from tideline.session import scratch_path
 from tideline.sources.tables import Tables
@@ -40,7 +41,7 @@ def start_referral_stream(spark: SparkSession, referrals_path: str, history: str
             .withColumn(MONTH, F.date_format("created", "yyyy-MM")).persist()
         months = [r[0] for r in new.select(MONTH).distinct().collect()]
         stored = referral_history(spark, history, before=batch_id).where(F.col(MONTH).isin(months))
-        new.join(stored, REASON_KEY, "left_anti").hint("rebalance", MONTH) \
+        append_new(stored, new, REASON_KEY).hint("rebalance", MONTH) \
             .write.mode("overwrite").partitionBy(MONTH).parquet(f"{history}/batch={batch_id}")
         new.unpersist()
 
