@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from tideline.plans import reference_sql
-from tideline.streaming import batches, outbox, referrals
+from tideline.streaming import batches, followups, outbox, referrals
 
 
 def _split(table_path: str, out_dir: str, parts: int) -> list[str]:
@@ -108,3 +108,15 @@ def test_referral_stream_appends_each_reason_once(spark, odd_dir, tmp_path):
     referrals.start_referral_stream(spark, str(inbox), history, ckpt, files_per_trigger=1).awaitTermination()
     assert_same_rows(referrals.referral_history(spark, history).select(*referrals.HISTORY_COLUMNS), odd_dir,
                      reference_sql("referral_stream"))
+
+
+def test_followups_are_corrected_by_late_events(spark, odd_dir, tmp_path):
+    parts, inbox = tmp_path / "parts", tmp_path / "inbox"
+    parts.mkdir(), inbox.mkdir()
+    files = _split(os.path.join(odd_dir, "status_events.parquet"), str(parts), 6)
+    stored, ckpt = str(tmp_path / "times"), str(tmp_path / "ckpt")
+    for group in (files[4:], files[:4] + files[5:]):
+        for f in group:
+            os.link(f, inbox / f"{len(os.listdir(inbox))}.parquet")
+        followups.start_followup_stream(spark, str(inbox), stored, ckpt, files_per_trigger=2).awaitTermination()
+    assert_same_rows(followups.open_quotes(spark, stored), odd_dir, reference_sql("quote_followups"))

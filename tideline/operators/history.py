@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.operators.latest import scalar
+from tideline.operators.relational import groups_having
 from tideline.operators.sequence import assign_sequence
 
 # The open end of a type-2 version.
@@ -144,11 +145,10 @@ def scd2_repair_current(history: DataFrame, key: Sequence[str], version_col: str
     partial aggregate per key.
     """
     key = list(key)
-    return (history.where(F.col("is_current")).groupBy(*key)
-            .agg(F.countDistinct(version_col).alias("current_versions"),
-                 F.min(version_col).alias(f"closed_{version_col}"),
-                 F.date_sub(F.max(date_col), 1).alias("close_date"))
-            .where(F.col("current_versions") > 1))
+    return groups_having(history.where(F.col("is_current")), key,
+                         [F.countDistinct(version_col).alias("current_versions"),
+                          F.min(version_col).alias(f"closed_{version_col}"),
+                          F.date_sub(F.max(date_col), 1).alias("close_date")], F.col("current_versions") > 1)
 
 
 def register_keys(rows: DataFrame, registry: DataFrame | None, natural_key: Sequence[str],

@@ -19,6 +19,7 @@ from tideline.functions.dates import earlier_strict, in_year_end_window, yyyymmd
 from tideline.functions.money import MONEY, grouped_text, implied_cents
 from tideline.operators.asof import asof_join
 from tideline.operators.latest import current_policies, earliest_row, latest_row, latest_with_ties
+from tideline.operators.relational import except_distinct
 from tideline.session import scratch_path
 from tideline.sources.snapshots import publish_snapshot, read_snapshot
 from tideline.sources.tables import Tables
@@ -291,8 +292,7 @@ def policies_without_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     billed = t.billing_txn.select(F.rtrim("policy_number").alias("policy_number")).distinct()
-    return (t.policy_versions.select("policy_number").distinct()
-            .join(billed, "policy_number", "left_anti"))
+    return except_distinct(t.policy_versions.select("policy_number"), billed)
 
 
 COMMISSION_KEY = ["policy_number", "process_date", "term_start"]

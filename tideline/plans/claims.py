@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tideline.operators.asof import asof_join
 from tideline.operators.history import register_keys as register_new_keys
 from tideline.operators.latest import current_policies, latest_row
+from tideline.operators.relational import join_interval
 from tideline.plans.policy import DEFAULT_AS_OF
 from tideline.session import materialize
 from tideline.sources.tables import Tables, path_exists
@@ -44,11 +45,9 @@ def terms_of_claims(claims: DataFrame, policy_versions: DataFrame) -> DataFrame:
     """
     terms = policy_terms(policy_versions).select(
         "policy_number", F.col("effective").alias("term_effective"),
-        F.col("expiration").alias("term_expiration"))
-    c = claims.select("claim_number", "policy_number", "loss_date")
-    cond = ((c["policy_number"] == terms["policy_number"])
-            & (terms["term_effective"] <= c["loss_date"]) & (c["loss_date"] <= terms["term_expiration"]))
-    return c.join(terms, cond, "left").select("claim_number", "term_effective", "term_expiration")
+        F.col("expiration").alias("term_expiration")).where("term_expiration is not null")
+    return join_interval(claims.select("claim_number", "policy_number", "loss_date"), terms, ["policy_number"], "loss_date",
+                         "term_effective", "term_expiration", "left").select("claim_number", "term_effective", "term_expiration")
 
 
 def claims_in_term(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.history import apply_retention
-from tideline.operators.relational import classify_keywords, split_to_rows
+from tideline.operators.relational import classify_keywords, event_milestones, lag_intervals, split_to_rows
 from tideline.sources.tables import Tables
 
 ACTIVE = "A"
@@ -16,9 +16,7 @@ ACTIVE = "A"
 
 def milestones(status_events: DataFrame) -> DataFrame:
     """First event and first active event per policy, in one partial aggregate."""
-    return status_events.groupBy("policy_number").agg(
-        F.min("date_entered").alias("first_event"),
-        F.min(F.when(F.col("status") == ACTIVE, F.col("date_entered"))).alias("first_active"))
+    return event_milestones(status_events, "policy_number", "date_entered", {"first_active": F.col("status") == ACTIVE})
 
 
 def quote_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,11 +30,9 @@ def intervals(status_events: DataFrame) -> DataFrame:
     Events are ordered by entry time, then status.  The window is partitioned
     by policy (the preceding event of one policy never leaks into the next).
     """
-    ev = status_events.select("policy_number", "date_entered", "status").distinct()
-    w = Window.partitionBy("policy_number").orderBy("date_entered", "status")
-    return ev.select("policy_number", "date_entered", "status",
-                     F.lag("status").over(w).alias("prev_status"),
-                     F.lag("date_entered").over(w).alias("prev_entered"))
+    events = status_events.select("policy_number", "date_entered", "status").distinct()
+    return lag_intervals(events, "policy_number", "date_entered", order=["status"], carry=["status"]) \
+        .withColumnRenamed("prev_date_entered", "prev_entered")
 
 
 def status_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

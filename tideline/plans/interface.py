@@ -7,16 +7,20 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideline.functions.dates import month_start
 from tideline.functions.money import grouped_text
 from tideline.functions.text import has_ascii_digit, zero_padded
 from tideline.operators.asof import asof_join
 from tideline.operators.latest import current_policies, earliest_row, latest_row
+from tideline.operators.relational import project_conform, union_distinct
 from tideline.operators.sequence import assign_sequence
 from tideline.plans.billing import INVOICE_FORM, accepted_billing, newest_invoice, successful_batches
 from tideline.plans.parties import addressees
-from tideline.session import materialize
+from tideline.session import materialize, scratch_path
+from tideline.sources.landing import replace_table
+from tideline.sources.snapshots import read_snapshot
 from tideline.sources.tables import Tables
 
 HOME_LINE = "24"
@@ -110,7 +114,7 @@ def receivable_rows(accepted: DataFrame, taxes: DataFrame) -> DataFrame:
     tax = taxes.select(
         F.rtrim("policy_number").alias("policy_number"), "process_date", "term_start", F.col("receivable_code").alias("code"),
         F.lit(0).cast("decimal(18,2)").alias("commission"), F.col("receivable_amt").alias("amount"))
-    return premium.unionByName(tax).distinct()
+    return union_distinct([premium, tax])
 
 
 def receivable_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,8 +339,9 @@ def billing_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              t.policy_versions, t.parties))
 
 
-NOTICE_COLUMNS = ["notice_type", "policy_number", "process_date", "pay_option", "previous_pay_option",
-                  "withdrawal_amount", "confirmed_amount", "withdrawal_count", "confirmed_count"]
+NOTICE = (
+    "notice_type string, policy_number string, process_date date, pay_option string, previous_pay_option string, "
+    "withdrawal_amount decimal(28,2), confirmed_amount decimal(28,2), withdrawal_count long, confirmed_count long")
 
 
 def withdrawal_changes(accepted: DataFrame) -> DataFrame:
@@ -368,11 +373,13 @@ def withdrawal_confirmations(accepted: DataFrame) -> DataFrame:
 
 def notices(accepted: DataFrame) -> DataFrame:
     """Both withdrawal feeds in one tagged table (missing columns are NULL)."""
-    return withdrawal_changes(accepted).unionByName(withdrawal_confirmations(accepted), allowMissingColumns=True) \
-        .select(*NOTICE_COLUMNS)
+    columns = StructType.fromDDL(NOTICE)
+    return project_conform(withdrawal_changes(accepted), columns).unionByName(
+        project_conform(withdrawal_confirmations(accepted), columns))
 
 
 def eft_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bank-withdrawal change and confirmation notices in one table."""
-    t = Tables(spark, tables_dir)
-    return notices(accepted_billing(t.billing_txn, t.batch_headers))
+    """Load the bank-withdrawal change and confirmation notices into one new table and return what readers see."""
+    t, base = Tables(spark, tables_dir), scratch_path(spark, "withdrawal-notices")
+    replace_table(spark, notices(accepted_billing(t.billing_txn, t.batch_headers)), base)
+    return read_snapshot(spark, base)

@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.operators.changes import update_where
 from tideline.operators.latest import current_policies, earliest_row
 from tideline.functions.dates import parse_yyyymmdd
 from tideline.functions.text import zero_padded
-from tideline.operators.quality import check_integrity, detect_stale_load, orphans, reconcile_grouped_counts
-from tideline.sources.fixed_width import (NUMBER_PATTERN, POLICY_LAYOUT, Layout, encode_records,
-                                          is_blank, parse_records, raw_field)
+from tideline.operators.quality import (check_integrity, detect_stale_load, orphans, profile_numeric,
+                                        reconcile_grouped_counts)
+from tideline.sources.fixed_width import POLICY_LAYOUT, Layout, encode_records, parse_records, raw_field
 from tideline.session import materialize
 from tideline.sources.tables import Tables, path_exists
 
@@ -122,21 +123,7 @@ PROFILED_FIELDS = ("total_prem", "inflation_percent")
 def numeric_profile(lines: DataFrame, layout: Layout = POLICY_LAYOUT,
                     fields=PROFILED_FIELDS) -> DataFrame:
     """Valid, invalid and blank counts of numeric text fields, in one pass."""
-    aggs = []
-    for name in fields:
-        f = layout.field(name)
-        raw = raw_field(F.col("record"), f)
-        blank = is_blank(raw)
-        valid = ~blank & F.trim(raw).rlike(NUMBER_PATTERN)
-        aggs += [F.count_if(valid).alias(f"{name}__valid"),
-                 F.count_if(~blank & ~valid).alias(f"{name}__invalid"),
-                 F.count_if(blank).alias(f"{name}__blank")]
-    wide = lines.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("field"), F.col(f"{n}__valid").alias("valid"),
-                 F.col(f"{n}__invalid").alias("invalid"), F.col(f"{n}__blank").alias("blank"))
-        for n in fields]))
-    return wide.select(rows.alias("r")).select("r.*")
+    return profile_numeric(lines.select(*(raw_field(F.col("record"), layout.field(name)).alias(name) for name in fields)), fields)
 
 
 def numeric_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,9 +169,9 @@ def coverage_history_rows(coverages: DataFrame) -> DataFrame:
     ``load_seq`` is unique across the load (partition id and row position),
     hence distinct within each run date, and needs no shuffle.
     """
-    limit = F.when(F.col("excess_switch") == "Y", F.col("limit_excess")).otherwise(F.col("cov_limit"))
-    return coverages.select(*HISTORY_COLUMNS, limit.alias("effective_limit"),
+    rows = coverages.select(*HISTORY_COLUMNS, F.col("cov_limit").alias("effective_limit"),
                             F.monotonically_increasing_id().alias("load_seq"))
+    return update_where(rows, F.col("excess_switch") == "Y", {"effective_limit": F.col("limit_excess")})
 
 
 def coverage_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tideline.operators.latest import current_policies, scalar
+from tideline.operators.relational import recode_values
 from tideline.plans.loads import encode_policies
 from tideline.plans.policy import DEFAULT_AS_OF
+from tideline.session import scratch_path
 from tideline.sources.extracts import write_extract
 from tideline.sources.tables import Tables
 
@@ -52,7 +54,8 @@ def gate_verdict(policy_versions: DataFrame, as_of: dt.date,
 
 
 def extract_gate(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The export verdict for the renewal response file."""
+    """Export the renewal response file to a new folder if the gate allows, and return its verdict."""
+    export_if_allowed(spark, tables_dir, scratch_path(spark, "renewal-response"), as_of)
     return gate_verdict(Tables(spark, tables_dir).policy_versions, as_of)
 
 
@@ -83,13 +86,12 @@ def run_log(t: Tables) -> DataFrame:
         F.min("loaded_at").alias("started"), F.max("loaded_at").alias("ended")) \
         .select(F.lit("policy_load").alias("routine"), F.col("run_date").alias("run_day"), "started", "ended",
                 F.lit("OK").alias("status"))
-    codes = F.create_map(*[F.lit(x) for kv in STATUS_CODES.items() for x in kv])
     rows = t.billing_txn.groupBy("batch_no").agg(F.min("loaded_at").alias("started"))
     heads = t.batch_headers.select("batch_no", "batch_date", "created_at", "success_failure")
     billing_runs = heads.join(rows, "batch_no", "left").select(
         F.lit("billing_load").alias("routine"), F.col("batch_date").alias("run_day"),
         F.coalesce("started", "created_at").alias("started"), F.col("created_at").alias("ended"),
-        F.coalesce(codes[F.col("success_failure")], F.lit("UNKNOWN")).alias("status"))
+        recode_values("success_failure", STATUS_CODES, "UNKNOWN").alias("status"))
     return policy_runs.unionByName(billing_runs)
 
 

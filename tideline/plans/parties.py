@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.text import ascii_digits, has_ascii_digit, nvl_space, squeeze_upper
 from tideline.operators.latest import current_policies
+from tideline.operators.relational import number_within_group
 from tideline.sources.tables import Tables
 
 INSURED, MORTGAGEE, PAYOR, DRIVER = "NI", "MT", "AP", "DR"
@@ -72,9 +73,8 @@ def numbered_parties(policy_versions: DataFrame, parties: DataFrame) -> DataFram
     """
     cur = current_policies(policy_versions, []).select("policy_number", "run_date")
     p = parties.join(cur, ["policy_number", "run_date"], "left_semi").distinct()
-    w = Window.partitionBy("policy_number").orderBy(*[F.col(c).asc_nulls_first() for c in PARTY_ORDER])
-    return p.select("policy_number", F.row_number().over(w).cast("int").alias("party_no"),
-                    "name_type", "name_seq", "name")
+    return number_within_group(p, ["policy_number"], [F.col(c).asc_nulls_first() for c in PARTY_ORDER], "party_no") \
+        .select("policy_number", "party_no", "name_type", "name_seq", "name")
 
 
 def party_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tideline.operators.asof import asof_join
 from tideline.operators.history import merge_upsert
-from tideline.operators.latest import current_policies, scalar
+from tideline.operators.latest import current_policies
+from tideline.operators.relational import latest_batch
 from tideline.plans.billing import accepted_billing
 from tideline.sources.tables import Tables
 
@@ -152,9 +153,8 @@ def ledger_from_accepted(accepted: DataFrame, headers: DataFrame, night: dt.date
     ``night`` is the newest successful batch date unless given.
     """
     ok = headers.where(F.col("success_failure") == "S")
-    if night is None:
-        night = scalar(ok.agg(F.max("batch_date").alias("d")), "d")
-    tonight = ok.where(F.col("batch_date") >= F.lit(night)).select("batch_no").distinct()
+    tonight = latest_batch(ok, "batch_date") if night is None else ok.where(F.col("batch_date") >= F.lit(night))
+    tonight = tonight.select("batch_no").distinct()
     details = recap_details(accepted)
     earlier = fold_policy_days(details.join(tonight, "batch_no", "left_anti"))
     return merge_ledger(earlier, fold_policy_days(details.join(tonight, "batch_no", "left_semi")))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.latest import current_policies
+from tideline.operators.relational import join_not_in
 from tideline.plans.policy import DEFAULT_AS_OF, agencies_as_of
 from tideline.session import materialize
 from tideline.sources.extracts import write_dated_extract
@@ -129,7 +130,7 @@ def _flat_balance_profile(policy_versions, agency_feed, billing, status_events,
     keep = (_agency_ok(F.date_add("effective", 365)) & _activity_ok()
             & _no(F.col("next_act").isin(*BLOCKING_NEXT_ACTS))
             & F.col("last_bill").isNotNull() & (F.col("last_bill") <= 200))
-    df = df.where(keep).join(recent_renewals(status_events, as_of), "policy_number", "left_anti")
+    df = join_not_in(df.where(keep), recent_renewals(status_events, as_of), "policy_number")
     return df.select(*WORKLIST_COLUMNS)
 
 
@@ -149,7 +150,7 @@ def umbrella_worklist(policy_versions, agency_feed, billing, status_events, as_o
     keep = ((F.col("cci_ind") == "Y") & _agency_ok(F.col("expiration")) & _activity_ok()
             & _no(F.col("next_act").isin(*BLOCKING_NEXT_ACTS))
             & ~tiered_balance_blocks(F.col("total_prem"), F.col("last_bill")))
-    df = df.where(keep).join(recent_renewals(status_events, as_of), "policy_number", "left_anti")
+    df = join_not_in(df.where(keep), recent_renewals(status_events, as_of), "policy_number")
     return df.select(*WORKLIST_COLUMNS)
 
 
