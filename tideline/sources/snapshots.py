@@ -66,6 +66,12 @@ def last_attempt(spark: SparkSession, base: str) -> int:
     return max((int(name[2:]) for name in names if name.startswith("v=")), default=0)
 
 
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` whose tables were written to the end."""
+    fs, done = _fs(spark, f"{parent.rstrip('/')}/*/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in fs.globStatus(done) or []]
+
+
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values held by more than one row (NULL counts as a value)."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
