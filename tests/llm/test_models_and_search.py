@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 
 def test_top_k_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(search, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(search, "PART_BYTES", 500)  # several shards and blocks
+    monkeypatch.setattr(search, "TILE_ROWS", 5)
     monkeypatch.setattr(search, "FAN_IN", 2)
     rng = np.random.default_rng(8)
     rows = [(int(i), [float(x) for x in rng.integers(-3, 4, 4) / 100]) for i in range(120)]

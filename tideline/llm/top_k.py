@@ -1,48 +1,43 @@
 """Exact top-k search by inner product over vectors of whole numbers.
 
-The queries are taken in blocks of bounded size, and each block is sent to all
-tasks.  Every record batch of the vectors is one tile: a matrix product scores
-it against the block, and each query keeps its best rows of the tile.  The
-lists of a partition are merged as they come; those of all partitions are
-merged in a tree of fixed fan-in.
+The vectors are dealt into shards and the queries into blocks, both of bounded
+size, and each pair of them is one task's work; neither passes through Spark's
+driver.  A shard is scored tile by tile: a matrix product gives the scores of a
+tile with some queries, each query selects its best rows of the tile, and the
+lists are merged as they come.  The lists of all shards are merged in a tree of
+fixed fan-in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.arrow import read_table
+from tideline.session import materialize
 
-#: Queries per block.  More queries take more passes over the vectors.
-BLOCK_QUERIES = 16_384
+#: Size of a shard's vectors and of a block's queries or their lists of results, at most about.
+PART_BYTES = 32_000_000
+TILE_ROWS = 4096
 FAN_IN = 16
 
-_LISTS = "part int, query_id binary, vec_id binary, score binary"
+_LISTS = "length int, block int, part int, query_id binary, vec_id binary, score binary"
 
 
-def whole_vectors(batch: pa.RecordBatch, scale: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """``floor(scale * x)`` of a batch's (id, vector) rows, as ids and a matrix for each vector length.
+def whole_vectors(vectors: DataFrame, is_query: Column, scale: float) -> DataFrame:
+    """``vec_id``, ``vector`` with ``floor(scale * x)`` for each component, its ``length`` and ``is_query``.
 
     Rows with a NULL id, vector or component or a component that isn't finite are left out.
     """
-    vectors = batch.column(1).cast(pa.list_(pa.float64()))
-    offsets = vectors.offsets.to_numpy()
-    values = vectors.values.to_numpy(zero_copy_only=False)  # NULL becomes NaN
-    bad = np.concatenate([[0], np.cumsum(~np.isfinite(values))])
-    keep = (bad[offsets[1:]] == bad[offsets[:-1]]) & ~np.asarray(vectors.is_null()) & ~np.asarray(batch.column(0).is_null())
-    ids, sizes = batch.column(0).fill_null(0).to_numpy(), np.diff(offsets)
-    out = {}
-    for size in np.unique(sizes[keep]):
-        rows = np.flatnonzero(keep & (sizes == size))
-        out[int(size)] = ids[rows], np.floor(scale * values[offsets[rows][:, None] + np.arange(size)])
-    return out
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    return vectors.where(F.col("vec_id").isNotNull() & finite).select(
+        F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector"), F.size("embedding").alias("length"),
+        F.coalesce(is_query, F.lit(False)).alias("is_query"))
 
 
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -78,31 +73,20 @@ def _joined(lists: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ..
     return best(*(np.concatenate(column) for column in zip(empty, *lists)), k)
 
 
-def _row(part: int, lists: tuple[np.ndarray, ...]) -> dict[str, pa.Array]:
-    return {"part": pa.array([part], pa.int32()),
-            **{name: pa.array([x.tobytes()], pa.binary()) for name, x in zip(("query_id", "vec_id", "score"), lists)}}
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // len(column))
 
 
-def _lists(table: pa.Table) -> list[tuple[np.ndarray, ...]]:
-    return [tuple(np.frombuffer(row[c], np.int64) for c in ("query_id", "vec_id", "score")) for row in table.to_pylist()]
-
+def _packed(like: pa.Table, part: int, lists: tuple[np.ndarray, ...]) -> pa.Table:
+    """All lists of a block as one row, next to the length and block of ``like``."""
+    row = {"length": like["length"][0].as_py(), "block": like["block"][0].as_py(), "part": part}
+    return pa.table({**{name: pa.array([value], pa.int32()) for name, value in row.items()},
+                     **{name: pa.array([x.tobytes()], pa.binary()) for name, x in zip(("query_id", "vec_id", "score"), lists)}})
 
-def _query_blocks(queries: DataFrame, scale: float) -> Iterator[dict]:
-    """The queries in blocks of bounded size, by vector length."""
-    held: list[tuple] = []
 
-    def block():
-        batch = pa.record_batch([pa.array([r[0] for r in held], pa.int64()),
-                                 pa.array([r[1] for r in held], pa.list_(pa.float64()))], names=["id", "vector"])
-        return whole_vectors(batch, scale)
-
-    for row in queries.toLocalIterator(prefetchPartitions=True):
-        held.append(tuple(row))
-        if len(held) == BLOCK_QUERIES:
-            yield block()
-            held = []
-    if held:
-        yield block()
+def _lists(table: pa.Table) -> list[tuple[np.ndarray, ...]]:
+    return [tuple(np.frombuffer(row[c], np.int64) for c in ("query_id", "vec_id", "score")) for row in table.to_pylist()]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 256) -> DataFrame:
@@ -111,30 +95,36 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 256) -> D
     ``vectors`` has ``vec_id`` and ``embedding``; a component x counts as
     ``floor(scale * x)``.  A query isn't compared with rows of its own
     ``vec_id``, and only with vectors of its own length.  Ties go to the smaller
-    ``vec_id``.  Rows with a NULL or non-finite part take no part, and repeated
-    rows are candidates each.  Without queries there are no rows.
+    ``vec_id``.  Rows with a NULL or non-finite part take no part.  Repeated
+    rows are candidates each, but a ``vec_id`` is one query, with the smallest
+    of its vectors.  Without queries there are no rows.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    parts = rows.rdd.getNumPartitions()
-    found = [_search(rows, block, k, scale, parts) for block in _query_blocks(rows.where(is_query).distinct(), scale)]
-    types = "query_id long, rank int, vec_id long, score long"
-    return reduce(DataFrame.unionAll, found) if found else vectors.sparkSession.createDataFrame([], types)
-
-
-def _search(rows: DataFrame, block: dict, k: int, scale: float, parts: int) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(block)  # at most BLOCK_QUERIES vectors
-
-    def score(batches):
-        kept = []
-        for batch in batches:
-            for size, tile_vectors in whole_vectors(batch, scale).items():
-                if size in shared.value:
-                    kept = [_joined([*kept, *tile(shared.value[size], tile_vectors, k)], k)]
-        if kept:
-            yield pa.record_batch(_row(TaskContext.get().partitionId(), kept[0]))
+    rows = materialize(whole_vectors(vectors, is_query, scale))
+    n, n_queries, length = rows.agg(F.count("*"), F.count_if("is_query"), F.max("length")).first()
+    spread = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // 1000)
+    shards = max(1, spread, -(-n * 8 * (length or 1) // PART_BYTES))
+    blocks = max(1, -(-n_queries * 8 * max(length or 1, 3 * k) // PART_BYTES))
+
+    # The rows are stored, so their numbers stay the same when a task is repeated.
+    dealt = rows.select("vec_id", "vector", "length", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("part"),
+                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    queries = rows.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(F.min(F.struct("vector", "length")).alias("q")).select(
+        "query_id", "q.*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("part"),
+        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"))
+
+    def score(shard: pa.Table, block: pa.Table) -> pa.Table:
+        kept: list[tuple[np.ndarray, ...]] = []
+        if len(shard) and len(block):
+            wanted = block["query_id"].to_numpy(), _matrix(block["vector"])
+            ids, matrix = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
+            for start in range(0, len(ids), TILE_ROWS):
+                rows = slice(start, start + TILE_ROWS)
+                kept = [_joined([*kept, *tile(wanted, (ids[rows], matrix[rows]), k)], k)]
+        like = block if len(block) else shard
+        return _packed(like, like["part"][0].as_py(), _joined(kept, k))
 
     def merge(table: pa.Table) -> pa.Table:
-        return pa.table(_row(table["part"][0].as_py() // FAN_IN, _joined(_lists(table), k)))
+        return _packed(table, table["part"][0].as_py() // FAN_IN, _joined(_lists(table), k))
 
     def unpack(batches):
         for batch in batches:
@@ -143,10 +133,11 @@ def _search(rows: DataFrame, block: dict, k: int, scale: float, parts: int) -> D
                 yield pa.record_batch([pa.array(query_id), pa.array(rank, pa.int32()), pa.array(vec_id), pa.array(scores)],
                                       names=["query_id", "rank", "vec_id", "score"])
 
-    lists = rows.mapInArrow(score, _LISTS)
-    while parts > 1:
-        lists = lists.groupBy(F.floor(F.col("part") / FAN_IN)).applyInArrow(merge, _LISTS)
-        parts = -(-parts // FAN_IN)
+    pair = ["length", "part", "block"]
+    lists = dealt.groupBy(*pair).cogroup(queries.groupBy(*pair)).applyInArrow(score, _LISTS)
+    while shards > 1:
+        lists = lists.groupBy("length", "block", F.floor(F.col("part") / FAN_IN)).applyInArrow(merge, _LISTS)
+        shards = -(-shards // FAN_IN)
     return lists.mapInArrow(unpack, "query_id long, rank int, vec_id long, score long")
 
 
