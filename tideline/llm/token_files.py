@@ -23,7 +23,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tideline.llm.arrow import batch_of, read_table, slices, tokenizer_file
 from tideline.llm.pieces import encoder
@@ -120,10 +119,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                             "n_tokens": row["doc_tokens"],
                             "ids": [ids[a:b].tobytes() for a, b in zip(places, places[1:])]}, types)
 
-    index = spark.read.parquet(f"{path}/index")
-    blocks = spark.read.parquet(f"{path}/blocks").select("part", "chunk", "payload")
-    schema: StructType = index.select("start", "n_ids", "doc_ids", "doc_tokens", "plane_bytes").schema
-    return (blocks.join(index, ["part", "chunk"]).select(*schema.names, "payload")
+    # A partition's first chunk places all of its chunks: one row per partition, however large the files are.
+    starts = spark.read.parquet(f"{path}/index").groupBy("part").agg(F.min("start").alias("before"))
+    return (spark.read.parquet(f"{path}/blocks").join(F.broadcast(starts), "part")
+            .select((F.col("before") + F.col("part_start")).alias("start"), "n_ids", "doc_ids", "doc_tokens", "plane_bytes", "payload")
             .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary"))
 
 
