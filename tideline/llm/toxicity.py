@@ -139,8 +139,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
     truth = F.array(*(F.col(c).cast("double") for c in categories)).alias("truth")
     rows = (docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(picked), "doc_id")  # at most limit rows
             .select("text", truth, F.col("doc_id").cast("long").alias("doc_id"))
-            .mapInArrow(features, "words binary, truth array<double>, doc_id long").collect())
-    rows = {r.doc_id: r for r in sorted(rows, key=lambda r: (r.doc_id, r.words))}.values()
+            .mapInArrow(features, "words binary, truth array<double>, doc_id long")
+            .groupBy("doc_id").agg(F.max(F.struct("words", "truth")).alias("row")).orderBy("doc_id").select("row.*").collect())
     return ([np.frombuffer(r.words, "<i4").astype(np.int64) for r in rows],
             np.array([r.truth for r in rows], float).reshape(-1, len(categories)))
 
