@@ -36,6 +36,6 @@ def components(links: DataFrame) -> DataFrame:
             roots = joined
         else:
             later = joined.select(F.col("node").alias("root"), F.col("root").alias("later"))
-            roots = roots.join(later, "root", "left").select("node", F.coalesce("later", "root").alias("root"))
+            roots = materialize(roots.join(later, "root", "left").select("node", F.coalesce("later", "root").alias("root")))
         step += 1
     return roots
