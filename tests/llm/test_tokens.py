@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 from rows import SCHEMA, documents, odd_texts
 from tideline.llm.arrow import tokenizer_file
 from tideline.llm.packing import pack
+from tideline.llm.pieces import Encoder, PieceValues
 from tideline.llm.token_counts import token_counts
 from tideline.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
 from tideline.session import scratch_path
@@ -20,6 +21,23 @@ def ids_of(blob):
     return np.frombuffer(blob, "<u4").tolist()
 
 
+def test_words_next_to_line_breaks_are_remembered():
+    made = []
+    values = PieceValues(lambda piece: made.append(piece) or piece)
+    texts = ["one two\nthree four", "five four\nthree two", "\n\nsix\nthree two"]
+    assert ["".join(values.of_text(t)) for t in texts] == texts
+    assert made == ["one", " two", "\nthree", " four", "five", "\n\nsix"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_line_breaks_do_not_change_ids(name):
+    encoder = Encoder(tokenizer_file(name))
+    words = ["One", "two,", "don't", "'s", "12", "é", "x.", "<|endoftext|>"]
+    for gap in ("\n", " \n", "\n ", "\n\n", "\r\n", "\n\t"):
+        for text in (gap.join(words), gap + "a b" + gap, " ".join(words) + gap + "a\nb c"):
+            assert encoder.encode(text).tolist() == library_ids(name, text)
+
+
 def test_packing_joins_all_tokens_and_cuts_them_evenly(spark):
     texts = odd_texts()
     pieces = pack(documents(spark, texts), tokenizer_file("word_bpe_49k.json"), end_id=2, length=64).collect()

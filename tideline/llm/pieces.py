@@ -39,20 +39,24 @@ def word_pattern(path: str) -> regex.Pattern:
 
 
 class _Irregular(Exception):
-    """A space that touches other white space, where a split at single spaces is wrong."""
+    """A space or line break that touches other white space, where a split at single ones is wrong."""
 
 
 class PieceValues(dict):
-    """``make(" " + part)`` for the parts between the single spaces of texts."""
+    """``make(piece)`` for the pieces that begin at the single spaces and line breaks of texts.
+
+    The keys leave out a leading space but keep a line break.
+    """
 
     def __init__(self, make: Callable[[str], object]):
         super().__init__()
         self.make = make
 
     def __missing__(self, part: str):
-        if not part or _WHITE_EDGE.match(part):
+        broken = part.startswith("\n")
+        if _WHITE_EDGE.match(part[broken:] or " "):
             raise _Irregular
-        value = self.make(" " + part)
+        value = self.make(part if broken else " " + part)
         if len(self) < REMEMBERED:
             self[part] = value
         return value
@@ -61,13 +65,13 @@ class PieceValues(dict):
         """The values of a text's pieces in order."""
         if not text:
             return []
-        first, *parts = text.split(" ")
+        first, *parts = text.replace("\n", " \n").split(" ")
         try:
             if not first or _WHITE_EDGE.match(first):
                 raise _Irregular
             return [self.make(first), *map(self.__getitem__, parts)]
         except _Irregular:
-            return [self[p[1:]] if p[0] == " " and not _WHITE_EDGE.match(p[1:] or " ") else self.make(p)
+            return [self[p.removeprefix(" ")] if p[0] in " \n" and not _WHITE_EDGE.match(p[1:] or " ") else self.make(p)
                     for p in PIECES.findall(text)]
 
 
@@ -86,21 +90,23 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.pattern = word_pattern(path)
         self.letters = byte_letters()
         self.lead = self.pattern.findall(" a")[0][:-1]  # whether words keep the space before them
+        self.lead_letter = self.lead.translate(self.letters)
         normalizer = self.tokenizer.normalizer
-        self.ascii = {i: normalizer.normalize_str(chr(i)) if normalizer else chr(i) for i in range(128)}
+        self.ascii = {i: normalizer.normalize_str(chr(i)) for i in range(128)} if normalizer else None
         self.words: dict[str, bytes] = {}
         self.pieces = PieceValues(self._encode)
 
     def _encode(self, piece: str) -> bytes:
         word = piece[1:]
         if word.isascii() and piece[0] == " ":
-            if word.isalpha():  # one word to every pattern
-                return self._tokenize((self.lead + word).translate(self.ascii))
+            if word.isalpha():  # one word to every pattern, and its letters stand for themselves
+                return self._ids(self.lead_letter + (word.translate(self.ascii) if self.ascii else word))
             if word[:-1].isalpha() and word[-1] in ".,":
                 return self.pieces[word[:-1]] + self._word(word[-1])
         if any(s in piece for s in self.special):
@@ -119,8 +125,10 @@ class Encoder:
         return ids
 
     def _tokenize(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return self._pack([t.id for t in self.tokenizer.model.tokenize(letters)])
+        return self._ids(word.encode().decode("latin-1").translate(self.letters))
+
+    def _ids(self, letters: str) -> bytes:
+        return self._pack([t.id for t in self.model.tokenize(letters)])
 
     def _pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
